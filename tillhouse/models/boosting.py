@@ -96,7 +96,7 @@ def fit_prefixes(x: np.ndarray, y: np.ndarray, sizes: Sequence[int], settings: B
 def _grow_trees(residuals, weights, by_row, by_cut, depth):
     """One tree per prefix: the splits of each level, then each leaf's mean residual and rows."""
     weighted = residuals * weights
-    unit = np.maximum(np.abs(weighted).sum(axis=1), 1e-20) / np.float32(_EXACT_UNITS)
+    unit = np.maximum(np.abs(weighted).max(axis=1) * weights.sum(axis=1), 1e-20) / np.float32(_EXACT_UNITS)
     channels = np.stack([np.rint(weighted / unit[:, None]), weights])
 
     def left_totals(rows):

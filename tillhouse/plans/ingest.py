@@ -64,6 +64,11 @@ def parquet_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: tables.read_table(spark, data_dir, name) for name in RAW_NAMES}
 
 
+def seeded_sources(layer: Layer) -> dict[str, DataFrame]:
+    """The two source tables that ``seed`` filled."""
+    return {name: layer.read(table) for name, table in RAW_NAMES.items()}
+
+
 def database_sources(database: Database) -> dict[str, DataFrame]:
     """The two source tables of a database. Sales are split by date, since one store may hold much of them."""
     splits = {"store_days": "sale_date", "stores": "store_id"}

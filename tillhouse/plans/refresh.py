@@ -7,7 +7,7 @@ replaces its own output, so running one again is harmless.
 import json
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -37,10 +37,13 @@ class Outcome:
 
 @dataclass
 class Refresh:
-    """The seven tasks over one warehouse. Gates that are not enforced only record their verdict."""
+    """The seven tasks over one warehouse. Gates that are not enforced only record their verdict.
+
+    Only the extract task calls ``open_sources``, so the other tasks run while the source is unreachable.
+    """
 
     warehouse: Warehouse
-    sources: Mapping[str, DataFrame]
+    open_sources: Callable[[], Mapping[str, DataFrame]]
     enforce_gates: bool = True
     retries: int = 1
     retry_delay: float = 30.0
@@ -75,7 +78,7 @@ class Refresh:
             return Outcome()
 
     def extract(self) -> None:
-        ingest.extract(self.warehouse, self.sources)
+        ingest.extract(self.warehouse, self.open_sources())
 
     def load(self) -> None:
         ingest.load(self.warehouse)

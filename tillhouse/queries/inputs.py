@@ -12,6 +12,11 @@ def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.stage_sales(read_table(spark, data_dir, "store_days"))
 
 
+def open_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows of open days. Filtering before nulls are filled lets the filter reach the scan."""
+    return star.stage_sales(read_table(spark, data_dir, "store_days").where("open_flag = 1"))
+
+
 def stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.store_dimension(star.stage_stores(read_table(spark, data_dir, "stores")))
 
@@ -27,7 +32,7 @@ def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel(spark: SparkSession, data_dir: str, *store_attributes: str) -> DataFrame:
     """The open store-days. Asking for store attributes limits them to listed stores."""
-    rows = cohorts.promo_panel(staged_sales(spark, data_dir))
+    rows = cohorts.promo_panel(open_sales(spark, data_dir))
     return star.join_stores(rows, stores(spark, data_dir), *store_attributes) if store_attributes else rows
 
 

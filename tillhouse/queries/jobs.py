@@ -1,6 +1,7 @@
 """The warehouse jobs, each run in a warehouse of its own and reported from what it stored there."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def _modelled(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    Refresh(warehouse, ingest.parquet_sources(spark, data_dir), enforce_gates=False).run()
+    Refresh(warehouse, partial(ingest.parquet_sources, spark, data_dir), enforce_gates=False).run()
     return warehouse
 
 
@@ -89,7 +90,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh with the quality and forecast gates enforced, and report how far it got."""
-    return Refresh(Warehouse.scratch(spark), ingest.parquet_sources(spark, data_dir)).run().drop("gate_passed")
+    refresh = Refresh(Warehouse.scratch(spark), partial(ingest.parquet_sources, spark, data_dir))
+    return refresh.run().drop("gate_passed")
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ class _InterruptedRefresh(Refresh):
 
 def refresh_restart(spark: SparkSession, data_dir: str, retry_delay: float = 0.0) -> DataFrame:
     """A recovery drill: stop a refresh inside its model task, resume it, and read the published daily totals."""
-    warehouse, sources = Warehouse.scratch(spark), ingest.parquet_sources(spark, data_dir)
+    warehouse, sources = Warehouse.scratch(spark), partial(ingest.parquet_sources, spark, data_dir)
     tasks = ("extract", "load", "model", "publish")
     with suppress(TaskFailed):
         _InterruptedRefresh(warehouse, sources, retry_delay=retry_delay).run(*tasks)

@@ -63,5 +63,5 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trading_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate number of stores that traded per day, month and year, from stored daily sketches."""
     marts = Warehouse.scratch(spark).marts
-    marts.replace_table("trading_store_sketches", reports.trading_store_sketches(inputs.staged_sales(spark, data_dir)))
+    marts.replace_table("trading_store_sketches", reports.trading_store_sketches(inputs.open_sales(spark, data_dir)))
     return reports.trading_stores(marts.read("trading_store_sketches"))

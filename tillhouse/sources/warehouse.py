@@ -12,10 +12,10 @@ _VIEW_SUFFIX = ".sql"
 class Layer:
     """One namespace of tables and views, created under exactly the given name when first written to."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str):
         self.spark = spark
         self.name = name
-        self.folder = f"{root}/{name}"
+        self.folder = folder
 
     def qualified(self, name: str) -> str:
         """The object's name for use in SQL."""
@@ -69,23 +69,18 @@ class Layer:
 
 
 class Warehouse:
-    """The layers, from loaded hand-over files to finished marts, and the folders that the jobs share."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        source: str = "source",
-        raw: str = "raw",
-        staging: str = "staging",
-        marts: str = "marts",
-    ):
+    """The layers, from loaded hand-over files to finished marts, and the folders that the jobs share.
+
+    The layers are named ``source``, ``raw``, ``staging`` and ``marts``, after an optional ``prefix``
+    that lets several warehouses share a catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = str(StoragePath(spark, root))
-        self.source = Layer(spark, source, self.root)
-        self.raw = Layer(spark, raw, self.root)
-        self.staging = Layer(spark, staging, self.root)
-        self.marts = Layer(spark, marts, self.root)
+        self.source, self.raw, self.staging, self.marts = (
+            Layer(spark, f"{prefix}{layer}", f"{self.root}/{layer}") for layer in ("source", "raw", "staging", "marts")
+        )
         self.extracts = f"{self.root}/extracts"
         self.artifacts = f"{self.root}/artifacts"
         self.dashboard = f"{self.root}/dashboard"
@@ -94,9 +89,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder, whose layer names clash with no other."""
-        suffix = uuid.uuid4().hex[:12]
-        names = {layer: f"{layer}_{suffix}" for layer in ("source", "raw", "staging", "marts")}
-        return cls(spark, new_folder(spark, "warehouse"), **names)
+        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def attach(self) -> "Warehouse":
         """Pick up what an earlier application stored. Only sessions without a lasting metastore need this."""
