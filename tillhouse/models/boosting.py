@@ -5,6 +5,7 @@ share their feature matrix, so they are grown side by side: the split statistics
 nodes and candidate cuts of a tree level come out of a single matrix product.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ import numpy as np
 # float32 adds whole numbers exactly up to twice this. Residuals are rounded to such units, so the
 # chosen splits depend neither on the order of additions nor on an executor's BLAS.
 _EXACT_UNITS = 2.0**23
+_FLOATS_PER_LINE = 16
 
 
 @dataclass(frozen=True)
@@ -63,24 +65,30 @@ def fit_prefixes(x: np.ndarray, y: np.ndarray, sizes: Sequence[int], settings: B
     if settings.log_target:
         y = np.log1p(np.maximum(y, 0))
     inputs, cuts = _candidate_splits(x, sizes, settings.bins)
-    by_cut = np.ascontiguousarray(x.T[inputs] <= cuts[:, None], dtype=np.float32)
-    by_row = np.ascontiguousarray(by_cut.T)
+    goes_left = np.ascontiguousarray(x.T[inputs] <= cuts[:, None])
+    left_of_cut = _cache_aligned(goes_left.T)
 
     trains = (np.arange(len(x)) < np.asarray(sizes)[:, None]).astype(np.float32)
     bases = np.array([y[:size].mean() for size in sizes])
     residuals = (y - bases[:, None]).astype(np.float32)
+    resolution = np.float32(sizes) / _EXACT_UNITS
     draws = np.random.default_rng(settings.seed).random((len(x), settings.trees))
 
     splits, leaves = [], []
-    for sampled in np.ascontiguousarray(draws.T < settings.subsample, dtype=np.float32):
-        chosen, means, members = _grow_trees(residuals, trains * sampled, by_row, by_cut, settings.depth)
-        steps = means * np.float32(settings.learning_rate)
-        residuals -= np.matmul(steps.T[:, None], members.transpose(1, 0, 2))[:, 0]
+    targets, weights = sample = np.empty((2, *trains.shape), dtype=np.float32)
+    for drawn in np.ascontiguousarray(draws.T < settings.subsample, dtype=np.float32):
+        np.multiply(trains, drawn, out=weights)
+        np.multiply(residuals, weights, out=targets)
+        unit = np.abs(targets).max(axis=1, initial=1e-20) * resolution
+        np.rint(targets / unit[:, None], out=targets)
+        chosen, means, leaf_of_row = _grow_trees(sample, goes_left, left_of_cut, settings.depth)
+        steps = means * (unit * settings.learning_rate)
+        residuals -= steps.take(leaf_of_row, mode="wrap")
         splits.append(chosen)
         leaves.append(steps)
 
-    levels = [np.stack(level) for level in zip(*splits)]
-    values = np.stack(leaves).astype(np.float64)
+    levels = [np.array(level) for level in zip(*splits)]
+    values = np.array(leaves, dtype=float)
     return [
         Ensemble(
             base=base,
@@ -93,45 +101,59 @@ def fit_prefixes(x: np.ndarray, y: np.ndarray, sizes: Sequence[int], settings: B
     ]
 
 
-def _grow_trees(residuals, weights, by_row, by_cut, depth):
-    """One tree per prefix: the splits of each level, then each leaf's mean residual and rows."""
-    weighted = residuals * weights
-    unit = np.maximum(np.abs(weighted).max(axis=1) * weights.sum(axis=1), 1e-20) / np.float32(_EXACT_UNITS)
-    channels = np.stack([np.rint(weighted / unit[:, None]), weights])
+def _grow_trees(
+    sample: np.ndarray, goes_left: np.ndarray, left_of_cut: np.ndarray, depth: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Grow one tree per fit on a ``sample`` of targets and weights, each shaped (fit, row).
 
-    def left_totals(rows):
-        return (rows.reshape(-1, len(by_row)) @ by_row).reshape(-1, *channels.shape[:2], len(by_cut))
+    Returns the splits of each level and the mean targets of the leaves, both as (node, fit), and
+    every row's leaf as an index into the flattened means.
+    """
+    _, fits, rows = sample.shape
+
+    def left_totals(values: np.ndarray) -> np.ndarray:
+        # BLAS multiplies a few rows at a time without repacking the large matrix, which is twice as fast.
+        stacks = values.reshape(-1, math.gcd(values.size // rows, 4), rows)
+        return (stacks @ left_of_cut).reshape(2, -1, fits, len(goes_left))
 
-    totals = left_totals(channels)
-    members = np.empty((2**depth, *residuals.shape), dtype=np.float32)
-    members[0] = 1
-    chosen = []
+    node_ids = np.arange(2**depth * fits, dtype=np.int32).reshape(-1, fits, 1)
+    node, totals, chosen = node_ids[0], left_totals(sample), []
     for level in range(depth):
-        width = 2**level
-        sums, counts = totals[:, 0], totals[:, 1]
-        node_sum, node_count = sums[..., :1], counts[..., :1]
-        excess = sums - counts * (node_sum / np.maximum(node_count, 1))
-        best = (excess * excess / np.maximum(counts * (node_count - counts), 1)).argmax(axis=-1)
+        sums, counts = totals
+        imbalance = sums * counts[..., :1] - counts * sums[..., :1]
+        best = (imbalance * imbalance / (counts * (counts[..., :1] - counts) + 1e-6)).argmax(axis=-1)
         chosen.append(best)
 
-        left, right = members[:width], members[width : 2 * width]
-        right[:] = left
-        left *= by_cut[best]
-        right -= left
+        left = goes_left[best] & (node == node_ids[: len(best)])
+        node = node + ~left.any(axis=0) * np.int32(best.size)
         if level + 1 < depth:
-            of_left = left_totals(left[:, None] * channels)
-            totals = np.concatenate([of_left, totals - of_left])
+            of_left = left_totals(left.astype(np.float32) * sample[:, None])
+            totals = np.concatenate([of_left, totals - of_left], axis=1)
+
+    of_left = totals.reshape(2, -1)[:, node_ids[: len(best), :, 0] * len(goes_left) + best]
+    sums, counts = np.concatenate([of_left, totals[..., 0] - of_left], axis=1)
+    return chosen, sums / np.maximum(counts, 1), node
 
-    of_left = np.take_along_axis(totals, best[:, None, :, None], axis=-1)[..., 0]
-    of_leaves = np.concatenate([of_left, totals[..., 0] - of_left])
-    return chosen, unit * of_leaves[:, 0] / np.maximum(of_leaves[:, 1], 1), members
+
+def _cache_aligned(matrix: np.ndarray) -> np.ndarray:
+    """A float32 copy that starts on a cache line."""
+    buffer = np.empty(matrix.size + _FLOATS_PER_LINE, dtype=np.float32)
+    start = -buffer.ctypes.data // buffer.itemsize % _FLOATS_PER_LINE
+    aligned = buffer[start : start + matrix.size].reshape(matrix.shape)
+    aligned[:] = matrix
+    return aligned
 
 
 def _candidate_splits(x: np.ndarray, sizes: Sequence[int], bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """The input and cut of every candidate split. The first sends all rows left and so means no split."""
+    """The input and cut of every candidate split.
+
+    The first few, which fill up a cache line, send all rows left. They give a node's totals and
+    stand for not splitting it.
+    """
     per_input = [_cuts(column, sizes, bins) for column in x.T]
     inputs = np.repeat(np.arange(x.shape[1]), [len(cuts) for cuts in per_input])
-    return np.r_[0, inputs], np.concatenate([[np.inf], *per_input])
+    padding = (_FLOATS_PER_LINE - len(inputs) % _FLOATS_PER_LINE, 0)
+    return np.pad(inputs, padding), np.pad(np.concatenate(per_input), padding, constant_values=np.inf)
 
 
 def _cuts(column: np.ndarray, sizes: Sequence[int], bins: int) -> np.ndarray:

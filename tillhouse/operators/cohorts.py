@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import iso_weekday
 from tillhouse.functions.moments import mean, moments, pooled
 from tillhouse.functions.student_t import two_sided_pvalue
-from tillhouse.operators.joins import shuffle_width
+from tillhouse.operators.partitioning import spread
 
 COHORTS = {"promo": 1, "nonpromo": 0}
 # P(X <= k) for a Poisson count with mean 1, as far as 32 random bits can tell it from 1.
@@ -101,7 +101,7 @@ def bootstrap_uplift(panel: DataFrame, resamples: int = 1000, seed: int = 0) ->
     uniform = F.shiftrightunsigned(F.xxhash64("store_key", "resample", F.lit(seed)), 32) / 2.0**32
     draws = F.when(original, 1).otherwise(sum((uniform >= level).cast("int") for level in _POISSON_CDF))
     totals = (
-        stores.repartition(shuffle_width(panel.sparkSession), "store_key")
+        spread(stores, ["store_key"])
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draws", draws)
         .groupBy("resample")

@@ -43,19 +43,28 @@ def same_weekday_mean(series: DataFrame, keys: Sequence[str], weeks: int = 4) ->
     return series.withColumn(f"samedow_mean_{weeks}", sum(lags) / weeks)
 
 
-def _trailing(statistic: Column, keys: Sequence[str], size: int) -> Column:
-    frame = in_date_order(keys).rowsBetween(-size, -1)
-    return F.when(F.count("sales").over(frame) == size, statistic.over(frame))
+def rolling_mean(series: DataFrame, keys: Sequence[str], sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
+    """Add ``roll_mean_<k>`` over the previous ``k`` rows, or null until there are that many.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running totals is as
+    exact for whole-number sales, and costs the same for any ``k``.
+    """
+    order = in_date_order(keys)
 
+    def total_before(rows_back: int) -> Column:
+        return F.coalesce(F.sum("sales").over(order.rowsBetween(Window.unboundedPreceding, -rows_back - 1)), F.lit(0))
 
-def rolling_mean(series: DataFrame, keys: Sequence[str], sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
-    """Add ``roll_mean_<k>`` over the previous ``k`` rows, or null until there are that many."""
-    return series.withColumns({f"roll_mean_{size}": _trailing(F.avg("sales"), keys, size) for size in sizes})
+    def mean_of(size: int) -> Column:
+        return F.when(F.row_number().over(order) > size, (total_before(0) - total_before(size)) / size)
+
+    return series.withColumns({f"roll_mean_{size}": mean_of(size) for size in sizes})
 
 
 def rolling_std(series: DataFrame, keys: Sequence[str], size: int = WEEK) -> DataFrame:
     """Add ``roll_std_<size>``, the sample deviation of the previous rows, or null until there are that many."""
-    return series.withColumn(f"roll_std_{size}", _trailing(F.stddev_samp("sales"), keys, size))
+    frame = in_date_order(keys).rowsBetween(-size, -1)
+    deviation = F.when(F.count("sales").over(frame) == size, F.stddev_samp("sales").over(frame))
+    return series.withColumn(f"roll_std_{size}", deviation)
 
 
 def calendar_features(series: DataFrame) -> DataFrame:

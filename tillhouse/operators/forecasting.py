@@ -18,7 +18,7 @@ from tillhouse.models.boosting import Boosting, fit_prefixes
 from tillhouse.models.sarima import Sarima
 from tillhouse.operators import features
 from tillhouse.operators.features import HORIZON, MODEL_INPUTS, ROLLING_SIZES, TEST_SIZE, WARM_UP, WEEK
-from tillhouse.operators.joins import shuffle_width
+from tillhouse.operators.partitioning import spread
 
 # The default order first, so that it wins ties, then its neighbours with a term more or a difference less.
 SARIMA_CANDIDATES = (
@@ -162,7 +162,7 @@ def forecast_gbm(
 
     future = features.future_covariates(series, keys, horizon)
     timeline = features.all_features(series, keys).unionByName(future, allowMissingColumns=True)
-    packed = _pack(_spread(timeline, keys, _FIT_TASKS_PER_CORE), keys, WARM_UP + horizon, _inputs())
+    packed = _pack(spread(timeline, keys, _FIT_TASKS_PER_CORE), keys, WARM_UP + horizon, _inputs())
     return _tail_rows(packed, keys, _per_series(run_forward)).select(
         *keys, (F.col("offset") + 1).alias("step"), "date", "predicted"
     )
@@ -193,13 +193,6 @@ def backtestable(series: DataFrame, keys: Sequence[str], test_size: int = TEST_S
     return sized.where(F.col("n_days") > WARM_UP + test_size).drop("n_days")
 
 
-def _spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int) -> DataFrame:
-    """Partition by series. The count is explicit because Spark would merge these small but costly partitions."""
-    spark = rows.sparkSession
-    tasks = max(shuffle_width(spark), tasks_per_core * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys) if keys else rows
-
-
 def _pack(rows: DataFrame, keys: Sequence[str], longer_than: int, *columns: Column | str) -> DataFrame:
     """One row per series of more than ``longer_than`` rows, which it holds in date order as ``days``."""
     days = F.sort_array(F.collect_list(F.struct("date", "sales", *columns)))
@@ -207,11 +200,11 @@ def _pack(rows: DataFrame, keys: Sequence[str], longer_than: int, *columns: Colu
 
 
 def _pack_sales(series: DataFrame, keys: Sequence[str], longer_than: int) -> DataFrame:
-    return _pack(_spread(series, keys, 1), keys, longer_than)
+    return _pack(spread(series, keys, 1), keys, longer_than)
 
 
 def _pack_supervised(series: DataFrame, keys: Sequence[str], longer_than: int, *columns: str) -> DataFrame:
-    rows = features.supervised_features(_spread(series, keys, _FIT_TASKS_PER_CORE), keys)
+    rows = features.supervised_features(spread(series, keys, _FIT_TASKS_PER_CORE), keys)
     return _pack(rows, keys, longer_than, _inputs(), *columns)
 
 

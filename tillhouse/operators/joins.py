@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from tillhouse.operators.partitioning import shuffle_width
 from tillhouse.sources.folders import materialize
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
@@ -45,12 +46,6 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that fill over a quarter of a shuffle partition, and into how many ways to split each.
 

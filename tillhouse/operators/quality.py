@@ -53,21 +53,16 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) ->
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column, its numbers of rows, nulls and distinct values, from one scan."""
-    cells = table.select(*[F.col(name).cast("string") for name in table.columns])
-    values = cells.unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").count()
-    # These weightless rows give an empty table its profile of zeros.
-    blanks = table.sparkSession.range(1).select(
-        F.explode(F.lit(table.columns)).alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("count")
-    )
-    return (
-        values.unionByName(blanks)
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_null"),
-            F.count("value").alias("n_distinct"),
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(name)).alias("n_null"),
+            F.count_distinct(name).alias("n_distinct"),
         )
-    )
+        for name in table.columns
+    ]
+    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def has_bad_flag() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.quality import repeated_keys
 from tillhouse.operators.unions import labelled_union
+from tillhouse.plans.concurrency import run_together
 from tillhouse.sources import handover, tables
 from tillhouse.sources.csv_extracts import read_csv, write_csv
 from tillhouse.sources.database import Database
@@ -31,19 +32,22 @@ def seed(target: Layer, sales_files: str, store_files: str, line_end: str | None
     """
     paths = {"sales": sales_files, "store": store_files}
     files = {name: handover.read_lines(target.spark, path, line_end) for name, path in paths.items()}
-    judged = {name: handover.number_lines(handover.judge_lines(files[name], LAYOUTS[name])) for name in files}
-    judged["store"] = _reject_repeated_stores(judged["store"])
 
-    for name, lines in judged.items():
-        target.refresh_table(name, handover.good_rows(lines, LAYOUTS[name]))
-    rejected = quarantine_lines(target, judged)
+    def load_files(name: str) -> DataFrame:
+        judged = handover.number_lines(handover.judge_lines(files[name], LAYOUTS[name]))
+        if name == "store":
+            judged = _reject_repeated_stores(judged)
+        target.refresh_table(name, handover.good_rows(judged, LAYOUTS[name]))
+        return judged
+
+    rejected = quarantine_lines(target, run_together(target.spark, load_files, files))
 
     def counts(name: str) -> DataFrame:
         loaded = target.read(name).agg(F.count("*").alias("rows_loaded"), F.count_distinct("store_id").alias("n_stores"))
         refused = rejected.where(F.col("source") == name).agg(F.count("*")).scalar()
         return loaded.select("rows_loaded", refused.alias("rows_rejected"), "n_stores")
 
-    return labelled_union("table_name", {name: counts(name) for name in judged})
+    return labelled_union("table_name", {name: counts(name) for name in files})
 
 
 def quarantine_lines(target: Layer, judged: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,8 +86,8 @@ def database_sources(database: Database) -> dict[str, DataFrame]:
 
 def extract(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:
     """Export a full snapshot of each source table as CSV, replacing the previous one."""
-    for name in RAW_NAMES:
-        write_csv(sources[name].select(*tables.SCHEMAS[name].names), warehouse.extracts, name)
+    snapshots = {name: sources[name].select(*tables.SCHEMAS[name].names) for name in RAW_NAMES}
+    run_together(warehouse.spark, lambda name: write_csv(snapshots[name], warehouse.extracts, name), snapshots)
 
 
 def read_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -93,9 +97,13 @@ def read_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def load(warehouse: Warehouse) -> dict[str, int]:
     """Replace the raw tables' rows by the extracts, keeping views over them alive, and give the rows loaded."""
-    for name, rows in read_extracts(warehouse).items():
-        warehouse.raw.refresh_table(RAW_NAMES[name], rows)
-    loaded = {name: warehouse.raw.read(name).count() for name in RAW_NAMES.values()}
+    extracts = {RAW_NAMES[name]: rows for name, rows in read_extracts(warehouse).items()}
+
+    def load_table(name: str) -> int:
+        warehouse.raw.refresh_table(name, extracts[name])
+        return warehouse.raw.read(name).count()
+
+    loaded = run_together(warehouse.spark, load_table, extracts)
     log.info("Rows loaded: %s", loaded)
     return loaded
 

@@ -1,13 +1,17 @@
 """Building the staging views and the star schema, and checking them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import WEEKDAYS
 from tillhouse.operators import quality, star
 from tillhouse.operators.quality import FLAG_VALUES, AcceptedValues, NotNull, Relationship, Unique
+from tillhouse.plans.concurrency import run_together
 from tillhouse.sources.warehouse import Layer, Warehouse
 
+STAR_TABLES = ("dim_store", "dim_date", "fct_sales")
 _ASSORTMENT_NAMES = ("basic", "extra", "extended", "unknown")
 
 STAR_RULES = (
@@ -40,29 +44,26 @@ def define_staging(warehouse: Warehouse) -> None:
         warehouse.staging.define_view(f"stg_{name}", f"SELECT {', '.join(columns)} FROM {warehouse.raw.qualified(name)}")
 
 
-def store_dimensions(warehouse: Warehouse) -> None:
-    """Replace the tables ``dim_store`` and ``dim_date``."""
-    warehouse.marts.replace_table("dim_store", star.store_dimension(warehouse.staging.read("stg_store")))
-    warehouse.marts.replace_table("dim_date", star.date_dimension(warehouse.staging.read("stg_sales")))
-
-
-def store_facts(warehouse: Warehouse) -> None:
-    """Replace the table ``fct_sales``. It needs no shuffle, so the source's clustering by date carries over."""
-    warehouse.marts.replace_table("fct_sales", star.sales_fact(warehouse.staging.read("stg_sales")))
-
+def build_star(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> None:
+    """Define the staging views and store the star schema's ``tables``, replacing those of an earlier build.
 
-def build_star(warehouse: Warehouse) -> None:
-    """Build the staging views and the star schema, replacing those of an earlier build."""
+    The fact needs no shuffle, so the source's clustering by date carries over to its files.
+    """
     define_staging(warehouse)
-    store_dimensions(warehouse)
-    store_facts(warehouse)
+    sales, stores = warehouse.staging.read("stg_sales"), warehouse.staging.read("stg_store")
+    models = {
+        "dim_store": star.store_dimension(stores),
+        "dim_date": star.date_dimension(sales),
+        "fct_sales": star.sales_fact(sales),
+    }
+    run_together(warehouse.spark, lambda name: warehouse.marts.replace_table(name, models[name]), tables)
 
 
 def check_star(warehouse: Warehouse) -> DataFrame:
     """Run ``STAR_RULES`` on the stored objects, keep the results as the table ``quality_report`` and return it."""
     objects = {name: warehouse.staging.read(name) for name in ("stg_sales", "stg_store")}
-    objects |= {name: warehouse.marts.read(name) for name in ("dim_store", "dim_date", "fct_sales")}
-    warehouse.marts.replace_table("quality_report", quality.quality_report(objects, STAR_RULES).repartition(1))
+    objects |= {name: warehouse.marts.read(name) for name in STAR_TABLES}
+    warehouse.marts.replace_table("quality_report", quality.quality_report(objects, STAR_RULES))
     return warehouse.marts.read("quality_report")
 
 
@@ -75,5 +76,5 @@ def quarantine_facts(target: Layer, facts: DataFrame, stores: DataFrame) -> None
     """Replace ``fct_sales_clean`` by the facts that pass all checks, and ``fct_sales_quarantine`` by the rest."""
     graded = quality.grade_facts(facts, stores)
     clean = F.col("status") == "clean"
-    target.replace_table("fct_sales_clean", graded.where(clean).drop("status"))
-    target.replace_table("fct_sales_quarantine", graded.where(~clean))
+    tables = {"fct_sales_clean": graded.where(clean).drop("status"), "fct_sales_quarantine": graded.where(~clean)}
+    run_together(target.spark, lambda name: target.replace_table(name, tables[name]), tables)

@@ -10,6 +10,7 @@ from tillhouse.operators.reports import DAILY_ATTRIBUTES, DAILY_MEASURES, STORE_
 from tillhouse.operators.scoring import forecast_slice
 from tillhouse.operators.star import STORE_ATTRIBUTES
 from tillhouse.operators.unions import labelled_union
+from tillhouse.plans.concurrency import run_together
 from tillhouse.sources.stored import write_ordered
 from tillhouse.sources.tables import small_frame
 from tillhouse.sources.warehouse import Layer, Warehouse
@@ -53,7 +54,7 @@ def row_count_audit(layer: Layer, names: Sequence[str] = AUDITED) -> DataFrame:
 def publish(warehouse: Warehouse) -> DataFrame:
     """Publish the reporting views, keep the marts' row counts as the table ``row_counts`` and return it."""
     publish_views(warehouse.marts)
-    warehouse.marts.replace_table("row_counts", row_count_audit(warehouse.marts).repartition(1))
+    warehouse.marts.replace_table("row_counts", row_count_audit(warehouse.marts))
     return warehouse.marts.read("row_counts")
 
 
@@ -66,13 +67,19 @@ def write_dashboard_extracts(warehouse: Warehouse) -> None:
         "forecast_metrics": ["mae", "model"],
         "promo_effect": ["coef"],
     }
-    for name in DASHBOARD_EXTRACTS:
+
+    def write(name: str) -> None:
         write_ordered(warehouse.marts.read(name), orders[name], warehouse.dashboard, name)
 
+    run_together(warehouse.spark, write, DASHBOARD_EXTRACTS)
+
 
 def write_forecast_slices(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Split the forecast table into the dashboard's two chart data sets, and return them as stored."""
-    forecast, folder = warehouse.marts.read("forecast"), warehouse.dashboard
-    for name in FORECAST_SLICES:
-        write_ordered(forecast_slice(forecast, name == "future"), ["segment", "forecast_date"], folder, f"forecast_{name}")
-    return {name: warehouse.spark.read.parquet(f"{folder}/forecast_{name}") for name in FORECAST_SLICES}
+
+    def write(name: str) -> DataFrame:
+        rows = forecast_slice(warehouse.marts.read("forecast"), future=name == "future")
+        write_ordered(rows, ["segment", "forecast_date"], warehouse.dashboard, f"forecast_{name}")
+        return warehouse.spark.read.schema(rows.schema).parquet(f"{warehouse.dashboard}/forecast_{name}")
+
+    return run_together(warehouse.spark, write, FORECAST_SLICES)

@@ -118,8 +118,7 @@ class _InterruptedRefresh(Refresh):
     """A refresh whose model task always stops between the dimensions and the fact."""
 
     def model(self) -> None:
-        modelling.define_staging(self.warehouse)
-        modelling.store_dimensions(self.warehouse)
+        modelling.build_star(self.warehouse, ["dim_store", "dim_date"])
         raise InterruptedError("stopped on purpose for the restart drill")
 
 

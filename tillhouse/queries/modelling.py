@@ -10,7 +10,7 @@ from tillhouse.operators.unions import labelled_union
 from tillhouse.plans import ingest, modelling
 from tillhouse.plans.incremental import DailyReport, FactTable
 from tillhouse.queries import inputs
-from tillhouse.sources.folders import new_folder
+from tillhouse.sources.folders import materialize, new_folder
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "stg_sales": stg_sales(spark, data_dir),
         "stg_store": star.stage_stores(read_table(spark, data_dir, "stores")),
         "dim_store": dim_store(spark, data_dir),
-        "dim_date": dim_date(spark, data_dir),
+        "dim_date": materialize(dim_date(spark, data_dir)),
         "fct_sales": fct_sales(spark, data_dir),
     }
     return quality.quality_report(tables, modelling.STAR_RULES)
@@ -85,8 +85,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose store is missing from the store dimension."""
-    facts = fct_sales(spark, data_dir).select("store_key", "date_key", "sale_date", "sales", "customers")
-    return quality.orphan_rows(facts, "store_key", dim_store(spark, data_dir), "store_key")
+    orphans = quality.orphan_rows(stg_sales(spark, data_dir), "store_key", dim_store(spark, data_dir), "store_key")
+    return star.sales_fact(orphans).select("store_key", "date_key", "sale_date", "sales", "customers")
 
 
 def quarantine_bad_facts(spark: SparkSession, data_dir: str) -> DataFrame:

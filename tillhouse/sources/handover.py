@@ -17,14 +17,15 @@ from tillhouse.sources.folders import materialize
 
 # How a value of each type must be spelled. Some systems write whole numbers as 5120.0.
 _SPELLING = {
-    "int": r"\A(-?\d+)(?:\.0)?\z",
-    "bigint": r"\A(-?\d+)(?:\.0)?\z",
-    "double": r"\A(-?\d+(?:\.\d+)?)\z",
-    "date": r"\A((?!0000)\d{4}-\d\d-\d\d)\z",
+    "int": r"-?\d++(?:\.0)?",
+    "bigint": r"-?\d++(?:\.0)?",
+    "double": r"-?\d++(?:\.\d++)?",
+    "date": r"(?!0000)\d{4}-\d\d-\d\d",
 }
 # One RFC 4180 field. Possessive quantifiers keep long junk lines from backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINES_PER_FILE = 1_000_000
+_EMPTY = r'(?:"")?(?:,|\z)'
+_LINES_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,21 @@ class Field:
     required: bool = False
     max_length: int | None = None
 
-    def value(self) -> Column:
-        """The typed value, or null if the text is empty or unacceptable."""
-        text = F.col(f"fields.{self.header}")
-        if self.kind in _SPELLING:
-            return F.regexp_extract(text, _SPELLING[self.kind], 1).try_cast(self.kind)
-        return text if self.max_length is None else F.when(F.length(text) <= self.max_length, text)
+    def pattern(self) -> str:
+        """A regular expression for the field's acceptable spellings, quoted or not."""
+        if self.kind not in _SPELLING:
+            return f"(?!{_EMPTY}){_FIELD}" if self.required else _FIELD
+        spelling = _SPELLING[self.kind]
+        return f'(?:{spelling}|"{spelling}")' if self.required else f'(?:{spelling}|"{spelling}"|""|)'
 
+    def value(self, text: Column) -> Column:
+        """The value of well-spelled text, or null if it is empty, too long, out of range or no real day."""
+        if self.kind not in _SPELLING:
+            return text if self.max_length is None else F.when(F.length(text) <= self.max_length, text)
+        return (text if self.kind == "double" else F.substring_index(text, ".", 1)).try_cast(self.kind)
 
+
+# The fields of a kind of file, of which at least one is required.
 Layout = tuple[Field, ...]
 
 # The headers of the two kinds of hand-over file, in file order.
@@ -74,19 +82,24 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     quoting), 'missing_key' (a required field is empty) and 'bad_value'.
     """
     text = F.col("line_text")
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
+    well_spelled = text.rlike(rf"\A{','.join(field.pattern() for field in layout)}\z")
+    well_formed = text.rlike(rf"\A{','.join([_FIELD] * len(layout))}\z")
+    lacks_key = text.rlike("|".join(rf"\A(?:{_FIELD},){{{i}}}{_EMPTY}" for i, f in enumerate(layout) if f.required))
+
     schema = ", ".join(f"{field.header} STRING" for field in layout)
-    fields = F.when(well_formed, F.from_csv(text, schema, {"escape": '"'}))
-    # A generator stops later filters from being pushed down as one more parse per field.
-    parsed = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+    fields = F.when(well_spelled, F.from_csv(text, schema, {"escape": '"'}))
+    texts = {field: F.col(f"fields.{field.header}") for field in layout}
+    values = F.struct(*[field.value(texts[field]).alias(field.column) for field in layout])
+    # Generators stop later filters from being pushed down, which would parse the line again for every field.
+    typed = lines.select("*", F.explode(F.array(fields)).alias("fields")).select("*", F.inline(F.array(values)))
 
-    empty = {field: F.col(f"fields.{field.header}").isNull() for field in layout}
+    lost = reduce(or_, [texts[field].isNotNull() & F.col(field.column).isNull() for field in layout])
     reason = (
-        F.when(F.col("fields").isNull(), "shape")
-        .when(reduce(or_, [empty[field] for field in layout if field.required], F.lit(False)), "missing_key")
-        .when(reduce(or_, [~empty[field] & F.col(field.column).isNull() for field in layout]), "bad_value")
+        F.when(F.col("fields").isNotNull(), F.when(lost, "bad_value"))
+        .when(~well_formed, "shape")
+        .when(lacks_key, "missing_key")
+        .otherwise("bad_value")
     )
-    typed = parsed.withColumns({field.column: field.value() for field in layout})
     return typed.withColumn("reason", reason).drop("fields")
 
 

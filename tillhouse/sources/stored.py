@@ -93,9 +93,8 @@ class PartitionedTable(StoredTable):
         (stage / _PUBLISHED).write_text("")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing joins small partitions into few files and spreads large ones over many tasks.
-        placed = rows.select(*self.schema.names, self.partition.alias(_PART))
-        return placed.hint("rebalance", _PART).write.partitionBy(_PART)
+        """Rows are written from the tasks that hold them, so a dominant partition is never funnelled into one."""
+        return rows.select(*self.schema.names, self.partition.alias(_PART)).write.partitionBy(_PART)
 
 
 def hash_bucket(key: str, buckets: int = 8) -> Column:

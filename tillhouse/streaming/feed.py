@@ -4,6 +4,8 @@ No message is ever dropped for lateness, so no watermark could bound a state sto
 tables serve as the state instead, and a batch reads only the weeks that its messages fall into.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,8 @@ def track_forecast_errors(stream: DataFrame, folder: str, forecasts: DataFrame)
 
     def errors_of(weeks: list[str]) -> DataFrame:
         sold = actuals.read_partitions(weeks).selectExpr("store_key AS store_id", "sale_date AS date", "sales AS actual")
-        planned = forecasts.where(_week("date").cast("string").isin(weeks))
+        days = [date.fromisoformat(monday) + timedelta(offset) for monday in weeks for offset in range(7)]
+        planned = forecasts.where(F.col("date").isin(days))
         return submissions.daily_errors(planned.join(sold, submissions.STORE_DAY))
 
     errors = PartitionedTable(spark, f"{folder}/errors", errors_of([]).schema, _week("forecast_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.folders import StoragePath, new_folder
+from tillhouse.sources.folders import OwnFolder, new_folder, shared_folder
 from tillhouse.sources.stored import StoredTable
 
 
@@ -45,8 +45,8 @@ def replay(
     batches the job is stopped, built anew and resumed from its saved progress.
     """
     spark = rows.sparkSession
-    root = StoragePath(spark, new_folder(spark, "replay"))
-    waiting, inbox = root / "waiting", root / "inbox"
+    folder, copy = new_folder(spark, "stream"), OwnFolder(spark, shared_folder(spark))
+    waiting, inbox = copy / "waiting", copy / "inbox"
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(sum(batches_per_run)))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
     inbox.make_folder()
@@ -58,6 +58,7 @@ def replay(
             files_per_batch = max(files_per_batch, len((waiting / name).names()))
             (waiting / name).move_to(inbox / str(number))
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-        job = build_job(reader.parquet(str(inbox), recursiveFileLookup=True), str(root / "job"))
+        job = build_job(reader.parquet(str(inbox), recursiveFileLookup=True), folder)
         job.start().awaitTermination()
+    copy.remove()
     return job.table.read()
