@@ -114,7 +114,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def dirty(store: int, offset: int) -> tuple:
         amount = draw.choice([draw.randrange(2000, 9000)] * 12 + [None, 0, -40])
         flags = draw.choice([1] * 12 + [0, 0, None, 2, -1]), draw.choice([0, 1] * 8 + [None, 2, -1])
-        return store, offset, amount, *flags, draw.choice([None, 5, 80]), draw.choice(codes), draw.choice([0, 1, None, 9])
+        others = draw.choice([None, 5, 80]), draw.choice(codes), draw.choice([0, 1, None, 9])
+        return store, offset, amount, *flags, *others
 
     extreme_ids = [92233720368, 92233720369, -92233720369, 2**63 - 1, -(2**63)]
     lengths = {2: 113, 3: 112, 4: 85, 5: 84, 6: 28, 7: 27, -3: 8, 8: 7, 9: 1, **dict.fromkeys(extreme_ids, 3)}

@@ -31,6 +31,7 @@ def test_missing_files_are_an_error(spark, empty_dir, query):
     forecasts.sarima_order_search,
     forecasts.forecast_future,
     forecasts.chain_model_metrics,
+    forecasts.chain_forecast_charts,
     forecasts.gbm_target_comparison,
     forecasts.pooled_gbm_holdout,
     forecasts.planned_promo_scenarios,

@@ -46,11 +46,16 @@ def mae(frame, column="predicted") -> float:
     return frame.agg(F.avg(F.abs(F.col("actual") - F.col(column)))).first()[0]
 
 
-@pytest.mark.parametrize("query, fold_size, limit", [(forecasts.backtest_gbm, 7, 1), (forecasts.backtest_sarima, 14, 1.1)])
+@pytest.mark.parametrize(
+    "query, fold_size, limit", [(forecasts.backtest_gbm, 7, 1), (forecasts.backtest_sarima, 14, 1.1)]
+)
 def test_backtests_cover_84_days_and_rival_last_weeks_value(spark, sample_dir, query, fold_size, limit):
     series, result = long_series(spark, sample_dir), rows(query(spark, sample_dir))
-    tested = [(store, d, i // fold_size, sold) for store, y in series.items() for i, (d, sold) in enumerate(y[-84:].items())]
-    assert [row[:4] for row in result] == tested
+    assert [row[:4] for row in result] == [
+        (store, date, step // fold_size, sold)
+        for store, y in series.items()
+        for step, (date, sold) in enumerate(y[-84:].items())
+    ]
     baseline = np.mean([y.diff(7).abs()[-84:] for y in series.values()])
     assert np.mean([abs(actual - predicted) for *_, actual, predicted in result]) < limit * baseline
 
@@ -58,8 +63,8 @@ def test_backtests_cover_84_days_and_rival_last_weeks_value(spark, sample_dir, q
 @LEARNED
 def test_predictions_ignore_their_own_and_later_sales_and_other_stores(spark, awkward_dir, backtest):
     series, cutoff = inputs.store_series(spark, awkward_dir), day(330)
-    later = F.col("date") >= cutoff
-    tampered = series.where("store_id < 3").withColumn("sales", F.when(later, 5 * F.col("sales") + 9).otherwise(F.col("sales")))
+    other_sales = F.when(F.col("date") >= cutoff, 5 * F.col("sales") + 9).otherwise(F.col("sales"))
+    tampered = series.where("store_id < 3").withColumn("sales", other_sales)
     original, changed = (backtest(frame, STORE).drop("actual") for frame in (series, tampered.repartition(3)))
     assert np.isfinite(original.toPandas().predicted).all()
     unaffected = (F.col("date") <= cutoff) & (F.col("store_id") < 3)
@@ -110,7 +115,8 @@ def test_streamed_sarima_forecasts_continue_the_recursion(spark, request, tables
     feed = run_sql(CURRENT_FIGURES, data_dir).to_pandas().sort_values("sale_date")
     checked = 0
     for store, y in long_series(spark, data_dir).items():
-        added, found = feed[(feed.store_key == store) & (feed.sale_date > y.index[-1])], result[result.store_id == store]
+        added = feed[(feed.store_key == store) & (feed.sale_date > y.index[-1])]
+        found = result[result.store_id == store]
         assert list(zip(found.date, found.actual)) == list(zip(added.sale_date, added.sales))
         for pair in set(zip(found.theta, found.seasonal_theta)):
             predicted, _ = plain_recursion([*y, *added.sales], *pair)
@@ -161,6 +167,18 @@ def test_chain_job_publishes_the_backtest_winner(spark, sample_dir):
     assert future.predicted_sales.mean() == pytest.approx(past.actual_sales.mean(), rel=0.5)
 
 
+def test_chart_lines_show_the_series_its_baseline_and_its_forecast(spark, clean_dir):
+    points = forecasts.chain_forecast_charts(spark, clean_dir).toPandas().sort_values("date")
+    lines = dict(list(points.groupby("line")))
+    sales = [total for _, total in rows(inputs.staged_sales(spark, clean_dir).groupBy("sale_date").sum("sales"))]
+    assert points.groupby("chart").size().to_dict() == {"backtest": 3 * 84, "future": 120 + 42}
+    assert list(lines["actual"].sales) == sales[-84:]
+    assert list(lines["seasonal_naive"].sales) == sales[-91:-7]
+    assert list(lines["history"].sales) == sales[-120:]
+    assert list(lines["forecast"].date) == [day(len(sales) + step) for step in range(42)]
+    assert list(points.dropna().index) == list(lines["forecast"].index)
+
+
 @pytest.mark.parametrize("tables, pass_rate", [("sample_dir", 0.7), ("awkward_dir", 0)])
 def test_store_job_gates_each_store_on_its_own(spark, request, tables, pass_rate):
     data_dir = request.getfixturevalue(tables)

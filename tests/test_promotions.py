@@ -161,7 +161,8 @@ def test_controls_recover_a_planted_lift_that_the_raw_difference_overstates(spar
     for store in range(12):
         for offset in range(140):
             promo = int(offset % 7 < 5 and draw.random() < 0.2 + store / 20)
-            rows.append((store, offset, round(draw.gauss(3000 + 200 * store - 900 * (offset % 7 > 4), 150)) + 500 * promo, promo))
+            usual = 3000 + 200 * store - 900 * (offset % 7 > 4)
+            rows.append((store, offset, round(draw.gauss(usual, 150)) + 500 * promo, promo))
     effect = lift.promo_effect(panel_of(spark, rows)).first()
     assert effect.ci95_low < 500 < effect.ci95_high < effect.welch_mean_diff
     assert effect.coef == pytest.approx(500, rel=0.05)
@@ -178,7 +179,7 @@ def test_a_huge_common_level_costs_no_precision(spark, sample_dir):
 @pytest.mark.parametrize("rule", [lambda store, offset: store % 2, lambda store, offset: int(offset % 7 < 2)])
 def test_a_promotion_that_the_effects_determine_has_no_lift(spark, rule):
     days = [(store, offset) for store in range(4) for offset in range(20 + store)]
-    panel = panel_of(spark, [(store, offset, 100 + (store + offset) ** 2, rule(store, offset)) for store, offset in days])
+    panel = panel_of(spark, [(*store_day, 100 + sum(store_day) ** 2, rule(*store_day)) for store_day in days])
     assert lift.fixed_effects_lift(panel).select("coef", "r_squared", "pvalue").first() == (None, None, None)
     assert lift.clustered_lift(panel).first() == (None, None, None, None, 4, len(days))
     assert iterative_lift.store_date_effects_lift(panel).first() == (None, None, len(days), 4, 23)

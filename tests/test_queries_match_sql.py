@@ -28,6 +28,7 @@ from tillhouse.queries import (
 
 STATED_IN_SQL = {
     jobs.build_star_schema: jobs_sql.STAR_SCHEMA_OBJECTS,
+    jobs.daily_series_from_marts: jobs_sql.CHAIN_SERIES,
     jobs.publish_reporting_views: jobs_sql.PUBLISHED_ROW_COUNTS,
     jobs.full_refresh: jobs_sql.REFRESHED_ROW_COUNTS,
     jobs.refresh_restart: jobs_sql.PUBLISHED_DAILY_TOTALS,

@@ -60,7 +60,8 @@ def test_reporting_gates_record_their_verdict_and_write_everything(warehouse, tm
     short_dir = made_up.write_tables(tmp_path, store_days=[made_up.sale(1, offset, offset) for offset in range(112)])
     refresh = refresh_of(warehouse, short_dir, enforce_gates=False)
     assert statuses(refresh.run()) == ["success"] * 7
-    assert (refresh.outcome("test"), refresh.outcome("forecast")) == (Outcome("success", False, 1), Outcome("success", False))
+    assert refresh.outcome("test") == Outcome("success", gate_passed=False, failed_checks=1)
+    assert refresh.outcome("forecast") == Outcome("success", gate_passed=False)
     counts = dict(rows(warehouse.marts.read("row_counts"), "object_name", "n_rows"))
     assert (counts["forecast"], counts["promo_effect"], counts["store_summary"]) == (0, 1, 0)
 

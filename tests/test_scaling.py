@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of, run_sql
 from tillhouse.operators import star
 from tillhouse.operators.joins import join_lookup, salted_join
-from tillhouse.queries import calendars, calendars_sql, features, forecasts, modelling, modelling_sql, promotions, reports
+from tillhouse.queries import (
+    calendars,
+    calendars_sql,
+    features,
+    forecasts,
+    modelling,
+    modelling_sql,
+    promotions,
+    reports,
+)
 
 
 @pytest.fixture
@@ -55,8 +64,8 @@ def test_row_level_joins_work_beyond_the_broadcast_limit(spark, awkward_dir, no_
 
 
 def test_joining_the_date_dimension_equals_deriving_its_attributes(spark, awkward_dir):
-    wide = modelling.facts_with_dimensions(spark, awkward_dir)
-    joined = star.join_dates(wide.drop("year", "is_weekend"), modelling.dim_date(spark, awkward_dir), "year", "is_weekend")
+    wide, dates = modelling.facts_with_dimensions(spark, awkward_dir), modelling.dim_date(spark, awkward_dir)
+    joined = star.join_dates(wide.drop("year", "is_weekend"), dates, "year", "is_weekend")
     assert_same_rows(joined.select(*wide.columns), wide)
 
 
@@ -86,4 +95,5 @@ def test_facts_are_scanned_once_and_shuffled_no_more_than_needed(spark, sample_d
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "EqualTo(open_flag,1)" in plan_of(promotions.promo_panel(spark, sample_dir))
-    assert "ReadSchema: struct<sale_date:date,sales:int,customers:int>" in plan_of(reports.monthly_sales(spark, sample_dir))
+    monthly = plan_of(reports.monthly_sales(spark, sample_dir))
+    assert "ReadSchema: struct<sale_date:date,sales:int,customers:int>" in monthly

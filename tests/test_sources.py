@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -23,7 +24,7 @@ from tillhouse.sources.tables import FILE_LINES
 )
 def test_each_damaged_line_gets_its_reason(spark, layout, verdicts):
     lines = spark.createDataFrame([(line,) for line in verdicts], "line_text string")
-    assert dict(rows(handover.judge_lines(lines, layout), "line_text", "reason")) == verdicts
+    assert dict(rows(handover.parse_lines(lines, layout), "line_text", "reason")) == verdicts
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -54,7 +55,8 @@ def test_seeding_replaces_rows_and_changes_nothing_if_files_are_missing(warehous
         sales.write_text(f"{made_up.SALES_HEADER}\n1,1,2024-01-01,{amount},2,1,0,0,0\n")
         counts = ingest.seed(warehouse.source, str(sales), str(stores))
     assert rows(counts) == [("sales", 1, 0, 1), ("store", 1, 2, 1)]
-    assert rows(warehouse.source.read("rejected_lines"), "line_no", "reason") == [(3, "repeated_key"), (4, "repeated_key")]
+    rejected = warehouse.source.read("rejected_lines")
+    assert rows(rejected, "line_no", "reason") == [(3, "repeated_key"), (4, "repeated_key")]
 
     sales.write_text(made_up.SALES_HEADER)
     (tmp_path / "empty").mkdir()
@@ -99,6 +101,19 @@ def test_database_reload_keeps_views_and_uneven_ids_are_read_once(spark):
         assert database.read_query("SELECT * FROM result").columns == ["new"]
 
 
+def test_a_database_load_that_doubles_rows_is_repeated(spark, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, iter([["overwrite", "append"], ["overwrite"]])
+
+    def commit_twice_at_first(writer, url, table, mode, properties):
+        for made_up_mode in next(modes):
+            write(writer, url, table, made_up_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_twice_at_first)
+    with open_database(spark) as database:
+        database.refresh_table("ids", spark.range(5))
+        assert rows(database.read_table("ids", "id")) == [(i,) for i in range(5)]
+
+
 def test_sql_is_spelled_for_the_database(spark):
     assert Database(spark, "jdbc:mysql:").wide_sum("n") == "SUM(CAST(COALESCE(`n`, 0) AS SIGNED))"
     assert Database(spark, "jdbc:postgresql:").wide_sum("n") == 'SUM(CAST(COALESCE("n", 0) AS BIGINT))'

@@ -110,7 +110,7 @@ def bootstrap_uplift(panel: DataFrame, resamples: int = 1000, seed: int = 0) ->
 
     ratio = F.try_divide(F.try_divide("sales_promo", "n_promo"), F.try_divide("sales_nonpromo", "n_nonpromo")) - 1
     uplift, resampled = F.max(F.when(original, ratio)), F.when(~original, ratio)
-    spread = {
+    uncertainty = {
         "std_error": F.stddev_samp(resampled),
         "ci95_low": F.percentile(resampled, 0.025),
         "ci95_high": F.percentile(resampled, 0.975),
@@ -118,5 +118,5 @@ def bootstrap_uplift(panel: DataFrame, resamples: int = 1000, seed: int = 0) ->
     return totals.agg(
         uplift.alias("uplift"),
         F.coalesce(F.max("n_stores"), F.lit(0)).alias("n_stores"),
-        *[F.when(uplift.isNotNull(), value).alias(name) for name, value in spread.items()],
+        *[F.when(uplift.isNotNull(), value).alias(name) for name, value in uncertainty.items()],
     )

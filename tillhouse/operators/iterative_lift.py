@@ -57,7 +57,8 @@ def store_date_effects_lift(panel: DataFrame) -> DataFrame:
         left = within - _explained_by_dates(stores, np.array(sorted(dates), dtype=float), within.diagonal())
         if left[0, 0] > COLLINEAR * within[0, 0]:
             coef = float(left[0, 1] / left[0, 0])
-            r_squared = 1 - max(float(left[1, 1] - coef * left[0, 1]), 0.0) / overall.squares if overall.squares else None
+            unexplained = max(float(left[1, 1] - coef * left[0, 1]), 0.0)
+            r_squared = 1 - unexplained / overall.squares if overall.squares else None
     schema = "coef double, r_squared double, n_obs bigint, n_stores bigint, n_dates bigint"
     return small_frame(panel.sparkSession, [(coef, r_squared, overall.n, n_stores, len(dates))], schema)
 
@@ -102,7 +103,8 @@ def multiplicative_lift(panel: DataFrame) -> DataFrame:
     cells = [(day, promo) for day in WEEKDAYS for promo in (0, 1)]
 
     def per_cell(amount: str) -> str:
-        return ", ".join(f"sum(if(day_of_week = {day} AND promo = {promo}, double({amount}), 0))" for day, promo in cells)
+        conditions = [f"day_of_week = {day} AND promo = {promo}" for day, promo in cells]
+        return ", ".join(f"sum(if({condition}, double({amount}), 0))" for condition in conditions)
 
     usable = panel.where((F.col("sales") > 0) & F.col("promo").isin(0, 1))
     stores = materialize(

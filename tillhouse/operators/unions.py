@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name. Absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the frames, led by a column ``label`` with their frame's name. Absent columns are null."""
-    labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    """All rows of the frames, led by a column ``label`` with their frame's name."""
+    return union_all(*[frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()])

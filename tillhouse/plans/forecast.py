@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.boosting import Boosting
 from tillhouse.operators import forecasting, pooled, scoring
-from tillhouse.operators.features import HORIZON, TEST_SIZE
+from tillhouse.operators.features import HORIZON, TEST_SIZE, with_test_step
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.series import chain_series
-from tillhouse.operators.unions import labelled_union
+from tillhouse.operators.star import join_dates
+from tillhouse.operators.unions import labelled_union, union_all
 from tillhouse.sources.csv_extracts import write_csv
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.warehouse import Layer, Warehouse
@@ -36,6 +37,12 @@ class Backtest:
         return scoring.forecast_gate(self.metrics, self.keys)
 
 
+def series_from_marts(marts: Layer) -> DataFrame:
+    """The chain's series over the dates of the stored star schema, with its promotion rate per listed store."""
+    facts = join_dates(marts.read("fct_sales").drop("sale_date"), marts.read("dim_date"), "date_day")
+    return chain_series(facts.withColumnRenamed("date_day", "sale_date"), marts.read("dim_store"))
+
+
 def run_backtest(series: DataFrame, keys: Sequence[str], artifacts: str, test_size: int = TEST_SIZE) -> Backtest:
     """Backtest the baseline, seasonal ARIMA and boosted trees, and write their metrics as CSV under ``artifacts``."""
     series = materialize(forecasting.backtestable(series, keys, test_size))
@@ -67,8 +74,7 @@ def forecast_chain(warehouse: Warehouse, enforce_gate: bool = True) -> bool:
 
     If none did and the gate is enforced, the earlier result tables are left untouched.
     """
-    series = chain_series(warehouse.marts.read("fct_sales"), warehouse.marts.read("dim_store"))
-    backtest = run_backtest(series, (), warehouse.artifacts)
+    backtest = run_backtest(series_from_marts(warehouse.marts), (), warehouse.artifacts)
     verdict = materialize(backtest.verdicts)
     passed = not verdict.where("passed").isEmpty()
     if not passed:
@@ -96,6 +102,34 @@ def forecast_each(warehouse: Warehouse, series: DataFrame, key: str) -> DataFram
     return counted.drop("segment").fillna(0, "published_rows")
 
 
+def chart_lines(backtest: Backtest, history_days: int = 120, horizon: int = HORIZON) -> DataFrame:
+    """The points of each series' two review charts, whether or not it passed the gate.
+
+    The 'backtest' chart has the lines 'actual', the winning model and the baseline. The 'future'
+    chart has the recent 'history', and the 'forecast' with its band.
+    """
+    keys = backtest.keys
+    future = forecasting.forecast_gbm(backtest.series, keys, horizon)
+    table = scoring.forecast_table(backtest.predictions, future, backtest.verdicts, keys)
+    past, ahead = (table.where(F.col("is_future") == is_future) for is_future in (False, True))
+    baseline = backtest.predictions.where(F.col("model") == scoring.BASELINE)
+    history = with_test_step(backtest.series, keys, history_days).where(F.col("test_step") >= 0)
+
+    def line(chart: str, name: Column, rows: DataFrame, sales: str, *band: str) -> DataFrame:
+        named = rows if "segment" in rows.columns else rows.withColumn("segment", scoring.segment_name(keys))
+        point = ("date", F.col(sales).cast("double").alias("sales"), *band)
+        dated = named.withColumnRenamed("forecast_date", "date")
+        return dated.select("segment", F.lit(chart).alias("chart"), name.alias("line"), *point)
+
+    return union_all(
+        line("backtest", F.lit("actual"), past, "actual_sales"),
+        line("backtest", F.col("model"), past, "predicted_sales"),
+        line("backtest", F.col("model"), baseline, "predicted"),
+        line("future", F.lit("history"), history, "sales"),
+        line("future", F.lit("forecast"), ahead, "predicted_sales", "yhat_lower", "yhat_upper"),
+    )
+
+
 def train_pooled_model(rows: DataFrame, artifacts: str, settings: Boosting = Boosting()) -> PipelineModel | None:
     """Train the pooled demand model, save it as ``pooled_model`` under ``artifacts``, and load it back from there."""
     model = pooled.fit_pooled(rows, settings)

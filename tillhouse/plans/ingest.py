@@ -34,33 +34,34 @@ def seed(target: Layer, sales_files: str, store_files: str, line_end: str | None
     files = {name: handover.read_lines(target.spark, path, line_end) for name, path in paths.items()}
 
     def load_files(name: str) -> DataFrame:
-        judged = handover.number_lines(handover.judge_lines(files[name], LAYOUTS[name]))
+        parsed = handover.number_lines(handover.parse_lines(files[name], LAYOUTS[name]))
         if name == "store":
-            judged = _reject_repeated_stores(judged)
-        target.refresh_table(name, handover.good_rows(judged, LAYOUTS[name]))
-        return judged
+            parsed = _reject_repeated_stores(parsed)
+        target.refresh_table(name, handover.good_rows(parsed, LAYOUTS[name]))
+        return parsed
 
     rejected = quarantine_lines(target, run_together(target.spark, load_files, files))
 
     def counts(name: str) -> DataFrame:
-        loaded = target.read(name).agg(F.count("*").alias("rows_loaded"), F.count_distinct("store_id").alias("n_stores"))
+        table = target.read(name)
+        loaded = table.agg(F.count("*").alias("rows_loaded"), F.count_distinct("store_id").alias("n_stores"))
         refused = rejected.where(F.col("source") == name).agg(F.count("*")).scalar()
         return loaded.select("rows_loaded", refused.alias("rows_rejected"), "n_stores")
 
     return labelled_union("table_name", {name: counts(name) for name in files})
 
 
-def quarantine_lines(target: Layer, judged: Mapping[str, DataFrame]) -> DataFrame:
+def quarantine_lines(target: Layer, parsed: Mapping[str, DataFrame]) -> DataFrame:
     """Store the rejected lines of each source in the table ``rejected_lines``, and return it."""
-    rejected = {source: handover.rejected_lines(lines) for source, lines in judged.items()}
+    rejected = {source: handover.rejected_lines(lines) for source, lines in parsed.items()}
     target.refresh_table(REJECTED_LINES, labelled_union("source", rejected))
     return target.read(REJECTED_LINES)
 
 
-def _reject_repeated_stores(judged: DataFrame) -> DataFrame:
-    repeats = materialize(repeated_keys(judged.where(F.col("reason").isNull()), ["store_id"]))
+def _reject_repeated_stores(parsed: DataFrame) -> DataFrame:
+    repeats = materialize(repeated_keys(parsed.where(F.col("reason").isNull()), ["store_id"]))
     reason = F.coalesce("reason", F.when(F.col("n_rows").isNotNull(), "repeated_key"))
-    return join_lookup(judged, repeats, ["store_id"], "left").withColumn("reason", reason).drop("n_rows")
+    return join_lookup(parsed, repeats, ["store_id"], "left").withColumn("reason", reason).drop("n_rows")
 
 
 def parquet_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

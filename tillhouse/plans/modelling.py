@@ -41,7 +41,8 @@ STAR_RULES = (
 def define_staging(warehouse: Warehouse) -> None:
     """Define ``stg_sales`` and ``stg_store`` as views over the raw layer."""
     for name, columns in (("sales", star.STAGED_SALES_COLUMNS), ("store", star.STAGED_STORE_COLUMNS)):
-        warehouse.staging.define_view(f"stg_{name}", f"SELECT {', '.join(columns)} FROM {warehouse.raw.qualified(name)}")
+        sql = f"SELECT {', '.join(columns)} FROM {warehouse.raw.qualified(name)}"
+        warehouse.staging.define_view(f"stg_{name}", sql)
 
 
 def build_star(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> None:

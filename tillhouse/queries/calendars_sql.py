@@ -12,11 +12,8 @@ _PLANNED_PROMO = f"(({_BLOCK} & 1) = (store_key & 1) AND isodow(sale_date) < 7):
 _LISTED_CLOSURE = "EXISTS (FROM store_closures c WHERE c.store_id = store_key AND c.closed_on = sale_date)"
 
 STORE_DAY_GRID = """
-WITH grid AS (
-    SELECT store_id,
-           unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM store_days))::DATE AS date
-    FROM stores
-)
+WITH days AS (SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM store_days),
+grid AS (SELECT store_id, unnest((FROM days))::DATE AS date FROM stores)
 SELECT grid.store_id, date, isodow(date)::INT AS day_of_week, count(sale_date) AS n_rows
 FROM grid LEFT JOIN store_days ON grid.store_id = store_days.store_id AND date = sale_date GROUP BY 1, 2
 """

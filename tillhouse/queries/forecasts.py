@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import forecasting, pooled, scoring
 from tillhouse.operators.series import chain_series
-from tillhouse.plans.forecast import run_backtest, train_pooled_model
+from tillhouse.plans.forecast import Backtest, chart_lines, run_backtest, train_pooled_model
 from tillhouse.queries import inputs
 from tillhouse.queries.features import segment_daily_series, supervised_features
 from tillhouse.queries.inputs import STORE
@@ -46,7 +46,9 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = forecasting.backtest_seasonal_naive(series, STORE).withColumn("model", F.lit(scoring.BASELINE))
     spread = scoring.forecast_errors(baseline, STORE).select(*STORE, "sigma")
     banded = scoring.with_band(forecasting.forecast_gbm(series, STORE).join(spread, STORE), is_future=True)
-    return banded.selectExpr(*STORE, "step", "date", "predicted AS yhat", "yhat_lower", "yhat_upper", "sigma AS resid_std")
+    return banded.selectExpr(
+        "store_id", "step", "date", "predicted AS yhat", "yhat_lower", "yhat_upper", "sigma AS resid_std"
+    )
 
 
 def recursive_weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +57,22 @@ def recursive_weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.withColumnRenamed("predicted", "yhat")
 
 
+def _chain_backtest(spark: SparkSession, data_dir: str) -> Backtest:
+    series = chain_series(inputs.staged_sales(spark, data_dir), inputs.stores(spark, data_dir))
+    return run_backtest(series, (), new_folder(spark, "artifacts"))
+
+
 def chain_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline, seasonal ARIMA and boosted trees, ranked on the chain's last 84 days."""
-    series = chain_series(inputs.staged_sales(spark, data_dir), inputs.stores(spark, data_dir))
-    metrics = run_backtest(series, (), new_folder(spark, "artifacts")).metrics
+    metrics = _chain_backtest(spark, data_dir).metrics
     return scoring.rank_models(metrics.select("model", F.col("n_days").cast("int"), *scoring.METRIC_COLUMNS[1:]))
 
 
+def chain_forecast_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points for plotting the chain's backtest against its baseline, and its forecast after recent history."""
+    return chart_lines(_chain_backtest(spark, data_dir))
+
+
 def gbm_target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on log sales against boosted trees on plain sales, per store type."""
     return forecasting.compare_gbm_targets(segment_daily_series(spark, data_dir), ["store_type"])

@@ -59,6 +59,11 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("object_name", {name: describe(name, *where) for name, where in objects.items()})
 
 
+def daily_series_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that the chain's forecast job reads from the stored star schema."""
+    return forecast.series_from_marts(_modelled(spark, data_dir).marts)
+
+
 def chain_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the chain's backtest and 42-day forecast with bands, or nothing if no model beats the baseline."""
     warehouse = _modelled(spark, data_dir)

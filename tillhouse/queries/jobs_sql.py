@@ -31,3 +31,9 @@ UNION ALL SELECT 'promo_effect', 1
 """
 
 PUBLISHED_DAILY_TOTALS = f"SELECT date_day, total_sales, total_customers, open_stores FROM ({DAILY_SALES})"
+
+CHAIN_SERIES = f"""{INPUTS}
+SELECT sale_date AS date, sum(sales)::BIGINT AS sales,
+       sum(promo) / (SELECT greatest(count(*), 1) FROM stores) AS promo_rate, sum(open_flag)::BIGINT AS open_stores
+FROM staged GROUP BY 1
+"""

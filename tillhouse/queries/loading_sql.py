@@ -6,10 +6,8 @@ _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 def _split(table: str, width: int) -> str:
     """The table's data lines with their unquoted fields f1, f2 and so on."""
     line = "^" + ",".join([_FIELD] * width) + "$"
-    unquoted = [
-        f"""nullif(replace(regexp_replace(regexp_extract(line_text, '{line}', {i}), '^"|"$', '', 'g'), '""', '"'), '')"""
-        for i in range(1, width + 1)
-    ]
+    texts = [f"regexp_extract(line_text, '{line}', {i})" for i in range(1, width + 1)]
+    unquoted = [f"""nullif(replace(regexp_replace({text}, '^"|"$', '', 'g'), '""', '"'), '')""" for text in texts]
     fields = ", ".join(f"{field} AS f{i}" for i, field in enumerate(unquoted, 1))
     return f"""
         SELECT *, regexp_full_match(line_text, '{line}') AS well_formed, {fields}
@@ -20,7 +18,7 @@ def _whole(field: str, kind: str = "INT") -> str:
     return rf"if(regexp_full_match({field}, '-?[0-9]+(\.0)?'), TRY_CAST(split_part({field}, '.', 1) AS {kind}), NULL)"
 
 
-_JUDGED = rf"""
+_PARSED = rf"""
 WITH sales_lines AS (
     SELECT *, {_whole("f1", "BIGINT")} AS store_id, {_whole("f2")} AS day_of_week,
            if(regexp_full_match(f3, '\d\d\d\d-\d\d-\d\d') AND f3 >= '0001', TRY_CAST(f3 AS DATE), NULL) AS sale_date,
@@ -43,22 +41,22 @@ store_lines AS (
     FROM ({_split("store_export", 4)})
 )"""
 
-GOOD_SALES_LINES = f"""{_JUDGED}
+GOOD_SALES_LINES = f"""{_PARSED}
 SELECT store_id, day_of_week, sale_date, sales, customers, open_flag, promo, state_holiday, school_holiday
 FROM sales_lines WHERE reason IS NULL
 """
 
-GOOD_STORE_LINES = f"""{_JUDGED}
+GOOD_STORE_LINES = f"""{_PARSED}
 SELECT store_id, store_type, assortment, competition_distance FROM store_lines WHERE reason IS NULL
 """
 
-REJECTED_LINES = f"""{_JUDGED}
+REJECTED_LINES = f"""{_PARSED}
 SELECT 'sales' AS source, file_name, line_no, reason, line_text FROM sales_lines WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'store', file_name, line_no, reason, line_text FROM store_lines WHERE reason IS NOT NULL
 """
 
-SEEDED_ROW_COUNTS = f"""{_JUDGED}
+SEEDED_ROW_COUNTS = f"""{_PARSED}
 SELECT 'sales' AS table_name, count(*) - count(reason) AS rows_loaded, count(reason) AS rows_rejected,
        count(DISTINCT store_id) FILTER (reason IS NULL) AS n_stores
 FROM sales_lines

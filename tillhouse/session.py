@@ -4,8 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No job needs the web page. Recording each expression's Python call site would double the time to build a plan.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Whatever is not given here is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -61,7 +61,8 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The entries of this folder, or none if it is missing."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path)) if self.exists() else []
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

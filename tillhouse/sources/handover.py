@@ -75,7 +75,7 @@ STORE_LAYOUT: Layout = (
 )
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed source columns and a ``reason`` to every ``line_text``.
 
     The reason is null for a good line, else the first of 'shape' (wrong number of fields or broken
@@ -103,15 +103,15 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return typed.withColumn("reason", reason).drop("fields")
 
 
-def good_rows(judged: DataFrame, layout: Layout) -> DataFrame:
+def good_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The source rows of the lines without a fault, repeats included."""
-    return judged.where(F.col("reason").isNull()).select(*[field.column for field in layout])
+    return parsed.where(F.col("reason").isNull()).select(*[field.column for field in layout])
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The numbered lines with a fault, other than empty ones and each file's header."""
     faulty = F.col("reason").isNotNull() & (F.col("line_text") != "") & (F.col("line_no") != 1)
-    return judged.where(faulty).select("file_name", "line_no", "reason", "line_text")
+    return parsed.where(faulty).select("file_name", "line_no", "reason", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -132,11 +132,11 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 def read_handover(spark: SparkSession, path: str, layout: Layout, line_end: str | None = None) -> DataFrame:
     """The good rows of the files under ``path``, in one pass. Headers drop out since they hold no store id."""
-    return good_rows(judge_lines(read_lines(spark, path, line_end), layout), layout)
+    return good_rows(parse_lines(read_lines(spark, path, line_end), layout), layout)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to all lines of ``read_lines``, judged or not, without passing a file through one task.
+    """Add ``line_no`` to all lines of ``read_lines``, parsed or not, without passing a file through one task.
 
     Serials run on within a block, so each block needs only the count of the lines before it. The
     lines are stored first, because a second scan might cut the files into other blocks.

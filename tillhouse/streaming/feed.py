@@ -73,7 +73,8 @@ def track_forecast_errors(stream: DataFrame, folder: str, forecasts: DataFrame)
     actuals = PartitionedTable(spark, f"{folder}/actuals", staged.schema, _week("sale_date"))
 
     def errors_of(weeks: list[str]) -> DataFrame:
-        sold = actuals.read_partitions(weeks).selectExpr("store_key AS store_id", "sale_date AS date", "sales AS actual")
+        stored = actuals.read_partitions(weeks)
+        sold = stored.selectExpr("store_key AS store_id", "sale_date AS date", "sales AS actual")
         days = [date.fromisoformat(monday) + timedelta(offset) for monday in weeks for offset in range(7)]
         planned = forecasts.where(F.col("date").isin(days))
         return submissions.daily_errors(planned.join(sold, submissions.STORE_DAY))
