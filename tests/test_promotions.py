@@ -103,6 +103,20 @@ def test_each_segment_matches_its_own_regression(spark, request, tables):
         assert_close(row, dense_lift(segment) | {"welch_t": dense_welch(segment)["tstat"]})
 
 
+def test_hundreds_of_tiny_and_often_degenerate_panels_match_dummy_regression(spark):
+    draw = random.Random(7)
+    rows = []
+    for trial in range(600):
+        stores, weekdays, top = draw.randint(1, 4), draw.randint(1, 7), draw.choice([1, 3, 5000])
+        for _ in range(draw.randint(1, 16)):
+            promo = draw.choice([0, 1] * 5 + [9])
+            rows.append((10 * trial + draw.randrange(stores), draw.randrange(weekdays), 7 + draw.randrange(top), promo))
+    panel = panel_of(spark, rows).withColumn("trial", F.floor(F.col("store_key") / 10))
+    results = {row.trial: row for row in lift.promo_effect(panel, ["trial"]).collect()}
+    for trial, part in panel.toPandas().groupby("trial"):
+        assert_close(results[trial], dense_lift(part) | {"welch_t": dense_welch(part)["tstat"]})
+
+
 @BOTH
 def test_clustered_error_matches_its_definition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -34,13 +34,10 @@ def test_salting_changes_no_result(skewed, no_broadcasts, how):
     assert_same_rows(salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_even_identical_rows(spark, skewed, no_broadcasts):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        loads = salted_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id()).count()
-        assert loads.agg(F.max("count")).first()[0] < 20_000
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+def test_salting_spreads_even_identical_rows(skewed, no_broadcasts, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    loads = salted_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id()).count()
+    assert loads.agg(F.max("count")).first()[0] < 20_000
 
 
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(skewed):
@@ -59,7 +56,9 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(skewed):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_row_level_joins_work_beyond_the_broadcast_limit(spark, awkward_dir, no_broadcasts, query, sql):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_joins_work_beyond_the_broadcast_limit(spark, awkward_dir, no_broadcasts, configure, adaptive, query, sql):
+    configure("spark.sql.adaptive.enabled", adaptive)
     assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
 
 

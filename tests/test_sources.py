@@ -27,16 +27,13 @@ def test_each_damaged_line_gets_its_reason(spark, layout, verdicts):
     assert dict(rows(handover.parse_lines(lines, layout), "line_text", "reason")) == verdicts
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        lines = handover.read_lines(spark, str(tmp_path))
-        assert lines.select("block").distinct().count() > 5
-        numbered = rows(handover.number_lines(lines), "line_no", "line_text")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    lines = handover.read_lines(spark, str(tmp_path))
+    assert lines.select("block").distinct().count() > 5
+    numbered = rows(handover.number_lines(lines), "line_no", "line_text")
     assert numbered == [(number, str(number)) for number in range(1, 3001) for _ in "ab"]
 
 
@@ -157,12 +154,9 @@ def test_a_merge_that_dies_while_publishing_loses_no_row(spark, tmp_path, monkey
     assert rows(table.read()) == [(i,) for i in range(14)]
 
 
-def test_positions_run_on_across_the_files_of_an_ordered_extract(spark, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        stored.write_ordered(spark.range(5000), [F.desc("id")], str(tmp_path), "ids")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_positions_run_on_across_the_files_of_an_ordered_extract(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stored.write_ordered(spark.range(5000), [F.desc("id")], str(tmp_path), "ids")
     extract = stored.read_ordered(spark, str(tmp_path), "ids")
     assert len(extract.inputFiles()) > 1
     assert rows(extract) == [(i, 5000 - i) for i in range(5000)]

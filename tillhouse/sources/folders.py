@@ -35,7 +35,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities let the result be joined back to the frame that it came from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 class StoragePath:
