@@ -26,6 +26,14 @@ def statuses(outcomes) -> list[str]:
     return [row.status for row in outcomes.orderBy("position").collect()]
 
 
+def forget_catalog(warehouse) -> None:
+    """Leave only the warehouse's files, as a new application without a metastore finds it."""
+    spark = warehouse.spark
+    for layer in (warehouse.source, warehouse.raw, warehouse.staging, warehouse.marts):
+        for table in spark.catalog.listTables(layer.name) if spark.catalog.databaseExists(layer.name) else []:
+            spark.sql(f"DROP {layer.kind(table.name)} {layer.qualified(table.name)}")
+
+
 def test_failed_gates_protect_earlier_results_and_a_rerun_changes_nothing(warehouse, clean_dir, sample_dir, tmp_path):
     assert statuses(refresh_of(warehouse, clean_dir).run()) == ["success"] * 7
     published = {name: warehouse.marts.read(name).toArrow() for name in (*RESULTS, *publishing.AUDITED)}
@@ -85,6 +93,18 @@ def test_a_run_that_dies_while_writing_the_fact_resumes_without_the_source(wareh
     assert_same_rows(warehouse.marts.read("daily_sales"), run_sql(reports_sql.DAILY_SALES, clean_dir))
 
 
+def test_a_warehouse_opens_although_a_published_view_has_lost_its_table(warehouse, clean_dir):
+    refresh = refresh_of(warehouse, clean_dir)
+    refresh.run("extract", "load", "model", "publish")
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.marts.replace_table("fct_sales", warehouse.spark.sql("SELECT int(raise_error('made-up failure')) x"))
+    forget_catalog(warehouse)
+    audit = dict(rows(publishing.row_count_audit(warehouse.attach().marts), "object_name", "available"))
+    assert (audit["dim_store"], audit["fct_sales"], audit["daily_sales"]) == (True, False, False)
+    refresh.run("model", "publish")
+    assert_same_rows(warehouse.marts.read("daily_sales"), run_sql(reports_sql.DAILY_SALES, clean_dir))
+
+
 def test_repeating_a_task_makes_the_later_ones_pending(warehouse, clean_dir):
     refresh = refresh_of(warehouse, clean_dir)
     refresh.run("extract", "load")
@@ -136,9 +156,7 @@ def test_commands_pick_up_what_earlier_applications_stored(spark, tmp_path, caps
     warehouse = Warehouse(spark, str(tmp_path / "ware house"), "cli_")
 
     def run(command, *options):
-        for layer in (warehouse.source, warehouse.raw, warehouse.staging, warehouse.marts):
-            for table in spark.catalog.listTables(layer.name) if spark.catalog.databaseExists(layer.name) else []:
-                spark.sql(f"DROP {layer.kind(table.name)} {layer.qualified(table.name)}")
+        forget_catalog(warehouse)
         return cli.main([command, warehouse.root, "--prefix", "cli_", *options])
 
     assert run("seed", "--sales", str(tmp_path / "sales.csv"), "--stores", str(tmp_path / "stores.csv")) == 0

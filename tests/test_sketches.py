@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import rows, run_sql
+from tillhouse.operators.reports import trading_store_sketches, trading_stores
 from tillhouse.queries import inputs, reports
 
 BOTH = pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir"])
@@ -34,3 +35,10 @@ def test_trading_stores_are_close_to_the_distinct_counts(spark, request, tables)
     found = rows(reports.approx_trading_stores(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+
+
+def test_many_trading_stores_are_estimated_alike_however_rows_repeat_or_lie(spark):
+    facts = spark.range(60_000).selectExpr("id AS store_key", "DATE '2024-01-01' AS sale_date", "1 AS open_flag")
+    layouts = [facts.coalesce(1), facts.union(facts), facts.repartition(64)]
+    estimates = {row[3] for layout in layouts for row in rows(trading_stores(trading_store_sketches(layout)))}
+    assert list(estimates) == [pytest.approx(60_000, rel=0.05)]

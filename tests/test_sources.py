@@ -136,7 +136,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert not list((tmp_path / "staging").iterdir())
 
 
-def test_a_merge_that_dies_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def half_merged(spark, tmp_path, monkeypatch):
+    """A table of the ids 0 to 8 whose merge of 9 to 11 died while publishing."""
     table = PartitionedTable(spark, str(tmp_path), "id long", F.col("id") % 3)
     table.replace(spark.range(9))
     replace_partitions = table.replace_partitions
@@ -149,9 +151,19 @@ def test_a_merge_that_dies_while_publishing_loses_no_row(spark, tmp_path, monkey
         patch.setattr(table, "replace_partitions", die_halfway)
         table.merge(spark.range(9, 12), add_missing)
     assert table.read().count() < 9
+    return table
+
+
+def test_a_merge_that_dies_while_publishing_loses_no_row(spark, half_merged):
     for changes in (spark.range(9, 12), spark.range(12, 13), spark.range(13, 14)):
-        table.merge(changes, add_missing)
-    assert rows(table.read()) == [(i,) for i in range(14)]
+        half_merged.merge(changes, add_missing)
+    assert rows(half_merged.read()) == [(i,) for i in range(14)]
+
+
+def test_a_reload_is_not_undone_by_an_interrupted_merge(spark, half_merged):
+    half_merged.replace(spark.range(50, 52))
+    half_merged.merge(spark.range(52, 53), add_missing)
+    assert rows(half_merged.read()) == [(50,), (51,), (52,)]
 
 
 def test_positions_run_on_across_the_files_of_an_ordered_extract(spark, tmp_path, configure):

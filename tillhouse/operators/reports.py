@@ -164,8 +164,10 @@ def trading_stores(sketches: DataFrame) -> DataFrame:
     """Distinct trading stores per day, month and year, from the daily sketches alone."""
     starts = {"day": F.col("sale_date"), "month": F.trunc("sale_date", "month"), "year": F.trunc("sale_date", "year")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    # The default estimator depends on the order of insertion. A union with itself selects the one that does not.
+    merged = F.hll_union(F.hll_union_agg("stores"), F.hll_union_agg("stores"))
     return (
         sketches.select(F.inline(F.array(*periods)), "open_rows", "stores")
         .groupBy("grain", "period_start")
-        .agg(*_sums("open_rows"), F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("trading_stores"))
+        .agg(*_sums("open_rows"), F.hll_sketch_estimate(merged).alias("trading_stores"))
     )

@@ -153,7 +153,8 @@ def write_files(lines: DataFrame, layout: Layout, folder: str, lines_per_file: i
 
     A long file is cut into pieces that are written in parallel, each under the layout's header.
     """
-    lines = lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_file))
+    safe_name = F.regexp_replace(F.right("file_name", F.lit(200)), r"[^\w.-]", "_")
+    lines = lines.withColumns({"file_name": safe_name, "piece": F.floor((F.col("line_no") - 1) / lines_per_file)})
     header = {"line_no": F.lit(None).cast("long"), "line_text": F.lit(",".join(field.header for field in layout))}
     headers = lines.select("file_name", "piece").distinct().withColumns(header)
     (

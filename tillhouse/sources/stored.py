@@ -10,7 +10,7 @@ from tillhouse.sources.folders import OwnFolder, StoragePath
 from tillhouse.sources.tables import small_frame
 
 _PART = "part"
-_PUBLISHED = "_PUBLISHED"
+_STATE, _READY = "_STATE", "ready"
 
 
 class StoredTable:
@@ -21,6 +21,9 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.path = f"{folder}/rows"
 
+    def exists(self) -> bool:
+        return StoragePath(self.spark, self.path).exists()
+
     def read(self) -> DataFrame:
         return self._scan(self.schema).select(*self.schema.names)
 
@@ -29,7 +32,7 @@ class StoredTable:
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def _scan(self, schema: StructType) -> DataFrame:
-        if StoragePath(self.spark, self.path).exists():
+        if self.exists():
             return self.spark.read.schema(schema).parquet(self.path)
         return small_frame(self.spark, [], schema)
 
@@ -47,7 +50,7 @@ class PartitionedTable(StoredTable):
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition: Column):
         super().__init__(spark, folder, schema)
         self.partition = partition.cast("string")
-        self._staging = f"{folder}/staging"
+        self._staging = StoragePath(spark, f"{folder}/staging")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -57,6 +60,12 @@ class PartitionedTable(StoredTable):
         scan = self._scan(StructType([*self.schema, StructField(_PART, StringType())]))
         return scan.where(F.col(_PART).isin(list(partitions))).drop(_PART)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows, abandoning any merge that was interrupted."""
+        for interrupted in self._unpublished_stages():
+            (interrupted / _STATE).write_text("abandoned")
+        super().replace(rows)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
 
@@ -70,27 +79,31 @@ class PartitionedTable(StoredTable):
         Spark's partition overwrite is not atomic, so the merged rows are staged first. If the job
         stops while publishing them, the next merge finishes that work and no stored row is lost.
         """
-        self._finish_interrupted_merge()
-        stage = OwnFolder(self.spark, self._staging)
+        for interrupted in self._unpublished_stages():
+            self._publish(interrupted)
         changes.persist()
         try:
             touched = self.partitions_of(changes)
-            combine(self.read_partitions(touched), changes).write.parquet(str(stage))
+            write = self._stage_and_publish if self.exists() else self.append
+            write(combine(self.read_partitions(touched), changes))
         finally:
             changes.unpersist()
+        return touched
+
+    def _stage_and_publish(self, rows: DataFrame) -> None:
+        stage = OwnFolder(self.spark, str(self._staging))
+        rows.write.parquet(str(stage))
+        (stage / _STATE).write_text(_READY)
         self._publish(stage)
         stage.remove()
-        return touched
 
-    def _finish_interrupted_merge(self) -> None:
-        staging = StoragePath(self.spark, self._staging)
-        for stage in [staging / name for name in staging.names()]:
-            if stage.is_committed() and not (stage / _PUBLISHED).exists():
-                self._publish(stage)
+    def _unpublished_stages(self) -> list[StoragePath]:
+        stages = [self._staging / name for name in self._staging.names()]
+        return [stage for stage in stages if (stage / _STATE).exists() and (stage / _STATE).read_text() == _READY]
 
     def _publish(self, stage: StoragePath) -> None:
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(str(stage)))
-        (stage / _PUBLISHED).write_text("")
+        (stage / _STATE).write_text("published")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rows are written from the tasks that hold them, so a dominant partition is never funnelled into one."""

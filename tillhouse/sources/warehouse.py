@@ -1,7 +1,9 @@
 """The warehouse: catalog namespaces whose Parquet tables lie under one root folder."""
 
 import uuid
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import StoragePath, new_folder
@@ -49,7 +51,10 @@ class Layer:
         StoragePath(self.spark, f"{self.folder}/{name}{_VIEW_SUFFIX}").write_text(sql)
 
     def attach(self) -> None:
-        """Register the stored tables and views that the session's catalog does not know."""
+        """Register the stored tables and views that the session's catalog does not know.
+
+        A half-written table is left out, and so are the views over it, until a task writes them again.
+        """
         folder = StoragePath(self.spark, self.folder)
         unknown = [entry for entry in folder.names() if not self.has(entry.removesuffix(_VIEW_SUFFIX))]
         views = [entry for entry in unknown if entry.endswith(_VIEW_SUFFIX)]
@@ -58,7 +63,8 @@ class Layer:
                 self._create()
                 self.spark.catalog.createTable(self.qualified(name), f"{self.folder}/{name}", "parquet")
         for entry in views:
-            self._register_view(entry.removesuffix(_VIEW_SUFFIX), (folder / entry).read_text())
+            with suppress(AnalysisException):
+                self._register_view(entry.removesuffix(_VIEW_SUFFIX), (folder / entry).read_text())
 
     def _create(self) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.name}` LOCATION {{folder}}", folder=self.folder)
