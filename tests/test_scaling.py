@@ -82,6 +82,8 @@ def test_joining_the_date_dimension_equals_deriving_its_attributes(spark, awkwar
         (forecasts.backtest_gbm, 2),
         (forecasts.sarima_order_search, 2),
         (promotions.store_promo_lift, 2),
+        (promotions.monthly_effect_size, 2),
+        (promotions.segment_promo_effect, 3),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )

@@ -2,6 +2,9 @@
 
 A panel has the outcome ``sales`` and the treatment ``promo``. Its cohorts are the rows with promo 1
 and promo 0; other values belong to neither. Undefined statistics are null.
+
+``keys`` may name attributes of a store dimension passed as ``stores``. It is joined only after each
+store's rows are reduced to a few sums, and unlisted stores drop out.
 """
 
 import math
@@ -67,14 +70,25 @@ def compare_cells(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*keys).agg(*cohort_moments()).select(*keys, *statistics)
 
 
-def cohens_d(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _compare(panel: DataFrame, keys: Sequence[str], stores: DataFrame | None) -> DataFrame:
+    if stores is None:
+        return compare_cells(promo_cells(panel, keys), keys)
+    return compare_cells(promo_cells(panel, store_grain(panel, keys)).join(stores, "store_key"), keys)
+
+
+def store_grain(panel: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The store key and those ``keys`` that the panel has itself."""
+    return [name for name in panel.columns if name in (*keys, "store_key")]
+
+
+def cohens_d(panel: DataFrame, keys: Sequence[str] = (), stores: DataFrame | None = None) -> DataFrame:
     """The difference of the cohort means in pooled sample standard deviations, per key."""
-    return compare_cells(promo_cells(panel, keys), keys).select(*keys, "n_promo", "n_nonpromo", "cohens_d")
+    return _compare(panel, keys, stores).select(*keys, "n_promo", "n_nonpromo", "cohens_d")
 
 
-def welch_ttest(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def welch_ttest(panel: DataFrame, keys: Sequence[str] = (), stores: DataFrame | None = None) -> DataFrame:
     """Welch's two-sided test for different cohort means, per key."""
-    tests = compare_cells(promo_cells(panel, keys), keys)
+    tests = _compare(panel, keys, stores)
     return tests.select(*tests.drop("cohens_d").columns, two_sided_pvalue("tstat", "dof").alias("pvalue"), "cohens_d")
 
 

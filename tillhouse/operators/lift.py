@@ -4,6 +4,9 @@ A dummy column per store would not scale. By the Frisch-Waugh-Lovell theorem it
 every variable within its store, add up the centred cross-products over the stores, and remove the
 seven weekday effects from those few sums. The result is exact on unbalanced panels, and the panel
 is scanned once.
+
+``keys`` may name attributes of a store dimension passed as ``stores``. It is joined to the one
+summary row per store, and unlisted stores drop out.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,7 +22,7 @@ from tillhouse.functions.dates import WEEKDAYS
 from tillhouse.functions.moments import mean, pooled
 from tillhouse.functions.numeric import weighted_comoment
 from tillhouse.functions.student_t import critical_value_95, two_sided_pvalue
-from tillhouse.operators.cohorts import cohort_moments, cohort_statistics, promo_cells
+from tillhouse.operators.cohorts import cohort_moments, cohort_statistics, promo_cells, store_grain
 from tillhouse.sources.folders import materialize
 
 # Variation below these shares of the variation within stores is rounding error.
@@ -35,20 +38,20 @@ _WEEKDAY_FIT = (
 )
 
 
-def fixed_effects_lift(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def fixed_effects_lift(panel: DataFrame, keys: Sequence[str] = (), stores: DataFrame | None = None) -> DataFrame:
     """The promotion coefficient per key, with classical errors, a 95% interval and the full model's R².
 
     They are null if the effects determine promo or no degree of freedom remains. ``pct_lift`` is
     the coefficient as a fraction of mean sales without promotion.
     """
     estimates = ("coef", "std_error", "tstat", "pvalue", "ci95_low", "ci95_high", "r_squared")
-    return _estimates(panel, keys).select(*keys, "n_obs", *estimates, "baseline_mean", "pct_lift")
+    return _estimates(panel, keys, stores).select(*keys, "n_obs", *estimates, "baseline_mean", "pct_lift")
 
 
-def promo_effect(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def promo_effect(panel: DataFrame, keys: Sequence[str] = (), stores: DataFrame | None = None) -> DataFrame:
     """The published summary per key: the regression's lift, the effect size, and Welch's test as a cross-check."""
     welch = cohort_statistics()
-    return _estimates(panel, keys).select(
+    return _estimates(panel, keys, stores).select(
         *keys,
         "coef",
         "ci95_low",
@@ -99,8 +102,11 @@ def clustered_lift(panel: DataFrame) -> DataFrame:
     return spread.withColumns(_interval(dof)).select("coef", "std_error", "ci95_low", "ci95_high", "n_stores", "n_obs")
 
 
-def _estimates(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    fits = _remove_weekdays(_add_up(_store_products(panel, keys), keys))
+def _estimates(panel: DataFrame, keys: Sequence[str], stores: DataFrame | None) -> DataFrame:
+    products = _store_products(panel, keys)
+    if stores is not None:
+        products = products.join(stores, "store_key")
+    fits = _remove_weekdays(_add_up(products, keys))
     dof = F.col("overall.n") - F.col("n_stores") - F.col("weekday.rank") - 1.0
     fits = fits.withColumns({"dof": F.when(dof > 0, dof), "coef": F.when(dof > 0, F.col("coef"))})
 
@@ -132,7 +138,7 @@ def _interval(dof: Column) -> dict[str, Column]:
 
 def _store_products(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and store, the cross-products of promo, sales and the weekday dummies about the store's means."""
-    store = list(dict.fromkeys([*keys, "store_key"]))
+    store = store_grain(panel, keys)
     cells = promo_cells(panel.dropna(subset=["store_key", "day_of_week"]), [*store, "day_of_week"])
     n, promo = F.col("moments.n"), F.col("promo").cast("double")
 

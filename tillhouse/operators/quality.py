@@ -46,9 +46,14 @@ def unaccepted_values(table: DataFrame, allowed: Mapping[str, Sequence]) -> Data
     return found.groupBy("column_name", "bad_value").agg(F.count("*").alias("n_rows"))
 
 
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """The distinct non-null values of ``column`` that are not in the parent's ``field``."""
+    return child.select(column).dropna().distinct().join(parent.select(F.col(field).alias(column)), column, "left_anti")
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """The rows whose non-null ``column`` is not in the parent's key ``field``."""
-    return join_lookup(child.dropna(subset=column), parent.select(F.col(field).alias(column)), [column], "left_anti")
+    """The rows with one of the ``orphan_keys``. While those are few, no row is shuffled however large the parent."""
+    return join_lookup(child, materialize(orphan_keys(child, column, parent, field)), [column], "left_semi")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -73,15 +78,16 @@ def has_bad_flag() -> Column:
 def grade_facts(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the first ``status`` that applies: 'unknown_store', 'bad_flag', 'repeated_key' or 'clean'."""
     grain = ["store_key", "sale_date"]
+    unknown = materialize(orphan_keys(facts, "store_key", stores, "store_key").withColumn("unknown", F.lit(True)))
     repeats = materialize(repeated_keys(facts, grain))
-    marked = join_lookup(facts, stores.select("store_key", F.lit(True).alias("listed")), ["store_key"], "left")
     status = (
-        F.when(F.col("listed").isNull(), "unknown_store")
+        F.when(F.col("unknown"), "unknown_store")
         .when(has_bad_flag(), "bad_flag")
         .when(F.col("n_rows").isNotNull(), "repeated_key")
         .otherwise("clean")
     )
-    return join_lookup(marked, repeats, grain, "left").select(*facts.columns, status.alias("status"))
+    marked = join_lookup(join_lookup(facts, unknown, ["store_key"], "left"), repeats, grain, "left")
+    return marked.select(*facts.columns, status.alias("status"))
 
 
 def missing_day_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:

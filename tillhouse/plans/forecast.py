@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_key
 from tillhouse.models.boosting import Boosting
 from tillhouse.operators import forecasting, pooled, scoring
 from tillhouse.operators.features import HORIZON, TEST_SIZE, with_test_step
@@ -39,8 +40,8 @@ class Backtest:
 
 def series_from_marts(marts: Layer) -> DataFrame:
     """The chain's series over the dates of the stored star schema, with its promotion rate per listed store."""
-    facts = join_dates(marts.read("fct_sales").drop("sale_date"), marts.read("dim_date"), "date_day")
-    return chain_series(facts.withColumnRenamed("date_day", "sale_date"), marts.read("dim_store"))
+    series = chain_series(marts.read("fct_sales"), marts.read("dim_store"))
+    return join_dates(series.withColumn("date_key", date_key("date")), marts.read("dim_date")).drop("date_key")
 
 
 def run_backtest(series: DataFrame, keys: Sequence[str], artifacts: str, test_size: int = TEST_SIZE) -> Backtest:

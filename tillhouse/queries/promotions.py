@@ -19,8 +19,8 @@ def cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion's standardised effect size by store type and month."""
-    panel = inputs.panel(spark, data_dir, "store_type").withColumn("month", F.trunc("sale_date", "month"))
-    return cohorts.cohens_d(panel, ["store_type", "month"])
+    panel = inputs.panel(spark, data_dir).withColumn("month", F.trunc("sale_date", "month"))
+    return cohorts.cohens_d(panel, ["store_type", "month"], inputs.stores(spark, data_dir))
 
 
 def chain_welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def store_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full promotion analysis for every store type and assortment."""
     segment = ["store_type", "assortment_name"]
-    return lift.promo_effect(inputs.panel(spark, data_dir, *segment), segment)
+    return lift.promo_effect(inputs.panel(spark, data_dir), segment, inputs.stores(spark, data_dir))
 
 
 def store_date_effects_lift(spark: SparkSession, data_dir: str) -> DataFrame:

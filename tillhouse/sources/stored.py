@@ -111,8 +111,8 @@ class PartitionedTable(StoredTable):
 
 
 def hash_bucket(key: str, buckets: int = 8) -> Column:
-    """A partition for tables that have no date in their key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    """A partition for tables without a date. It uses the shuffle's own hash, so a task writes to few buckets."""
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
 def write_ordered(rows: DataFrame, order: Sequence[Column | str], folder: str, name: str) -> None:

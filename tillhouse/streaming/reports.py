@@ -5,9 +5,11 @@ date or per store, and partial aggregation keeps a busy store from loading any o
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators import cohorts, reports
 from tillhouse.operators.star import stage_sales
+from tillhouse.operators.unions import labelled_union
 from tillhouse.sources.stored import PartitionedTable, StoredTable, hash_bucket
 from tillhouse.streaming.runner import StreamJob
 
@@ -22,13 +24,16 @@ def maintain_daily_sales(stream: DataFrame, folder: str) -> StreamJob:
 
 
 def maintain_store_summary(stream: DataFrame, folder: str, stores: DataFrame) -> StreamJob:
-    """Keep the store report current. Only the stores that a batch changes are joined and upserted."""
+    """Keep the store report current. Only the buckets of stores that a batch changes are rewritten."""
     totals = reports.store_totals(stage_sales(stream))
     schema = reports.describe_stores(totals, stores).schema
     report = PartitionedTable(stream.sparkSession, f"{folder}/store_summary", schema, hash_bucket("store_key"))
 
     def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "store_key", "left_anti").unionByName(reports.describe_stores(changed, stores))
+        versions = labelled_union("version", {"new": changed, "old": stored.select(*changed.columns)})
+        newest = F.max_by(F.struct(*reports.STORE_MEASURES), F.col("version") == "new")
+        current = versions.groupBy("store_key").agg(newest.alias("totals"))
+        return reports.describe_stores(current.select("store_key", "totals.*"), stores)
 
     return StreamJob(totals, lambda batch, _: report.merge(batch, replace_changed), report, folder, "update")
 
