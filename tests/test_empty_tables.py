@@ -18,6 +18,10 @@ def test_query_matches_sql(spark, empty_dir, query):
     assert_same_rows(query(spark, empty_dir), run_sql(STATED_IN_SQL[query], empty_dir))
 
 
+def test_the_dashboard_gets_only_the_promotion_row(spark, empty_dir):
+    assert rows(jobs.dashboard_extracts(spark, empty_dir)) == [("promo_effect", 1, None, None)]
+
+
 @each(*NEED_FILES)
 def test_missing_files_are_an_error(spark, empty_dir, query):
     with pytest.raises(FileNotFoundError):

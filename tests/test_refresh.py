@@ -13,6 +13,7 @@ from tillhouse.plans import ingest, modelling, publishing
 from tillhouse.plans.refresh import Outcome, Refresh, TaskFailed
 from tillhouse.queries import jobs, modelling_sql, reports_sql
 from tillhouse.sources.csv_extracts import read_csv
+from tillhouse.sources.database import open_database
 from tillhouse.sources.warehouse import Warehouse
 
 RESULTS = ("forecast", "forecast_metrics", "promo_effect")
@@ -148,20 +149,35 @@ def test_dashboard_extracts_are_numbered_in_their_order(spark, awkward_dir):
     assert extract("forecast_metrics") + extract("promo_effect") == [(None, None)] * 4
 
 
-def test_commands_pick_up_what_earlier_applications_stored(spark, tmp_path, capsys):
+@pytest.fixture
+def seed_options(tmp_path):
     # Made-up files: one sales line is damaged, and one names a store that is not listed.
     sales = [made_up.SALES_HEADER, "1,1,2024-01-01,70,7,1,0,0,0", "broken", "2,1,2024-01-01,5,1,1,0,0,0"]
     (tmp_path / "sales.csv").write_text("\r\n".join(sales), newline="")
     (tmp_path / "stores.csv").write_text(f"{made_up.STORE_HEADER}\n1,a,b,10\n")
+    return "--sales", str(tmp_path / "sales.csv"), "--stores", str(tmp_path / "stores.csv")
+
+
+def test_commands_can_read_from_and_publish_to_a_database(spark, tmp_path, seed_options):
+    with open_database(spark) as database:
+        common = str(tmp_path / "warehouse"), "--prefix", "jdbc_", "--jdbc", database.url
+        for command, options in (("seed", seed_options), ("refresh", ["--report-only"]), ("dashboard", [])):
+            assert cli.main([command, *common, *options]) == 0
+        assert rows(database.read_table("marts.store_summary", "store_key")) == [(1, "a", "extra", 10, 70, 70, 0)]
+
+
+def test_commands_pick_up_what_earlier_applications_stored(spark, tmp_path, seed_options, capsys, caplog):
     warehouse = Warehouse(spark, str(tmp_path / "ware house"), "cli_")
 
     def run(command, *options):
         forget_catalog(warehouse)
         return cli.main([command, warehouse.root, "--prefix", "cli_", *options])
 
-    assert run("seed", "--sales", str(tmp_path / "sales.csv"), "--stores", str(tmp_path / "stores.csv")) == 0
+    assert run("seed", *seed_options) == 0
     assert rows(warehouse.source.read("rejected_lines"), "line_no", "reason", "line_text") == [(3, "shape", "broken")]
     assert run("refresh") == 1
+    assert "Check relationships on fct_sales.store_key has 1 failures" in caplog.text
+    assert run("dashboard") == 2
     assert run("refresh", "--resume", "--report-only") == 0
     assert run("dashboard") == 0
     assert rows(spark.read.parquet(f"{warehouse.dashboard}/daily_sales"), "total_sales") == [(75,)]

@@ -1,4 +1,4 @@
-"""The command line: seed the source tables, refresh the warehouse, and write the dashboard's extracts."""
+"""Commands that seed the source tables, refresh the warehouse, and write the dashboard's extracts."""
 
 import argparse
 import logging
@@ -7,18 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import ingest, publishing
-from tillhouse.plans.refresh import TASKS, Refresh
+from tillhouse.plans.refresh import TASKS, Refresh, TaskFailed
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger("tillhouse")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an enforced gate failed."""
+    """Run one command. The exit status is 1 if an enforced gate failed, and 2 if a task or an input did."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return args.command(Warehouse(build_session(), args.warehouse, args.prefix).attach(), args)
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(Warehouse(build_session(), args.warehouse, args.prefix).attach(), args)
+    except (TaskFailed, FileNotFoundError) as error:
+        log.error("%s", error)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = command(_seed)
     seed.add_argument("--sales", required=True, help="file or folder of sales CSV files")
     seed.add_argument("--stores", required=True, help="file or folder of store CSV files")
+    seed.add_argument("--jdbc", help="also fill the source tables of the database at this address")
 
     refresh = command(_refresh)
     source = refresh.add_mutually_exclusive_group()
@@ -45,13 +52,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--report-only", action="store_true", help="record failed gates but go on")
     refresh.add_argument("--retry-delay", type=float, default=Refresh.retry_delay, help="seconds before a retry")
 
-    command(_dashboard)
+    dashboard = command(_dashboard)
+    dashboard.add_argument("--jdbc", help="also replace the reporting tables in the schema marts of this database")
     return parser
 
 
 def _seed(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Load CSV hand-over files into the source tables."""
     ingest.seed(warehouse.source, args.sales, args.stores).show()
+    if args.jdbc:
+        ingest.fill_database(Database(warehouse.spark, args.jdbc), ingest.seeded_sources(warehouse.source))
     return 0
 
 
@@ -63,10 +73,12 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
 
 
-def _dashboard(warehouse: Warehouse, _args: argparse.Namespace) -> int:
+def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Write the extracts that the dashboard reads."""
     publishing.write_dashboard_extracts(warehouse)
     publishing.write_forecast_slices(warehouse)
+    if args.jdbc:
+        publishing.export_marts(warehouse.marts, Database(warehouse.spark, args.jdbc))
     print(f"Extracts written to {warehouse.dashboard}")
     return 0
 

@@ -74,6 +74,12 @@ def seeded_sources(layer: Layer) -> dict[str, DataFrame]:
     return {name: layer.read(table) for name, table in RAW_NAMES.items()}
 
 
+def fill_database(database: Database, sources: Mapping[str, DataFrame]) -> None:
+    """Replace the rows of a database's two source tables."""
+    for name, table in RAW_NAMES.items():
+        database.refresh_table(table, sources[name])
+
+
 def database_sources(database: Database) -> dict[str, DataFrame]:
     """The two source tables of a database. Sales are split by date, since one store may hold much of them."""
     splits = {"store_days": "sale_date", "stores": "store_id"}

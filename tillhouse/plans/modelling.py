@@ -1,5 +1,6 @@
 """Building the staging views and the star schema, and checking them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from tillhouse.operators.quality import FLAG_VALUES, AcceptedValues, NotNull, Re
 from tillhouse.plans.concurrency import run_together
 from tillhouse.sources.warehouse import Layer, Warehouse
 
+log = logging.getLogger(__name__)
+
 STAR_TABLES = ("dim_store", "dim_date", "fct_sales")
 _ASSORTMENT_NAMES = ("basic", "extra", "extended", "unknown")
 
@@ -69,8 +72,11 @@ def check_star(warehouse: Warehouse) -> DataFrame:
 
 
 def failed_checks(report: DataFrame) -> int:
-    """The verdict of a quality report: the data may be used if this is 0."""
-    return report.where(~F.col("passed")).count()
+    """Log and count the failed checks of a quality report. The data may be used if there are none."""
+    failed = report.where(~F.col("passed")).collect()
+    for row in failed:
+        log.warning("Check %s on %s.%s has %d failures", row.check_name, row.table_name, row.column_name, row.failures)
+    return len(failed)
 
 
 def quarantine_facts(target: Layer, facts: DataFrame, stores: DataFrame) -> None:

@@ -11,6 +11,8 @@ from tillhouse.operators.scoring import forecast_slice
 from tillhouse.operators.star import STORE_ATTRIBUTES
 from tillhouse.operators.unions import labelled_union
 from tillhouse.plans.concurrency import run_together
+from tillhouse.sources.database import Database
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.stored import write_ordered
 from tillhouse.sources.tables import small_frame
 from tillhouse.sources.warehouse import Layer, Warehouse
@@ -60,6 +62,8 @@ def publish(warehouse: Warehouse) -> DataFrame:
 
 def write_dashboard_extracts(warehouse: Warehouse) -> None:
     """Copy the five reporting marts into the dashboard's folder, each in the order in which it is shown."""
+    if missing := [name for name in DASHBOARD_EXTRACTS if not warehouse.marts.has(name)]:
+        raise FileNotFoundError(f"The marts {', '.join(missing)} are missing; run the refresh first")
     orders = {
         "daily_sales": ["date_day"],
         "store_summary": [F.desc("total_sales"), "store_key"],
@@ -74,6 +78,12 @@ def write_dashboard_extracts(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, write, DASHBOARD_EXTRACTS)
 
 
+def export_marts(marts: Layer, database: Database, schema: str = "marts") -> None:
+    """Replace the five reporting marts in a ``schema`` of a database, for dashboards that read from there."""
+    for name in DASHBOARD_EXTRACTS:
+        database.replace_table(f"{schema}.{name}", materialize(marts.read(name)))
+
+
 def write_forecast_slices(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Split the forecast table into the dashboard's two chart data sets, and return them as stored."""
 

@@ -63,7 +63,7 @@ class Refresh:
             if self.outcome(task).status == "failed":
                 self._record(chosen[position + 1 :], Outcome("skipped"))
                 if error:
-                    raise TaskFailed(f"The {task} task failed") from error
+                    raise TaskFailed(f"The {task} task failed: {error}") from error
                 break
         rows = [(TASKS.index(task) + 1, task, *asdict(self.outcome(task)).values()) for task in chosen]
         schema = "position int, task string, status string, gate_passed boolean, failed_checks int"
