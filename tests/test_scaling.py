@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql
 from tillhouse.operators import star
 from tillhouse.operators.joins import join_lookup, salted_join
 from tillhouse.queries import (
@@ -18,6 +18,7 @@ from tillhouse.queries import (
     promotions,
     reports,
 )
+from tillhouse.sources.folders import materialize
 
 
 @pytest.fixture
@@ -94,6 +95,17 @@ def test_facts_are_scanned_once_and_shuffled_no_more_than_needed(spark, sample_d
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_stored_intermediate_results_outlive_the_executors_and_the_source(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "source"))
+    counts = materialize(spark.read.parquet(str(tmp_path / "source")).groupBy(F.expr("id % 4 AS key")).count())
+    spark.range(0).write.parquet(str(tmp_path / "source"), mode="overwrite")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows(counts) == [(key, 250) for key in range(4)]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "EqualTo(open_flag,1)" in plan_of(promotions.promo_panel(spark, sample_dir))
     monthly = plan_of(reports.monthly_sales(spark, sample_dir))

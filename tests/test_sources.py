@@ -66,7 +66,7 @@ def test_seeding_replaces_rows_and_changes_nothing_if_files_are_missing(warehous
 def test_extracts_bring_any_text_back_and_replace_earlier_ones(spark, tmp_path):
     # Made-up text from the characters that CSV files find hardest.
     draw = random.Random(0)
-    texts = [(i, "".join(draw.choices(' ",\\\n\r\t#ä😀\'0', k=draw.randrange(6)))) for i in range(2000)]
+    texts = [(i, "".join(draw.choices(' ",\\\n\r\t\0\ufeff#ä😀\'0', k=draw.randrange(6)))) for i in range(2000)]
     frame = spark.createDataFrame(texts, "id int, text string")
     write_csv(frame.withColumn("id", -F.col("id")), str(tmp_path), "texts")
     write_csv(frame, str(tmp_path), "texts")

@@ -2,8 +2,8 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 SMALLEST_PVALUE = 1e-300
 
@@ -38,14 +38,22 @@ def critical_value(dof: np.ndarray, alpha: float) -> np.ndarray:
     return np.exp(log_t)[back]
 
 
-@F.pandas_udf(DoubleType())
-def two_sided_pvalue(t: pd.Series, dof: pd.Series) -> pd.Series:
+def two_sided_pvalue(t: Column | str, dof: Column | str) -> Column:
     """Null if either argument is null, and 0 below ``SMALLEST_PVALUE``."""
-    tail = tail_probability(t.to_numpy(float), dof.to_numpy(float))
-    return pd.Series(np.where(tail < SMALLEST_PVALUE, 0.0, tail))
 
+    @F.pandas_udf("double")
+    def t_tail(t: pd.Series, dof: pd.Series) -> pd.Series:
+        tail = tail_probability(t.to_numpy(float), dof.to_numpy(float))
+        return pd.Series(np.where(tail < SMALLEST_PVALUE, 0.0, tail))
 
-@F.pandas_udf(DoubleType())
-def critical_value_95(dof: pd.Series) -> pd.Series:
+    return t_tail(t, dof)
+
+
+def critical_value_95(dof: Column | str) -> Column:
     """How many standard errors a 95% interval reaches to either side."""
-    return pd.Series(critical_value(dof.to_numpy(float), 0.05))
+
+    @F.pandas_udf("double")
+    def t_quantile(dof: pd.Series) -> pd.Series:
+        return pd.Series(critical_value(dof.to_numpy(float), 0.05))
+
+    return t_quantile(dof)

@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.dates import WEEKDAYS
 from tillhouse.functions.moments import mean, pooled
@@ -30,12 +29,6 @@ COLLINEAR = 1e-10
 PERFECT_FIT = 1e-13
 
 _DAYS = range(len(WEEKDAYS))
-_WEEKDAY_FIT = (
-    T.StructType()
-    .add("rank", T.IntegerType())
-    .add("promo", T.ArrayType(T.DoubleType()))
-    .add("sales", T.ArrayType(T.DoubleType()))
-)
 
 
 def fixed_effects_lift(panel: DataFrame, keys: Sequence[str] = (), stores: DataFrame | None = None) -> DataFrame:
@@ -175,7 +168,8 @@ def _add_up(stores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _remove_weekdays(sums: DataFrame) -> DataFrame:
     """Add the ``weekday`` effects, the variation of promo and sales that they leave, and the ``coef``."""
-    fitted = sums.withColumn("weekday", _fit_weekdays("links", "promo_by_day", "sales_by_day"))
+    solve = F.pandas_udf(_fit_weekdays, "rank int, promo array<double>, sales array<double>")
+    fitted = sums.withColumn("weekday", solve("links", "promo_by_day", "sales_by_day"))
     promo_left = F.col("promo_squares") - _dot("promo_by_day", F.col("weekday.promo"))
     shared_left = F.col("promo_sales") - _dot("promo_by_day", F.col("weekday.sales"))
     return fitted.withColumns(
@@ -187,7 +181,6 @@ def _remove_weekdays(sums: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(_WEEKDAY_FIT)
 def _fit_weekdays(links: pd.Series, promo: pd.Series, sales: pd.Series) -> pd.DataFrame:
     """Solve each key's 7x7 normal equations, whose matrix is the Laplacian of the weekday links."""
     ties = np.zeros((len(links), len(_DAYS), len(_DAYS)))

@@ -20,7 +20,7 @@ def maintain_daily_sales(stream: DataFrame, folder: str) -> StreamJob:
     """Keep the daily report current. It has one row per date, so each batch rewrites it whole."""
     totals = reports.daily_totals(stage_sales(stream))
     report = StoredTable(stream.sparkSession, f"{folder}/daily_sales", totals.schema)
-    return StreamJob(totals, lambda batch, _: report.replace(batch), report, folder, "complete")
+    return StreamJob(totals, lambda batch, _: report.replace(batch), report, folder, "complete", state_partitions=8)
 
 
 def maintain_store_summary(stream: DataFrame, folder: str, stores: DataFrame) -> StreamJob:
