@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.support import rows
+from tests.support import assert_same_rows, rows, run_sql
 from tillhouse.plans import ingest
+from tillhouse.queries import loading, loading_sql
 from tillhouse.sources import handover, stored
 from tillhouse.sources.csv_extracts import read_csv, write_csv
 from tillhouse.sources.database import Database, open_database
@@ -27,6 +28,21 @@ def test_each_damaged_line_gets_its_reason(spark, layout, verdicts):
     assert dict(rows(handover.parse_lines(lines, layout), "line_text", "reason")) == verdicts
 
 
+def test_randomly_damaged_lines_are_read_as_the_sql_reads_them(spark, tmp_path):
+    # Made-up lines: good ones with one or two characters overwritten, added or removed.
+    draw = random.Random(1)
+    good = [line for line, reason in made_up.SALES_LINES.items() if reason is None]
+
+    def damaged(line: str) -> str:
+        at = draw.randrange(len(line) + 1)
+        return line[:at] + draw.choice(["", '""', *'",,.-09 a\t\0\\']) + line[at + draw.randrange(2) :]
+
+    lines = [damaged(draw.choice([line, damaged(line)])) for line in good * 1000]
+    data_dir = made_up.write_tables(tmp_path, sales_export=[("f", *line) for line in enumerate(lines, 2)])
+    assert_same_rows(loading.read_sales_csv(spark, data_dir), run_sql(loading_sql.GOOD_SALES_LINES, data_dir))
+    assert_same_rows(loading.rejected_csv_lines(spark, data_dir), run_sql(loading_sql.REJECTED_LINES, data_dir))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3001)))

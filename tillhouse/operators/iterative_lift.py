@@ -30,31 +30,29 @@ def store_date_effects_lift(panel: DataFrame) -> DataFrame:
     Stiefel 1952). The coefficient and R² are null if the effects determine promo.
     """
     n, promo = F.col("moments.n"), F.col("promo").cast("double")
-    cell = F.struct(F.unix_date("sale_date").alias("day"), n, (n * promo).alias("promo"), "moments.total")
-    stores = materialize(
-        promo_cells(panel, ["store_key", "sale_date"])
+    stores = (
+        promo_cells(panel, ["store_key"])
         .groupBy("store_key")
         .agg(
-            F.collect_list(cell).alias("cells"),
             pooled(F.col("moments")).alias("overall"),
-            (F.sum(n * promo) / F.sum(n)).alias("mean_promo"),
             weighted_comoment(n, promo, promo).alias("promo_squares"),
             weighted_comoment(n, promo, mean(F.col("moments"))).alias("promo_sales"),
         )
     )
-    within = F.array(*[F.sum(name) for name in ("promo_squares", "promo_sales", "promo_sales", "overall.squares")])
-    n_stores, overall, within = stores.agg(F.count("*"), pooled(F.col("overall")), within).first()
+    products = F.array(*[F.sum(name) for name in ("promo_squares", "promo_sales", "promo_sales", "overall.squares")])
+    n_stores, overall, within = stores.agg(F.count("*"), pooled(F.col("overall")), products).first()
+    calendars = materialize(_store_calendars(panel))
     dates = (
-        stores.select("mean_promo", mean(F.col("overall")).alias("mean_sales"), F.inline("cells"))
+        calendars.select("mean_promo", "mean_sales", F.inline("days"))
         .groupBy("day")
-        .agg(F.sum("n"), F.expr("sum(promo - n * mean_promo)"), F.expr("sum(total - n * mean_sales)"))
+        .agg(F.sum("n"), F.expr("sum(promo - n * mean_promo)"), F.expr("sum(sales - n * mean_sales)"))
         .collect()
     )
 
     coef = r_squared = None
     if dates and within[0] > 0:
         within = np.reshape(within, (2, 2))
-        left = within - _explained_by_dates(stores, np.array(sorted(dates), dtype=float), within.diagonal())
+        left = within - _explained_by_dates(calendars, np.array(sorted(dates), dtype=float), within.diagonal())
         if left[0, 0] > COLLINEAR * within[0, 0]:
             coef = float(left[0, 1] / left[0, 0])
             unexplained = max(float(left[1, 1] - coef * left[0, 1]), 0.0)
@@ -63,10 +61,25 @@ def store_date_effects_lift(panel: DataFrame) -> DataFrame:
     return small_frame(panel.sparkSession, [(coef, r_squared, overall.n, n_stores, len(dates))], schema)
 
 
-def _explained_by_dates(stores: DataFrame, dates: np.ndarray, variation: np.ndarray) -> np.ndarray:
+def _store_calendars(panel: DataFrame) -> DataFrame:
+    """One row per store, with its means and an array of its row counts and sums by day."""
+    values = ["promo", "sales"]
+    return (
+        panel.dropna(subset=values)
+        .groupBy("store_key", F.unix_date("sale_date").alias("day"))
+        .agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in values])
+        .groupBy("store_key")
+        .agg(
+            F.collect_list(F.struct("day", "n", *values)).alias("days"),
+            *[(F.sum(name) / F.sum("n")).alias(f"mean_{name}") for name in values],
+        )
+    )
+
+
+def _explained_by_dates(calendars: DataFrame, dates: np.ndarray, variation: np.ndarray) -> np.ndarray:
     """The 2x2 cross-products of promo and sales that date effects explain. ``dates`` is (day, rows, two sums)."""
     days, rows, target = dates[:, 0], dates[:, 1:2], dates[:, 2:]
-    calendars = stores.select("cells.day", "cells.n")
+    counts = calendars.select("days.day", "days.n")
 
     def normal_matrix_times(effects: np.ndarray) -> np.ndarray:
         def absorbed_by_stores(batch: pa.RecordBatch) -> np.ndarray:
@@ -75,7 +88,7 @@ def _explained_by_dates(stores: DataFrame, dates: np.ndarray, variation: np.ndar
             means = [np.bincount(store, n * column[day]) / np.bincount(store, n) for column in effects.T]
             return np.stack([np.bincount(day, n * column[store], len(days)) for column in means], axis=1)
 
-        return rows * effects - _sum_over_batches(calendars, absorbed_by_stores).reshape(effects.shape)
+        return rows * effects - _sum_over_batches(counts, absorbed_by_stores).reshape(effects.shape)
 
     effects, residual = np.zeros_like(target), target.copy()
     direction = residual / rows

@@ -72,18 +72,7 @@ def clustered_lift(panel: DataFrame) -> DataFrame:
     fit = _remove_weekdays(_add_up(stores, ())).first()
     coef = fit.coef if fit.n_stores > 1 else None
 
-    score = F.lit(None).cast("double")
-    if coef is not None:
-        of_promo = np.array(fit.weekday.promo)
-        of_error = np.array(fit.weekday.sales) - coef * of_promo
-        score = (
-            F.col("promo_sales")
-            - coef * F.col("promo_squares")
-            - _dot("sales_by_day", of_promo)
-            + _dot("promo_by_day", coef * of_promo - of_error)
-            + _dot("n_by_day", of_promo * of_error)
-            - _dot("n_by_day", of_promo) * _dot("n_by_day", of_error) / F.col("overall.n")
-        )
+    score = F.lit(None).cast("double") if coef is None else _store_score(coef, fit.weekday.promo, fit.weekday.sales)
     correction = F.try_divide(F.count("*"), F.count("*") - 1)
     spread = stores.agg(
         F.lit(coef).cast("double").alias("coef"),
@@ -95,6 +84,20 @@ def clustered_lift(panel: DataFrame) -> DataFrame:
     return spread.withColumns(_interval(dof)).select("coef", "std_error", "ci95_low", "ci95_high", "n_stores", "n_obs")
 
 
+def _store_score(coef: float, promo_effects: Sequence[float], sales_effects: Sequence[float]) -> Column:
+    """A store's sum of (promo - its weekday effect) * (sales - coef * promo - its weekday effect), multiplied out."""
+    of_promo = np.array(promo_effects)
+    of_error = np.array(sales_effects) - coef * of_promo
+    return (
+        F.col("promo_sales")
+        - coef * F.col("promo_squares")
+        - _dot("sales_by_day", of_promo)
+        + _dot("promo_by_day", coef * of_promo - of_error)
+        + _dot("n_by_day", of_promo * of_error)
+        - _dot("n_by_day", of_promo) * _dot("n_by_day", of_error) / F.col("overall.n")
+    )
+
+
 def _estimates(panel: DataFrame, keys: Sequence[str], stores: DataFrame | None) -> DataFrame:
     products = _store_products(panel, keys)
     if stores is not None:

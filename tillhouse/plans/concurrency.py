@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def run_together[T](spark: SparkSession, action: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+
+def run_together(spark: SparkSession, action: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
     """Run ``action`` for each name, in the caller's job group. An error is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}

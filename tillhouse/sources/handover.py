@@ -87,7 +87,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     lacks_key = text.rlike("|".join(rf"\A(?:{_FIELD},){{{i}}}{_EMPTY}" for i, f in enumerate(layout) if f.required))
 
     schema = ", ".join(f"{field.header} STRING" for field in layout)
-    fields = F.when(well_spelled, F.from_csv(text, schema, {"escape": '"'}))
+    fields = F.when(well_spelled, F.from_csv(text, schema, {"escape": '"', "charToEscapeQuoteEscaping": '"'}))
     texts = {field: F.col(f"fields.{field.header}") for field in layout}
     values = F.struct(*[field.value(texts[field]).alias(field.column) for field in layout])
     # Generators stop later filters from being pushed down, which would parse the line again for every field.
