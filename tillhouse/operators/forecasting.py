@@ -160,9 +160,11 @@ def forecast_gbm(
             sales[day] = trees.predict(x[day : day + 1])[0]
         return sales[known:]
 
+    # History and future are both partitioned like the series, so their union needs no further shuffle.
+    series = spread(series, keys, _FIT_TASKS_PER_CORE)
     future = features.future_covariates(series, keys, horizon)
     timeline = features.all_features(series, keys).unionByName(future, allowMissingColumns=True)
-    packed = _pack(spread(timeline, keys, _FIT_TASKS_PER_CORE), keys, WARM_UP + horizon, _inputs())
+    packed = _pack(timeline, keys, WARM_UP + horizon, _inputs())
     return _tail_rows(packed, keys, _per_series(run_forward)).select(
         *keys, (F.col("offset") + 1).alias("step"), "date", "predicted"
     )
