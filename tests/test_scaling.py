@@ -35,8 +35,9 @@ def test_salting_changes_no_result(skewed, no_broadcasts, how):
     assert_same_rows(salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_even_identical_rows(skewed, no_broadcasts, configure):
-    configure("spark.sql.adaptive.enabled", "false")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_salting_spreads_even_identical_rows(skewed, no_broadcasts, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     loads = salted_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id()).count()
     assert loads.agg(F.max("count")).first()[0] < 20_000
 

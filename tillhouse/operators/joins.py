@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from tillhouse.operators.partitioning import shuffle_width
+from tillhouse.operators.partitioning import shuffle_width, spread
 from tillhouse.sources.folders import materialize
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
@@ -34,9 +34,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     ways = F.coalesce("_ways", F.lit(1))
     # The input partition separates identical rows, and unlike a random number it survives a task retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways)
-    spread = facts.join(hot, list(on), "left").withColumn("_salt", salt).drop("_ways")
+    salted = facts.join(hot, list(on), "left").withColumn("_salt", salt).drop("_ways")
     copies = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    # Repeated rows compress so well that adaptive execution would merge their partitions again.
+    keys = [*on, "_salt"]
+    return spread(salted, keys).join(spread(copies.drop("_ways"), keys), keys, how).drop("_salt")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,7 +12,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
-    """Partition by ``keys``, if there are any, before a model fit or a large expansion.
+    """Partition by ``keys``, if there are any, for work that costs far more than the rows' bytes suggest.
 
     The count is explicit because adaptive execution, which goes by bytes, would merge these partitions.
     """
