@@ -35,7 +35,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     # Fresh column identities let the result be joined back to the frame that it came from.
-    return frame.toDF(*frame.columns).checkpoint()
+    fresh = frame.toDF(*frame.columns)
+    stored = fresh.checkpoint()
+    # Nothing can need these shuffle files again, yet Spark would keep them until its next garbage collection.
+    fresh._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 class StoragePath:
