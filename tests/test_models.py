@@ -30,15 +30,31 @@ def weekly(coefficient):
     return [1, 0, 0, 0, 0, 0, 0, coefficient]
 
 
-def test_boosting_equals_exhaustive_greedy_trees():
+@pytest.mark.parametrize("values, bins", [(9, 32), (9, None), (10**6, None)])
+def test_boosting_equals_exhaustive_greedy_trees(values, bins):
     draw = np.random.default_rng(0)
-    x = draw.integers(0, 9, (300, 4)).astype(float)
+    x = draw.integers(0, values, (300, 4)) * (9 / values)
     y = x[:, 0] * x[:, 1] + 5 * np.sin(x[:, 2]) + draw.normal(size=300)
     expected = np.full(300, y.mean())
     for _ in range(15):
         expected += 0.3 * plain_tree(x, y - expected, np.ones(300, bool), 3)
-    (trees,) = fit_prefixes(x, y, [300], Boosting(trees=15, learning_rate=0.3, subsample=1.0, log_target=False))
-    np.testing.assert_allclose(trees.predict(x), expected, atol=1e-3)
+    settings = Boosting(trees=15, learning_rate=0.3, subsample=1.0, bins=bins, log_target=False)
+    np.testing.assert_allclose(fit_prefixes(x, y, [300], settings)[0].predict(x), expected, atol=1e-3)
+
+
+def test_binned_splits_predict_nearly_as_well_as_exact_ones():
+    draw = np.random.default_rng(2)
+    x = draw.uniform(0, 9, (2000, 4))
+    y = 50 + x[:, 0] * x[:, 1] + 5 * np.sin(x[:, 2]) + draw.normal(size=2000)
+    binned, exact = (fit_prefixes(x, y, [800], Boosting(bins=bins))[0].predict(x[800:]) for bins in (32, None))
+    assert np.abs(binned - y[800:]).mean() < 1.1 * np.abs(exact - y[800:]).mean()
+
+
+def test_an_exact_fit_ignores_the_rows_beyond_its_prefix():
+    draw = np.random.default_rng(1)
+    x, y, settings = draw.normal(size=(200, 3)), draw.uniform(0, 900, 200), Boosting(trees=20, bins=None)
+    together, alone = (fit_prefixes(x, y, sizes, settings)[0] for sizes in ([120, 160, 200], [120]))
+    np.testing.assert_array_equal(together.predict(x), alone.predict(x))
 
 
 @pytest.mark.parametrize("sizes", [[150, 170, 190], [1, 8, 15]])

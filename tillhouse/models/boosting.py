@@ -6,7 +6,7 @@ nodes and candidate cuts of a tree level come out of a single matrix product.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +16,18 @@ import numpy as np
 _EXACT_UNITS = 2.0**23
 _FLOATS_PER_LINE = 16
 
+# One tree per fit, grown on targets and weights that are each shaped (fit, row): the inputs and cuts of each level
+# and the mean targets of the leaves, all as (node, fit), and every row's leaf as an index into the flattened means.
+_Trees = tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of the boosted-tree demand model.
 
-    ``bins`` is the split resolution per input. With ``log_target`` the trees learn ln(1 + sales),
-    negative sales as 0, which turns seasonal and promotional factors into sums.
+    ``bins`` is the split resolution per input; None tries a split between any two values, which takes
+    many times as long. With ``log_target`` the trees learn ln(1 + sales), negative sales as 0, which
+    turns seasonal and promotional factors into sums.
     """
 
     trees: int = 350
@@ -30,7 +35,7 @@ class Boosting:
     learning_rate: float = 0.05
     subsample: float = 0.9
     seed: int = 0
-    bins: int = 32
+    bins: int | None = 32
     log_target: bool = True
 
 
@@ -64,9 +69,7 @@ def fit_prefixes(x: np.ndarray, y: np.ndarray, sizes: Sequence[int], settings: B
     x, y = x[: sizes[-1]], y[: sizes[-1]]
     if settings.log_target:
         y = np.log1p(np.maximum(y, 0))
-    inputs, cuts = _candidate_splits(x, sizes, settings.bins)
-    goes_left = np.ascontiguousarray(x.T[inputs] <= cuts[:, None])
-    left_of_cut = _cache_aligned(goes_left.T)
+    grow = _exact_search(x) if settings.bins is None else _binned_search(x, sizes, settings.bins)
 
     trains = (np.arange(len(x)) < np.asarray(sizes)[:, None]).astype(np.float32)
     bases = np.array([y[:size].mean() for size in sizes])
@@ -81,19 +84,19 @@ def fit_prefixes(x: np.ndarray, y: np.ndarray, sizes: Sequence[int], settings: B
         np.multiply(residuals, weights, out=targets)
         unit = np.abs(targets).max(axis=1, initial=1e-20) * resolution
         np.rint(targets / unit[:, None], out=targets)
-        chosen, means, leaf_of_row = _grow_trees(sample, goes_left, left_of_cut, settings.depth)
+        chosen, means, leaf_of_row = grow(sample, settings.depth)
         steps = means * (unit * settings.learning_rate)
         residuals -= steps.take(leaf_of_row, mode="wrap")
         splits.append(chosen)
         leaves.append(steps)
 
-    levels = [np.array(level) for level in zip(*splits)]
+    levels = [[np.array(part) for part in zip(*level)] for level in zip(*splits)]
     values = np.array(leaves, dtype=float)
     return [
         Ensemble(
             base=base,
-            inputs=[inputs[level[..., fit]] for level in levels],
-            cuts=[cuts[level[..., fit]] for level in levels],
+            inputs=[inputs[..., fit] for inputs, _ in levels],
+            cuts=[cuts[..., fit] for _, cuts in levels],
             leaves=values[..., fit],
             log_target=settings.log_target,
         )
@@ -101,14 +104,54 @@ def fit_prefixes(x: np.ndarray, y: np.ndarray, sizes: Sequence[int], settings: B
     ]
 
 
-def _grow_trees(
+def _exact_search(x: np.ndarray) -> Callable[[np.ndarray, int], _Trees]:
+    """Try every split, by running totals over each input's sorted rows. A cut lies midway between its node's values."""
+    order = np.ascontiguousarray(x.argsort(axis=0, kind="stable").T)
+    values = np.take_along_axis(x.T, order, axis=1)
+    may_cut = np.diff(values, append=values[:, -1:]) > 0
+
+    def grow(sample: np.ndarray, depth: int) -> _Trees:
+        fit, in_order = np.arange(sample.shape[1]), sample.take(order, axis=-1)[:, None]
+        node, chosen = np.zeros(sample.shape[1:], np.int16), []
+        for level in range(depth):
+            nodes = np.arange(2**level, dtype=np.int16)[:, None]
+            sums, counts = (in_order * (node.take(order, axis=-1) == nodes[..., None, None])).cumsum(axis=-1)
+            gains = (_gain(sums, counts, sums[..., -1:], counts[..., -1:]) * may_cut).reshape(len(nodes), len(fit), -1)
+            inputs, last = np.divmod(gains.argmax(axis=-1), len(x))
+            following = (counts[nodes, fit, inputs] > counts[nodes, fit, inputs, last][..., None]).argmax(axis=-1)
+            cuts = np.where(gains.max(axis=-1) > 0, (values[inputs, last] + values[inputs, following]) / 2, np.inf)
+            chosen.append((inputs, cuts))
+            node[x[np.arange(len(x)), inputs[node, fit[:, None]]] > cuts[node, fit[:, None]]] += 2**level
+        leaf = node.astype(np.intp) * len(fit) + fit[:, None]
+        sums, counts = (np.bincount(leaf.ravel(), part.ravel(), 2**depth * len(fit)) for part in sample)
+        return chosen, (sums / np.maximum(counts, 1)).reshape(-1, len(fit)), leaf
+
+    return grow
+
+
+def _binned_search(x: np.ndarray, sizes: Sequence[int], bins: int) -> Callable[[np.ndarray, int], _Trees]:
+    """Try about ``bins`` cuts of each input."""
+    inputs, cuts = _candidate_splits(x, sizes, bins)
+    goes_left = np.ascontiguousarray(x.T[inputs] <= cuts[:, None])
+    left_of_cut = _cache_aligned(goes_left.T)
+
+    def grow(sample: np.ndarray, depth: int) -> _Trees:
+        chosen, means, leaf = _choose_candidates(sample, goes_left, left_of_cut, depth)
+        return [(inputs[best], cuts[best]) for best in chosen], means, leaf
+
+    return grow
+
+
+def _gain(sums: np.ndarray, counts: np.ndarray, node_sum: np.ndarray, node_count: np.ndarray) -> np.ndarray:
+    """Up to a factor per node, the squared error that a split saves, from the totals on its left."""
+    imbalance = sums * node_count - counts * node_sum
+    return imbalance * imbalance / (counts * (node_count - counts) + 1e-6)
+
+
+def _choose_candidates(
     sample: np.ndarray, goes_left: np.ndarray, left_of_cut: np.ndarray, depth: int
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Grow one tree per fit on a ``sample`` of targets and weights, each shaped (fit, row).
-
-    Returns the splits of each level and the mean targets of the leaves, both as (node, fit), and
-    every row's leaf as an index into the flattened means.
-    """
+    """Trees whose splits are given as numbers of candidates."""
     _, fits, rows = sample.shape
 
     def left_totals(values: np.ndarray) -> np.ndarray:
@@ -120,8 +163,7 @@ def _grow_trees(
     node, totals, chosen = node_ids[0], left_totals(sample), []
     for level in range(depth):
         sums, counts = totals
-        imbalance = sums * counts[..., :1] - counts * sums[..., :1]
-        best = (imbalance * imbalance / (counts * (counts[..., :1] - counts) + 1e-6)).argmax(axis=-1)
+        best = _gain(sums, counts, sums[..., :1], counts[..., :1]).argmax(axis=-1)
         chosen.append(best)
 
         left = goes_left[best] & (node == node_ids[: len(best)])

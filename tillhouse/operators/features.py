@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.dates import seasonal_inputs
 from tillhouse.operators.series import in_date_order
@@ -32,6 +33,11 @@ MODEL_INPUTS = (
 PLANNED_INPUTS = ("promo_rate", "open_stores")
 
 
+def present_inputs(rows: DataFrame) -> list[str]:
+    """The model inputs among the columns. A series of only dates and sales lacks the planned ones."""
+    return [name for name in MODEL_INPUTS if name in rows.columns]
+
+
 def lag_features(series: DataFrame, keys: Sequence[str], lags: Sequence[int] = LAGS) -> DataFrame:
     """Add ``lag_<k>``, the sales ``k`` rows earlier."""
     return series.withColumns({f"lag_{k}": F.lag("sales", k).over(in_date_order(keys)) for k in lags})
@@ -44,18 +50,22 @@ def same_weekday_mean(series: DataFrame, keys: Sequence[str], weeks: int = 4) ->
 
 
 def rolling_mean(series: DataFrame, keys: Sequence[str], sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
-    """Add ``roll_mean_<k>`` over the previous ``k`` rows, or null until there are that many.
+    """Add ``roll_mean_<k>`` over the previous ``k`` rows, or null unless all of them have a value that is not NaN.
 
-    Spark adds up a sliding frame anew for every row. The difference of two running totals is as
-    exact for whole-number sales, and costs the same for any ``k``.
+    Spark adds up a sliding frame anew for every row. For whole numbers, the difference of two running
+    totals is as exact and costs the same for any ``k``.
     """
-    order = in_date_order(keys)
+    order, whole = in_date_order(keys), isinstance(series.schema["sales"].dataType, IntegralType)
+    sales = F.col("sales") if whole else F.when(~F.isnan("sales"), F.col("sales"))
 
-    def total_before(rows_back: int) -> Column:
-        return F.coalesce(F.sum("sales").over(order.rowsBetween(Window.unboundedPreceding, -rows_back - 1)), F.lit(0))
+    def over_previous(total: Column, size: int) -> Column:
+        if not whole:
+            return total.over(order.rowsBetween(-size, -1))
+        recent, older = (total.over(order.rowsBetween(Window.unboundedPreceding, -back - 1)) for back in (0, size))
+        return recent - F.coalesce(older, F.lit(0))
 
     def mean_of(size: int) -> Column:
-        return F.when(F.row_number().over(order) > size, (total_before(0) - total_before(size)) / size)
+        return F.when(over_previous(F.count(sales), size) == size, over_previous(F.sum(sales), size) / size)
 
     return series.withColumns({f"roll_mean_{size}": mean_of(size) for size in sizes})
 
@@ -145,9 +155,10 @@ def future_covariates(series: DataFrame, keys: Sequence[str], horizon: int = HOR
     Promotion rate and open stores are the weekday's means so far, or 0 for a weekday never seen.
     Holidays are therefore not anticipated.
     """
+    planned = [name for name in PLANNED_INPUTS if name in series.columns]
     by_weekday = [
         F.array(*[F.avg(F.when(F.weekday("date") == dow, F.col(name))) for dow in range(WEEK)]).alias(name)
-        for name in PLANNED_INPUTS
+        for name in planned
     ]
     steps = (
         series.groupBy(*keys)
@@ -162,5 +173,5 @@ def future_covariates(series: DataFrame, keys: Sequence[str], horizon: int = HOR
         "date",
         *[value.alias(name) for name, value in seasonal_inputs("date").items()],
         (F.col("n_days") - 1 + F.col("step")).cast("int").alias("trend"),
-        *[F.coalesce(F.get(name, F.weekday("date")), F.lit(0.0)).alias(name) for name in PLANNED_INPUTS],
+        *[F.coalesce(F.get(name, F.weekday("date")), F.lit(0.0)).alias(name) for name in planned],
     )

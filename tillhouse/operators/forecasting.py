@@ -17,7 +17,7 @@ from tillhouse.models import sarima
 from tillhouse.models.boosting import Boosting, fit_prefixes
 from tillhouse.models.sarima import Sarima
 from tillhouse.operators import features
-from tillhouse.operators.features import HORIZON, MODEL_INPUTS, ROLLING_SIZES, TEST_SIZE, WARM_UP, WEEK
+from tillhouse.operators.features import HORIZON, ROLLING_SIZES, TEST_SIZE, WARM_UP, WEEK
 from tillhouse.operators.partitioning import spread
 
 # The default order first, so that it wins ties, then its neighbours with a term more or a difference less.
@@ -149,7 +149,11 @@ def forecast_gbm(
 
     Gives (keys, ``step``, ``date``, ``predicted``) for every series that is longer than the warm-up.
     """
-    means = {MODEL_INPUTS.index(f"roll_mean_{size}"): size for size in ROLLING_SIZES}
+    # History and future are both partitioned like the series, so their union needs no further shuffle.
+    series = spread(series, keys, _FIT_TASKS_PER_CORE)
+    future = features.future_covariates(series, keys, horizon)
+    timeline = features.all_features(series, keys).unionByName(future, allowMissingColumns=True)
+    means = {features.present_inputs(timeline).index(f"roll_mean_{size}"): size for size in ROLLING_SIZES}
 
     def run_forward(x: np.ndarray, sales: np.ndarray) -> np.ndarray:
         known = len(sales) - horizon
@@ -160,11 +164,7 @@ def forecast_gbm(
             sales[day] = trees.predict(x[day : day + 1])[0]
         return sales[known:]
 
-    # History and future are both partitioned like the series, so their union needs no further shuffle.
-    series = spread(series, keys, _FIT_TASKS_PER_CORE)
-    future = features.future_covariates(series, keys, horizon)
-    timeline = features.all_features(series, keys).unionByName(future, allowMissingColumns=True)
-    packed = _pack(timeline, keys, WARM_UP + horizon, _inputs())
+    packed = _pack(timeline, keys, WARM_UP + horizon, _inputs(timeline))
     return _tail_rows(packed, keys, _per_series(run_forward)).select(
         *keys, (F.col("offset") + 1).alias("step"), "date", "predicted"
     )
@@ -207,11 +207,11 @@ def _pack_sales(series: DataFrame, keys: Sequence[str], longer_than: int) -> Dat
 
 def _pack_supervised(series: DataFrame, keys: Sequence[str], longer_than: int, *columns: str) -> DataFrame:
     rows = features.supervised_features(spread(series, keys, _FIT_TASKS_PER_CORE), keys)
-    return _pack(rows, keys, longer_than, _inputs(), *columns)
+    return _pack(rows, keys, longer_than, _inputs(rows), *columns)
 
 
-def _inputs() -> Column:
-    return F.array(*[F.col(name).cast("double") for name in MODEL_INPUTS]).alias("inputs")
+def _inputs(rows: DataFrame) -> Column:
+    return F.array(*[F.col(name).cast("double") for name in features.present_inputs(rows)]).alias("inputs")
 
 
 def _per_series(predict: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
