@@ -94,16 +94,27 @@ def test_a_run_that_dies_while_writing_the_fact_resumes_without_the_source(wareh
     assert_same_rows(warehouse.marts.read("daily_sales"), run_sql(reports_sql.DAILY_SALES, clean_dir))
 
 
-def test_a_warehouse_opens_although_a_published_view_has_lost_its_table(warehouse, clean_dir):
-    refresh = refresh_of(warehouse, clean_dir)
-    refresh.run("extract", "load", "model", "publish")
-    with pytest.raises(Exception, match="made-up failure"):
-        warehouse.marts.replace_table("fct_sales", warehouse.spark.sql("SELECT int(raise_error('made-up failure')) x"))
-    forget_catalog(warehouse)
-    audit = dict(rows(publishing.row_count_audit(warehouse.attach().marts), "object_name", "available"))
-    assert (audit["dim_store"], audit["fct_sales"], audit["daily_sales"]) == (True, False, False)
-    refresh.run("model", "publish")
-    assert_same_rows(warehouse.marts.read("daily_sales"), run_sql(reports_sql.DAILY_SALES, clean_dir))
+def test_a_failed_write_leaves_the_published_tables_and_views(warehouse, clean_dir):
+    marts, expected = warehouse.marts, run_sql(reports_sql.DAILY_SALES, clean_dir)
+    refresh_of(warehouse, clean_dir).run("extract", "load", "model", "publish")
+    for size in (1, 2, 3):
+        marts.replace_table("forecast", warehouse.spark.range(size))
+    for name in ("fct_sales", "forecast"):
+        with pytest.raises(Exception, match="made-up failure"):
+            marts.replace_table(name, warehouse.spark.sql("SELECT int(raise_error('made-up failure')) x"))
+    for _before_and_after_attaching in range(2):
+        assert marts.read("forecast").count() == 3
+        assert_same_rows(marts.read("daily_sales"), expected)
+        forget_catalog(warehouse)
+        warehouse.attach()
+
+
+def test_a_gate_that_only_reported_holds_once_it_is_enforced(warehouse, awkward_dir):
+    refresh_of(warehouse, awkward_dir, enforce_gates=False).run("extract", "load", "model", "test")
+    enforced = refresh_of(warehouse, awkward_dir)
+    assert statuses(enforced.run(resume=True)) == ["success"] * 3 + ["failed"] + ["skipped"] * 3
+    assert rows(enforced.run("experiment"), "task", "status") == [("experiment", "skipped"), ("test", "failed")]
+    assert not any(warehouse.marts.has(name) for name in RESULTS)
 
 
 def test_repeating_a_task_makes_the_later_ones_pending(warehouse, clean_dir):

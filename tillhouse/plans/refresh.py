@@ -8,7 +8,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -51,13 +51,20 @@ class Refresh:
     def run(self, *tasks: str, resume: bool = False) -> DataFrame:
         """Run the named tasks, or all, in order, and return their outcomes. Those after a failure are skipped.
 
-        With ``resume``, tasks that succeeded in an earlier run are not repeated.
+        With ``resume``, tasks that succeeded in an earlier run are not repeated. Enforced gates also hold across
+        runs: one that is stored as not passed is run again if it is among the tasks, and else has the later skipped.
         """
         if unknown := set(tasks) - set(TASKS):
             raise ValueError(f"Unknown tasks {sorted(unknown)}; the tasks are {', '.join(TASKS)}")
         chosen = [task for task in TASKS if task in (tasks or TASKS)]
+        blocked = []
         for position, task in enumerate(chosen):
-            if resume and self.outcome(task).status == "success":
+            if closed := [earlier for earlier in TASKS[: TASKS.index(task)] if self._is_closed(earlier)]:
+                log.warning("The %s task is skipped because the %s gate has not passed", task, closed[0])
+                self._record(chosen[position:], Outcome("skipped"))
+                self._record(blocked := closed[:1], replace(self.outcome(closed[0]), status="failed"))
+                break
+            if resume and self.outcome(task).status == "success" and not self._is_closed(task):
                 continue
             error = self._run_task(task)
             if self.outcome(task).status == "failed":
@@ -65,7 +72,8 @@ class Refresh:
                 if error:
                     raise TaskFailed(f"The {task} task failed: {error}") from error
                 break
-        rows = [(TASKS.index(task) + 1, task, *asdict(self.outcome(task)).values()) for task in chosen]
+        reported = [task for task in TASKS if task in chosen + blocked]
+        rows = [(TASKS.index(task) + 1, task, *asdict(self.outcome(task)).values()) for task in reported]
         schema = "position int, task string, status string, gate_passed boolean, failed_checks int"
         return small_frame(self.warehouse.spark, rows, schema)
 
@@ -99,6 +107,9 @@ class Refresh:
     def publish(self) -> None:
         publishing.publish(self.warehouse)
 
+    def _is_closed(self, task: str) -> bool:
+        return self.enforce_gates and self.outcome(task).gate_passed is False
+
     def _gate(self, passed: bool, failed_checks: int | None = None) -> Outcome:
         return Outcome("success" if passed or not self.enforce_gates else "failed", passed, failed_checks)
 

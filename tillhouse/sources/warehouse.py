@@ -5,8 +5,11 @@ from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import StoragePath, new_folder
+from tillhouse.sources.versions import UNWRITTEN, spare_and_live
 
 _VIEW_SUFFIX = ".sql"
 
@@ -34,16 +37,19 @@ class Layer:
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace both the columns and the rows of a table."""
-        self._create()
-        rows.write.saveAsTable(self.qualified(name), format="parquet", mode="overwrite", path=f"{self.folder}/{name}")
+        """Replace both the columns and the rows of a table. It stays as it was until the write has committed."""
+        spare, live = spare_and_live(self.spark, f"{self.folder}/{name}")
+        spare.write(rows, live.version + 1)
+        if self.has(name) and self.read(name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {{path}}", path=spare.path)
+        else:
+            self._register_table(name, spare.path, rows.schema)
 
     def refresh_table(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace its rows while keeping it, so that views over it go on working."""
+        """Create the table, or replace its rows while keeping its columns, so that views over it go on working."""
         if self.has(name):
-            rows.select(*self.read(name).columns).write.insertInto(self.qualified(name), overwrite=True)
-        else:
-            self.replace_table(name, rows)
+            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.read(name).schema])
+        self.replace_table(name, rows)
 
     def define_view(self, name: str, sql: str) -> None:
         """Create or replace a live view, and keep its text beside the tables for ``attach``."""
@@ -53,15 +59,14 @@ class Layer:
     def attach(self) -> None:
         """Register the stored tables and views that the session's catalog does not know.
 
-        A half-written table is left out, and so are the views over it, until a task writes them again.
+        A table whose first write did not finish is left out, and so are the views over it.
         """
         folder = StoragePath(self.spark, self.folder)
         unknown = [entry for entry in folder.names() if not self.has(entry.removesuffix(_VIEW_SUFFIX))]
         views = [entry for entry in unknown if entry.endswith(_VIEW_SUFFIX)]
         for name in unknown:
-            if name not in views and (folder / name).is_committed():
-                self._create()
-                self.spark.catalog.createTable(self.qualified(name), f"{self.folder}/{name}", "parquet")
+            if name not in views and (live := spare_and_live(self.spark, str(folder / name))[1]).version != UNWRITTEN:
+                self._register_table(name, live.path)
         for entry in views:
             with suppress(AnalysisException):
                 self._register_view(entry.removesuffix(_VIEW_SUFFIX), (folder / entry).read_text())
@@ -69,6 +74,11 @@ class Layer:
     def _create(self) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.name}` LOCATION {{folder}}", folder=self.folder)
 
+    def _register_table(self, name: str, path: str, schema: StructType | None = None) -> None:
+        self._create()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema)
+
     def _register_view(self, name: str, sql: str) -> None:
         self._create()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {sql}")
