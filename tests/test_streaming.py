@@ -5,31 +5,37 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.made_up import day, message, sale
 from tests.support import assert_same_rows, rows, run_sql
 from tillhouse.operators.feed import stage_feed
 from tillhouse.operators.star import stage_sales
 from tillhouse.plans.incremental import DailyReport, FactTable
-from tillhouse.queries import inputs, modelling_sql, streams_sql
+from tillhouse.queries import inputs, modelling_sql, reports_sql, streams, streams_sql
 from tillhouse.sources.tables import FEED, SALES, read_table
-from tillhouse.streaming import feed, forecasts, reports
+from tillhouse.sources.versions import VersionedTable
+from tillhouse.streaming import forecasts, reports
 from tillhouse.streaming.runner import replay
 
+STREAMS = {
+    streams.stream_feed_ingest: streams_sql.DISTINCT_MESSAGES,
+    streams.stream_upsert_facts: streams_sql.CURRENT_FIGURES,
+    streams.stream_quality_monitor: streams_sql.HOURLY_FAULTS,
+    streams.stream_forecast_error: streams_sql.DAILY_FORECAST_ERRORS,
+    streams.stream_daily_sales: streams_sql.DAILY_TOTALS,
+    streams.stream_store_summary: reports_sql.STORE_SUMMARY,
+    streams.stream_promo_ttest: streams_sql.PROMO_TESTS_BY_TYPE,
+    streams.stream_next_day_features: streams_sql.NEXT_DAY_FEATURES,
+    streams.stream_sarima_update: None,
+}
 
-@pytest.mark.parametrize(
-    "build_job, source, sql",
-    [
-        (feed.ingest_feed, "sales_feed", streams_sql.DISTINCT_MESSAGES),
-        (feed.upsert_facts, "sales_feed", streams_sql.CURRENT_FIGURES),
-        (forecasts.maintain_next_day_features, "store_days", streams_sql.NEXT_DAY_FEATURES),
-    ],
-    ids=["ingest", "upsert", "features"],
-)
-def test_applying_every_batch_twice_changes_nothing(spark, awkward_dir, build_job, source, sql):
-    seen = []
 
-    def stuttering(stream, folder):
+@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
+def test_applying_every_batch_twice_changes_nothing(spark, awkward_dir, monkeypatch, query):
+    expected, seen = run_sql(STREAMS[query], awkward_dir) if STREAMS[query] else query(spark, awkward_dir), []
+
+    def stuttering(build_job, stream, folder):
         job = build_job(stream, folder)
 
         def twice(batch, batch_id):
@@ -39,9 +45,45 @@ def test_applying_every_batch_twice_changes_nothing(spark, awkward_dir, build_jo
 
         return replace(job, apply_batch=twice)
 
-    result, expected = replay(read_table(spark, awkward_dir, source), stuttering, (1, 3)), run_sql(sql, awkward_dir)
+    monkeypatch.setattr(streams, "replay", lambda table, build_job: replay(table, partial(stuttering, build_job), (1, 3)))
+    assert_same_rows(query(spark, awkward_dir), expected)
     assert seen == [0, 1, 2, 3]
-    assert_same_rows(result.select(*expected.column_names), expected)
+
+
+def test_a_batch_writes_only_its_own_stores(spark, tmp_path):
+    everyone, few = (spark.createDataFrame([sale(store, 0, 10) for store in range(n)], SALES) for n in (500, 30))
+    job = forecasts.maintain_next_day_features(everyone, str(tmp_path))
+    job.apply_batch(stage_sales(everyone), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.apply_batch(stage_sales(few), 1)
+    assert before < set(tmp_path.rglob("*.parquet"))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)).count() == 30
+    assert rows(job.table.read(), "store_id", "lag_1") == [(store, 10 + 10 * (store < 30)) for store in range(500)]
+
+
+def test_versions_are_folded_without_loss_and_survive_a_failed_batch(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key string, total long", "key", compact_every=2)
+
+    def add_up(stored, arrived):
+        return stored.union(arrived).groupBy("key").agg(F.sum("total").alias("total"))
+
+    for batch_id, key in enumerate(["a", None, "a", "b", None]):
+        batch = spark.range(1, 2).select(F.lit(key).cast("string").alias("key"), F.col("id").alias("total"))
+        if batch_id == 2:
+            with pytest.raises(Exception, match="made-up failure"):
+                table.update(batch_id, batch, lambda _, new: new.where(F.raise_error("made-up failure").isNull()))
+        table.update(batch_id, batch, add_up)
+    assert rows(table.read()) == [(None, 2), ("a", 2), ("b", 1)]
+    assert len(list((tmp_path / "recent").iterdir())) == 2
+
+
+def test_a_second_increment_keeps_the_first(spark, tmp_path):
+    report = DailyReport(spark, str(tmp_path))
+    snapshot = stage_sales(spark.createDataFrame([sale(store, 0, 10) for store in (1, 2, 3)], SALES))
+    report.load_snapshot(snapshot)
+    for correction in (message(1, 10, 1, 0, 100), message(2, 20, 2, 0, 200)):
+        report.apply_feed(snapshot, stage_feed(spark.createDataFrame([correction], FEED)))
+    assert rows(report.read(), "total_sales", "previous_sales") == [(310, 30)]
 
 
 def test_a_crash_before_progress_is_saved_counts_no_row_twice(spark, tmp_path):

@@ -1,10 +1,15 @@
 """Applying the sales feed to stored tables, touching only the periods that it names."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import feed, reports
+from tillhouse.operators import feed, quality, reports, star
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.stored import PartitionedTable
+from tillhouse.sources.tables import SALES
+from tillhouse.sources.warehouse import Warehouse
 
 _FACT_COLUMNS = """
     store_key bigint, sale_date date, sales bigint, customers int, open_flag int, promo int,
@@ -32,21 +37,46 @@ class FactTable(PartitionedTable):
 
 
 class DailyReport(PartitionedTable):
-    """The chain's daily totals by year, beside those of the snapshot that they started from."""
+    """The chain's daily totals by year, beside those of the snapshot that they started from.
+
+    It keeps the merged facts of the dates that messages have named, so that increments build on each other.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, _REPORT_COLUMNS, F.year("date_day"))
+        self._facts = FactTable(spark, f"{folder}/facts")
 
     def load_snapshot(self, staged_sales: DataFrame) -> None:
         """Start over from a full snapshot."""
         totals = reports.daily_totals(staged_sales)
+        self._facts.load_snapshot(staged_sales.limit(0))
         self.replace(totals.withColumns({"previous_sales": F.col("total_sales"), "refreshed": F.lit(False)}))
 
     def apply_feed(self, staged_sales: DataFrame, messages: DataFrame) -> None:
-        """Recompute the dates named by all messages since the snapshot. Only those dates are read from it."""
-        dates = [row.sale_date for row in messages.select("sale_date").distinct().collect()]
-        facts = feed.as_unrevised(staged_sales.where(F.col("sale_date").isin(dates)))
-        self.merge(reports.daily_totals(feed.apply_messages(facts, messages)), _refresh_dates)
+        """Recompute the dates that the messages name. Only those not named before are read from the snapshot."""
+        dates = _dates_of(messages)
+        named = F.col("sale_date").isin(dates)
+
+        def merge_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            new = staged_sales.where(F.col("sale_date").isin(dates - _dates_of(stored.where(named))))
+            return feed.apply_messages(stored.unionByName(feed.as_unrevised(new).select(*stored.columns)), arrived)
+
+        months = self._facts.merge(messages, merge_facts)
+        self.merge(reports.daily_totals(self._facts.read_partitions(months).where(named)), _refresh_dates)
+
+
+def load_clean_facts(warehouse: Warehouse, sales: DataFrame, stores: DataFrame, messages: DataFrame) -> None:
+    """Fill the raw layer with the snapshot as the feed has revised it. Bad facts go to the mart ``quarantine``."""
+    merged = feed.apply_messages(feed.as_unrevised(star.stage_sales(sales)), feed.stage_feed(messages))
+    graded = materialize(quality.grade_facts(materialize(merged), star.stage_stores(stores)))
+    clean = graded.where(F.col("status") == "clean").withColumnRenamed("store_key", "store_id")
+    warehouse.marts.replace_table("quarantine", graded.where(F.col("status") != "clean"))
+    warehouse.raw.refresh_table("sales", clean.to(SALES))
+    warehouse.raw.refresh_table("store", stores)
+
+
+def _dates_of(rows: DataFrame) -> set[date]:
+    return {row.sale_date for row in rows.select("sale_date").distinct().collect()}
 
 
 def _refresh_dates(report: DataFrame, totals: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def stream_promo_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's lags and rolling means for its next forecast, maintained while sales rows arrive."""
     stored = replay(read_table(spark, data_dir, "store_days"), forecasts.maintain_next_day_features)
-    return stored.drop("recent", "batch_id")
+    return stored.drop("recent")
 
 
 def stream_sarima_update(spark: SparkSession, data_dir: str) -> DataFrame:

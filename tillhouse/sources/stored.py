@@ -110,11 +110,6 @@ class PartitionedTable(StoredTable):
         return rows.select(*self.schema.names, self.partition.alias(_PART)).write.partitionBy(_PART)
 
 
-def hash_bucket(key: str, buckets: int = 8) -> Column:
-    """A partition for tables without a date. It uses the shuffle's own hash, so a task writes to few buckets."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def write_ordered(rows: DataFrame, order: Sequence[Column | str], folder: str, name: str) -> None:
     """Write the extract ``name`` as consecutive sorted files, replacing an earlier one."""
     rows.orderBy(*order).write.parquet(f"{folder}/{name}", mode="overwrite")

@@ -7,12 +7,12 @@ from tillhouse.operators.features import ROLLING_SIZES, WARM_UP, WEEK
 from tillhouse.operators.feed import STORE_DAY, latest_messages, stage_feed
 from tillhouse.operators.series import store_series
 from tillhouse.operators.star import stage_sales
-from tillhouse.sources.stored import PartitionedTable, hash_bucket
+from tillhouse.sources.versions import VersionedTable
 from tillhouse.streaming.runner import StreamJob
 
 _NEXT_DAY_FEATURES = """
     store_id bigint, last_date date, lag_1 bigint, lag_7 bigint, roll_mean_7 double, roll_mean_28 double,
-    recent array<struct<date: date, sales: bigint>>, batch_id bigint
+    recent array<struct<date: date, sales: bigint>>
 """
 _ONE_STEP_FORECASTS = """
     store_key bigint, sale_date date, feed_id bigint, received_at timestamp, sales bigint,
@@ -24,30 +24,26 @@ def maintain_next_day_features(stream: DataFrame, folder: str) -> StreamJob:
     """From a stream of raw sales rows, keep each store's lags and rolling means for the day that comes next.
 
     A store's state is its ``recent`` 28 dates. Dates are only ever added, so one that has dropped
-    out of these can never matter again, and late rows need no watermark. The stored ``batch_id``
-    keeps a replayed batch from being added twice.
+    out of these can never matter again, and late rows need no watermark.
     """
-    table = PartitionedTable(stream.sparkSession, f"{folder}/features", _NEXT_DAY_FEATURES, hash_bucket("store_id"))
+    table = VersionedTable(stream.sparkSession, f"{folder}/features", _NEXT_DAY_FEATURES, "store_id")
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        def add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            new = arrived.join(stored.where(F.col("batch_id") >= batch_id), "store_id", "left_anti")
-            return _next_day_features(stored.select("store_id", "batch_id", F.inline("recent")).unionByName(new))
+    def add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return _next_day_features(stored.select("store_id", F.inline("recent")).unionByName(arrived))
 
-        days = store_series(batch).select("store_id", "date", "sales", F.lit(batch_id).cast("long").alias("batch_id"))
-        table.merge(days, add_days)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        table.update(batch_id, store_series(batch).select("store_id", "date", "sales"), add_days)
 
     return StreamJob(stage_sales(stream), add_batch, table, folder)
 
 
 def _next_day_features(days: DataFrame) -> DataFrame:
-    latest_batch = F.max("batch_id").alias("batch_id")
     newest_first = F.sort_array(F.collect_list(F.struct("date", "sales")), asc=False)
     stores = (
         days.groupBy("store_id", "date")
-        .agg(F.sum("sales").alias("sales"), latest_batch)
+        .agg(F.sum("sales").alias("sales"))
         .groupBy("store_id")
-        .agg(F.slice(newest_first, 1, WARM_UP).alias("recent"), latest_batch)
+        .agg(F.slice(newest_first, 1, WARM_UP).alias("recent"))
     )
 
     def mean_of_last(size: int) -> Column:
@@ -71,12 +67,12 @@ def maintain_sarima_forecasts(stream: DataFrame, folder: str, fitted: DataFrame)
     """
     messages = stage_feed(stream).select(*STORE_DAY, "feed_id", "received_at", "sales")
     fitted = fitted.withColumnRenamed("store_id", "store_key")
-    table = PartitionedTable(stream.sparkSession, f"{folder}/forecasts", _ONE_STEP_FORECASTS, hash_bucket("store_key"))
+    table = VersionedTable(stream.sparkSession, f"{folder}/forecasts", _ONE_STEP_FORECASTS, "store_key")
 
     def revise(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return _continue_recursion(latest_messages(stored.select(*arrived.columns).unionByName(arrived)), fitted)
 
-    return StreamJob(messages, lambda batch, _: table.merge(batch, revise), table, folder)
+    return StreamJob(messages, lambda batch, batch_id: table.update(batch_id, batch, revise), table, folder)
 
 
 def _continue_recursion(days: DataFrame, fitted: DataFrame) -> DataFrame:
@@ -86,8 +82,9 @@ def _continue_recursion(days: DataFrame, fitted: DataFrame) -> DataFrame:
     def step(state: Column, day: Column) -> Column:
         y1, y7, y8, e1, e7, e8 = (F.element_at(state[name], -back) for name in "ye" for back in (1, WEEK, WEEK + 1))
         forecast = y1 + y7 - y8 + theta * e1 + seasonal * e7 + theta * seasonal * e8
-        added = {"y": day["sales"], "e": day["sales"] - forecast, "predicted": forecast}
-        return F.struct(*[F.array_append(state[name], value).alias(name) for name, value in added.items()])
+        added = {"y": day["sales"], "e": day["sales"] - forecast}
+        recent = [F.array_append(F.slice(state[name], -WEEK, WEEK), value).alias(name) for name, value in added.items()]
+        return F.struct(*recent, F.array_append(state["predicted"], forecast).alias("predicted"))
 
     start = F.expr("struct(last_sales AS y, last_errors AS e, CAST(array() AS ARRAY<DOUBLE>) AS predicted)")
     in_order = F.sort_array(F.collect_list(F.struct(*days.drop("store_key").columns)))

@@ -1,16 +1,18 @@
 """Reports over a stream of raw sales rows, in which every row counts however late it comes.
 
-They run the batch reports' own aggregates as streaming aggregations. The state is a few sums per
-date or per store, and partial aggregation keeps a busy store from loading any one task.
+They run the batch reports' own aggregates. The state is a few sums per date, store or store type,
+and partial aggregation keeps a busy store from loading any one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.moments import pooled
 from tillhouse.operators import cohorts, reports
 from tillhouse.operators.star import stage_sales
-from tillhouse.operators.unions import labelled_union
-from tillhouse.sources.stored import PartitionedTable, StoredTable, hash_bucket
+from tillhouse.sources.folders import materialize
+from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.versions import VersionedTable
 from tillhouse.streaming.runner import StreamJob
 
 _PROMO_TESTS = "store_type string, n_promo bigint, n_nonpromo bigint, mean_diff double, tstat double, cohens_d double"
@@ -20,31 +22,38 @@ def maintain_daily_sales(stream: DataFrame, folder: str) -> StreamJob:
     """Keep the daily report current. It has one row per date, so each batch rewrites it whole."""
     totals = reports.daily_totals(stage_sales(stream))
     report = StoredTable(stream.sparkSession, f"{folder}/daily_sales", totals.schema)
-    return StreamJob(totals, lambda batch, _: report.replace(batch), report, folder, "complete", state_partitions=8)
+    return StreamJob(totals, lambda batch, _: report.replace(batch), report, folder, "complete")
 
 
 def maintain_store_summary(stream: DataFrame, folder: str, stores: DataFrame) -> StreamJob:
-    """Keep the store report current. Only the buckets of stores that a batch changes are rewritten."""
+    """Keep the store report current. A batch writes only the stores that it changes."""
     totals = reports.store_totals(stage_sales(stream))
     schema = reports.describe_stores(totals, stores).schema
-    report = PartitionedTable(stream.sparkSession, f"{folder}/store_summary", schema, hash_bucket("store_key"))
+    report = VersionedTable(stream.sparkSession, f"{folder}/store_summary", schema, "store_key")
 
-    def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        versions = labelled_union("version", {"new": changed, "old": stored.select(*changed.columns)})
-        newest = F.max_by(F.struct(*reports.STORE_MEASURES), F.col("version") == "new")
-        current = versions.groupBy("store_key").agg(newest.alias("totals"))
-        return reports.describe_stores(current.select("store_key", "totals.*"), stores)
+    def describe(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves an aggregation's state only if the whole batch is read, even when it is stored already.
+        report.update(batch_id, materialize(batch), lambda _, changed: reports.describe_stores(changed, stores))
 
-    return StreamJob(totals, lambda batch, _: report.merge(batch, replace_changed), report, folder, "update")
+    return StreamJob(totals, describe, report, folder, "update")
 
 
 def maintain_promo_ttest(stream: DataFrame, folder: str, stores: DataFrame) -> StreamJob:
-    """Keep Welch's test per store type current, by pooling each store's running moments."""
-    panel = cohorts.promo_panel(stage_sales(stream))
-    types = stores.select("store_key", "store_type")
+    """Keep Welch's test per store type current, from running moments per type and promo value."""
+    panel, types = cohorts.promo_panel(stage_sales(stream)), stores.select("store_key", "store_type")
+
+    def pool(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("store_type", "promo").agg(pooled(F.col("moments")).alias("moments"))
+
+    def per_type(rows: DataFrame) -> DataFrame:
+        """Rows are reduced per store before the join, which a busy store would otherwise skew."""
+        return pool(cohorts.promo_cells(rows, ["store_key"]).join(types, "store_key"))
+
+    running = VersionedTable(stream.sparkSession, f"{folder}/moments", per_type(panel).schema, "store_type")
     tests = StoredTable(stream.sparkSession, f"{folder}/promo_tests", _PROMO_TESTS)
 
-    def retest(cells: DataFrame, _batch_id: int) -> None:
-        tests.replace(cohorts.compare_cells(cells.join(types, "store_key"), ["store_type"]))
+    def retest(batch: DataFrame, batch_id: int) -> None:
+        running.update(batch_id, per_type(batch), lambda stored, arrived: pool(stored.unionByName(arrived)))
+        tests.replace(cohorts.compare_cells(running.read(), ["store_type"]))
 
-    return StreamJob(cohorts.promo_cells(panel, ["store_key"]), retest, tests, folder, "complete")
+    return StreamJob(panel, retest, tests, folder)

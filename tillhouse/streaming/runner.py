@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.folders import OwnFolder, new_folder, shared_folder
 from tillhouse.sources.stored import StoredTable
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from tillhouse.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -19,15 +18,13 @@ class StreamJob:
     """A stream, the function that applies each of its batches, and the ``table`` that this keeps current.
 
     Spark may hand over a batch again after a restart, so every ``apply_batch`` is idempotent.
-    ``state_partitions`` spares a small state from being committed once per shuffle partition.
     """
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
-    table: StoredTable
+    table: StoredTable | VersionedTable
     folder: str
     output_mode: str = "append"
-    state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the progress saved in the folder. By default, stop when the waiting input is done."""
@@ -37,16 +34,7 @@ class StreamJob:
             .foreachBatch(self.apply_batch)
             .trigger(**(trigger or {"availableNow": True}))
         )
-        if self.state_partitions is None:
-            return writer.start()
-        # A query copies the session's settings as it starts, and has no other way to size its state.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        return writer.start()
 
 
 def replay(
