@@ -13,7 +13,7 @@ from tillhouse.plans.concurrency import run_together
 from tillhouse.sources import handover, tables
 from tillhouse.sources.csv_extracts import read_csv, write_csv
 from tillhouse.sources.database import Database
-from tillhouse.sources.folders import StoragePath, materialize
+from tillhouse.sources.folders import StoragePath, materialize, new_folder
 from tillhouse.sources.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,20 +21,23 @@ log = logging.getLogger(__name__)
 # Each source table and the name it has in a database and in the raw layer.
 RAW_NAMES = {"store_days": "sales", "stores": "store"}
 LAYOUTS = {"sales": handover.SALES_LAYOUT, "store": handover.STORE_LAYOUT}
-REJECTED_LINES = "rejected_lines"
+REJECTED_LINES, REFUSED_FILES = "rejected_lines", "refused_files"
 
+Files = str | handover.RestoredFiles
 
-def seed(target: Layer, sales_files: str, store_files: str, line_end: str | None = None) -> DataFrame:
+
+def seed(target: Layer, sales_files: Files, store_files: Files, line_end: str | None = None) -> DataFrame:
     """Replace the rows of the tables ``sales`` and ``store`` by the good lines of CSV files, and count them.
 
     All other lines go to the table ``rejected_lines``. So do store lines that share an id, since
-    nothing says which of them is right. If either kind of file is missing, nothing is changed.
+    nothing says which of them is right. If either kind of file is missing, or a file's header does not
+    name its columns, nothing is changed.
     """
-    paths = {"sales": sales_files, "store": store_files}
-    files = {name: handover.read_lines(target.spark, path, line_end) for name, path in paths.items()}
+    given = {"sales": sales_files, "store": store_files}
+    files = run_together(target.spark, lambda name: _parse(target.spark, given[name], name, line_end), given)
 
     def load_files(name: str) -> DataFrame:
-        parsed = handover.number_lines(handover.parse_lines(files[name], LAYOUTS[name]))
+        parsed = files[name]
         if name == "store":
             parsed = _reject_repeated_stores(parsed)
         target.refresh_table(name, handover.good_rows(parsed, LAYOUTS[name]))
@@ -51,6 +54,33 @@ def seed(target: Layer, sales_files: str, store_files: str, line_end: str | None
     return labelled_union("table_name", {name: counts(name) for name in files})
 
 
+def _parse(spark: SparkSession, files: Files, source: str, line_end: str | None) -> DataFrame:
+    lines = handover.read_lines(spark, files if isinstance(files, str) else files.folder, line_end)
+    parsed = handover.number_lines(handover.parse_by_header(lines, LAYOUTS[source]))
+    return parsed if isinstance(files, str) else files.trace(parsed)
+
+
+def load_by_header(target: Layer, archives: Mapping[str, DataFrame]) -> DataFrame:
+    """The good lines of archived 'sales' and 'store' files, each with its source, file and line number.
+
+    A file whose header does not name its columns gives no rows, and is listed in the table ``refused_files``.
+    """
+    spark, refused = target.spark, {}
+
+    def load_source(source: str) -> DataFrame:
+        layout, files = LAYOUTS[source], handover.RestoredFiles(archives[source], new_folder(spark, source)).write()
+        lines = handover.read_lines(spark, files.folder, "\n")
+        unusual = handover.unusual_files(lines, layout)
+        refused[source] = files.trace(handover.refused_files(unusual).withColumn("line_no", F.lit(1))).drop("line_no")
+        parsed = handover.number_lines(handover.parse_by_header(lines, layout, unusual))
+        good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.column for f in layout])
+        return files.trace(good)
+
+    loaded = run_together(spark, load_source, archives)
+    target.replace_table(REFUSED_FILES, labelled_union("source", refused).distinct())
+    return labelled_union("source", loaded)
+
+
 def quarantine_lines(target: Layer, parsed: Mapping[str, DataFrame]) -> DataFrame:
     """Store the rejected lines of each source in the table ``rejected_lines``, and return it."""
     rejected = {source: handover.rejected_lines(lines) for source, lines in parsed.items()}

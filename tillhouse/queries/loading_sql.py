@@ -18,7 +18,7 @@ def _whole(field: str, kind: str = "INT") -> str:
     return rf"if(regexp_full_match({field}, '-?[0-9]+(\.0)?'), TRY_CAST(split_part({field}, '.', 1) AS {kind}), NULL)"
 
 
-_PARSED = rf"""
+PARSED_LINES = rf"""
 WITH sales_lines AS (
     SELECT *, {_whole("f1", "BIGINT")} AS store_id, {_whole("f2")} AS day_of_week,
            if(regexp_full_match(f3, '\d\d\d\d-\d\d-\d\d') AND f3 >= '0001', TRY_CAST(f3 AS DATE), NULL) AS sale_date,
@@ -41,22 +41,22 @@ store_lines AS (
     FROM ({_split("store_export", 4)})
 )"""
 
-GOOD_SALES_LINES = f"""{_PARSED}
+GOOD_SALES_LINES = f"""{PARSED_LINES}
 SELECT store_id, day_of_week, sale_date, sales, customers, open_flag, promo, state_holiday, school_holiday
 FROM sales_lines WHERE reason IS NULL
 """
 
-GOOD_STORE_LINES = f"""{_PARSED}
+GOOD_STORE_LINES = f"""{PARSED_LINES}
 SELECT store_id, store_type, assortment, competition_distance FROM store_lines WHERE reason IS NULL
 """
 
-REJECTED_LINES = f"""{_PARSED}
+REJECTED_LINES = f"""{PARSED_LINES}
 SELECT 'sales' AS source, file_name, line_no, reason, line_text FROM sales_lines WHERE reason IS NOT NULL
 UNION ALL
 SELECT 'store', file_name, line_no, reason, line_text FROM store_lines WHERE reason IS NOT NULL
 """
 
-SEEDED_ROW_COUNTS = f"""{_PARSED}
+SEEDED_ROW_COUNTS = f"""{PARSED_LINES}
 SELECT 'sales' AS table_name, count(*) - count(reason) AS rows_loaded, count(reason) AS rows_rejected,
        count(DISTINCT store_id) FILTER (reason IS NULL) AS n_stores
 FROM sales_lines

@@ -2,7 +2,7 @@
 
 Spark's CSV reader repairs or skips some damaged lines without saying so. These files are therefore
 read as text and parsed against a declared layout, so that every line is either loaded or rejected
-with its place and a reason.
+with its place and a reason. Columns are found by the names in each file's own header.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.folders import materialize
 
 # How a value of each type must be spelled. Some systems write whole numbers as 5120.0.
@@ -26,6 +27,7 @@ _SPELLING = {
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _EMPTY = r'(?:"")?(?:,|\z)'
 _LINES_PER_FILE = 100_000
+_FILES_IN_ERROR = 20
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Field:
 # The fields of a kind of file, of which at least one is required.
 Layout = tuple[Field, ...]
 
-# The headers of the two kinds of hand-over file, in file order.
+# The headers of the two kinds of hand-over file, in their usual order.
 SALES_LAYOUT: Layout = (
     Field("Store", "store_id", "bigint", required=True),
     Field("DayOfWeek", "day_of_week", "int"),
@@ -75,15 +77,14 @@ STORE_LAYOUT: Layout = (
 )
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the typed source columns and a ``reason`` to every ``line_text``.
+def parse_lines(lines: DataFrame, layout: Layout, column: str = "line_text") -> DataFrame:
+    """Add the typed source columns and a ``reason`` to lines whose fields are in the layout's order.
 
     The reason is null for a good line, else the first of 'shape' (wrong number of fields or broken
     quoting), 'missing_key' (a required field is empty) and 'bad_value'.
     """
-    text = F.col("line_text")
+    text = F.col(column)
     well_spelled = text.rlike(rf"\A{','.join(field.pattern() for field in layout)}\z")
-    well_formed = text.rlike(rf"\A{','.join([_FIELD] * len(layout))}\z")
     lacks_key = text.rlike("|".join(rf"\A(?:{_FIELD},){{{i}}}{_EMPTY}" for i, f in enumerate(layout) if f.required))
 
     schema = ", ".join(f"{field.header} STRING" for field in layout)
@@ -96,13 +97,66 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     lost = reduce(or_, [texts[field].isNotNull() & F.col(field.column).isNull() for field in layout])
     reason = (
         F.when(F.col("fields").isNotNull(), F.when(lost, "bad_value"))
-        .when(~well_formed, "shape")
+        .when(~_is_well_formed(text, layout), "shape")
         .when(lacks_key, "missing_key")
         .otherwise("bad_value")
     )
     return typed.withColumn("reason", reason).drop("fields")
 
 
+def fields_of(text: Column, layout: Layout) -> Column:
+    """A line's fields as they are written, quotes included, or null unless it has the layout's shape."""
+    return F.when(_is_well_formed(text, layout), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")))
+
+
+def _is_well_formed(text: Column, layout: Layout) -> Column:
+    return text.rlike(rf"\A{','.join([_FIELD] * len(layout))}\z")
+
+
+def _names_in(header: Column) -> Column:
+    return F.transform(F.split(header, ","), lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
+
+
+def unusual_files(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The files of ``read_lines`` whose header is not the layout's, with the ``positions`` of its fields there.
+
+    These are null if the header does not hold exactly the layout's names, which refuses the file.
+    """
+    expected = [field.header for field in layout]
+    firsts = lines.where(F.col("block") == 0).groupBy("file_name").agg(F.min_by("line_text", "serial").alias("header"))
+    names = _names_in(F.col("header"))
+    positions = F.array(*[F.array_position(names, name).cast("int") for name in expected])
+    complete = F.sort_array(names) == F.lit(sorted(expected))
+    return materialize(firsts.where(names != F.lit(expected)).withColumn("positions", F.when(complete, positions)))
+
+
+def refused_files(unusual: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``header`` of the ``unusual_files`` that cannot be read."""
+    return unusual.where(F.col("positions").isNull()).select("file_name", "header")
+
+
+def parse_by_header(lines: DataFrame, layout: Layout, unusual: DataFrame | None = None) -> DataFrame:
+    """``parse_lines`` for all lines of ``read_lines``, whatever order each file has its columns in.
+
+    A refused file raises an error, unless the caller passes the ``unusual_files`` and so takes care
+    of it. Its lines then get the reason 'bad_header'.
+    """
+    if unusual is None:
+        unusual = unusual_files(lines, layout)
+        if refused := refused_files(unusual).take(_FILES_IN_ERROR):
+            expected = ",".join(field.header for field in layout)
+            raise ValueError(f"The columns {expected} are not those of {', '.join(row.file_name for row in refused)}")
+    if unusual.isEmpty():
+        return parse_lines(lines, layout)
+    marked = join_lookup(lines, unusual, ["file_name"], "left")
+    marked = marked.withColumn("given", F.when(F.col("positions").isNotNull(), fields_of(F.col("line_text"), layout)))
+    reordered = F.array_join(F.transform("positions", lambda position: F.element_at("given", position)), ",")
+    in_order = F.when(F.col("given").isNull(), F.col("line_text")).otherwise(reordered)
+    reason = F.when(F.col("header").isNotNull() & F.col("positions").isNull(), "bad_header").otherwise(F.col("reason"))
+    parsed = parse_lines(marked.withColumn("in_order", in_order), layout, "in_order")
+    return parsed.withColumn("reason", reason).drop("header", "positions", "given", "in_order")
+
+
 def good_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The source rows of the lines without a fault, repeats included."""
     return parsed.where(F.col("reason").isNull()).select(*[field.column for field in layout])
@@ -131,8 +185,8 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 
 def read_handover(spark: SparkSession, path: str, layout: Layout, line_end: str | None = None) -> DataFrame:
-    """The good rows of the files under ``path``, in one pass. Headers drop out since they hold no store id."""
-    return good_rows(parse_lines(read_lines(spark, path, line_end), layout), layout)
+    """The good rows of the files under ``path``. Headers drop out since they hold no store id."""
+    return good_rows(parse_by_header(read_lines(spark, path, line_end), layout), layout)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -148,20 +202,42 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).drop("block", "serial", "shift")
 
 
-def write_files(lines: DataFrame, layout: Layout, folder: str, lines_per_file: int = _LINES_PER_FILE) -> None:
-    """Restore files that were archived line by line into the new ``folder``.
-
-    A long file is cut into pieces that are written in parallel, each under the layout's header.
-    """
-    safe_name = F.regexp_replace(F.right("file_name", F.lit(200)), r"[^\w.-]", "_")
-    lines = lines.withColumns({"file_name": safe_name, "piece": F.floor((F.col("line_no") - 1) / lines_per_file)})
-    header = {"line_no": F.lit(None).cast("long"), "line_text": F.lit(",".join(field.header for field in layout))}
-    headers = lines.select("file_name", "piece").distinct().withColumns(header)
-    (
-        headers.unionByName(lines.where(F.col("line_no") != 1))
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file_name", "piece")
-        .text(folder, lineSep="\n")
-    )
+@dataclass(frozen=True)
+class RestoredFiles:
+    """Files that were archived line by line, laid out under ``folder`` in pieces that are written in parallel."""
+
+    archive: DataFrame
+    folder: str
+    lines_per_piece: int = _LINES_PER_FILE
+
+    def write(self, headerless: Layout | None = None) -> "RestoredFiles":
+        """Write each piece under its file's own first line.
+
+        If that is absent or names none of the columns of ``headerless``, the file is taken to have that layout.
+        """
+        first = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
+        if headerless:
+            names = [field.header for field in headerless]
+            is_header = F.arrays_overlap(_names_in(first), F.lit(names))
+            first = F.when(is_header, first).otherwise(",".join(names))
+        lines = self.archive.withColumn("piece", F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / self.lines_per_piece))
+        files = lines.groupBy("file_name").agg(first.alias("line_text"), F.collect_set("piece").alias("pieces"))
+        headers = files.select("file_name", F.explode("pieces").alias("piece"), F.lit(1).alias("line_no"), "line_text")
+        (
+            headers.unionByName(lines.where(F.col("line_no") != 1))
+            .select(F.sha1("file_name").alias("file"), "piece", "line_no", "line_text")
+            .repartition("file", "piece")
+            .sortWithinPartitions("file", "piece", "line_no")
+            .drop("line_no")
+            .write.partitionBy("file", "piece")
+            .text(self.folder, lineSep="\n")
+        )
+        return self
+
+    def trace(self, numbered: DataFrame) -> DataFrame:
+        """Give lines that were read from the pieces their original ``file_name`` and ``line_no``."""
+        file, piece = (F.regexp_extract("file_name", r"/file=(\w+)/piece=(\d+)/[^/]+\z", group) for group in (1, 2))
+        skipped = F.when(F.col("line_no") > 1, piece.cast("long") * self.lines_per_piece).otherwise(0)
+        placed = numbered.withColumns({"file": file, "line_no": F.col("line_no") + skipped}).drop("file_name")
+        names = self.archive.select("file_name").distinct().withColumn("file", F.sha1("file_name"))
+        return join_lookup(placed, names, ["file"]).select(*numbered.columns)
