@@ -17,8 +17,10 @@ from tillhouse.queries import (
     modelling_sql,
     promotions,
     reports,
+    submissions,
 )
 from tillhouse.sources.folders import materialize
+from tillhouse.sources.warehouse import Layer
 
 
 @pytest.fixture
@@ -96,6 +98,26 @@ def test_facts_are_scanned_once_and_shuffled_no_more_than_needed(spark, sample_d
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, configure):
+    """The plan behind each table that the test writes."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans, write = [], Layer.replace_table
+    monkeypatch.setattr(Layer, "replace_table", lambda *call: plans.append(plan_of(call[2])) or write(*call))
+    return plans
+
+
+def test_rules_and_models_share_their_scans_of_the_facts(spark, sample_dir, written_plans):
+    submissions.forecast_table(spark, sample_dir)
+    plans = [*written_plans, plan_of(modelling.quality_report(spark, sample_dir))]
+    assert [len(re.findall(r"FileScan parquet .*store_days", plan)) for plan in plans] == [1, 3]
+
+
+def test_facts_are_graded_once_for_both_tables(spark, sample_dir, written_plans):
+    modelling.quarantine_bad_facts(spark, sample_dir)
+    assert len(written_plans) == 2 and not any(re.search("Join|FileScan", plan) for plan in written_plans)
+
+
 def test_stored_intermediate_results_outlive_the_executors_and_the_source(spark, tmp_path):
     spark.range(1000).write.parquet(str(tmp_path / "source"))
     counts = materialize(spark.read.parquet(str(tmp_path / "source")).groupBy(F.expr("id % 4 AS key")).count())

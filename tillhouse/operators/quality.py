@@ -1,5 +1,6 @@
 """Data checks: listings of violations, and declared rules that are counted into one report."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,8 +19,9 @@ FLAG_VALUES = (0, 1)
 
 def null_cells(table: DataFrame, identifiers: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per null cell in ``columns`` (all by default): its ``column_name`` and the row's identifiers."""
-    names = F.array(*[F.when(F.col(name).isNull(), name) for name in columns or table.columns])
-    return table.select(F.explode(names).alias("column_name"), *identifiers).dropna(subset="column_name")
+    missing = {name: F.col(name).isNull() for name in columns or table.columns}
+    names = F.explode(F.array(*[F.when(is_null, name) for name, is_null in missing.items()])).alias("column_name")
+    return table.where(reduce(or_, missing.values())).select(names, *identifiers).dropna(subset="column_name")
 
 
 def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,20 +104,20 @@ def missing_day_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Rule:
-    """A declared check of one column. Rules see the column as rows of (``value``, ``n_rows``)."""
+class Rule(ABC):
+    """A declared check of one column. Rules see counts: rows of a column's value and its ``n_rows``."""
 
     table: str
     column: str
     check_name: ClassVar[str]
 
-    def prepare(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def prepare(self, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Add whatever ``failures`` needs to know about each value."""
-        return values
+        return counts
 
-    def failures(self) -> Column:
-        """The aggregate that counts violations."""
-        raise NotImplementedError
+    @abstractmethod
+    def failures(self, own: Column) -> Column:
+        """The aggregate that counts violations. The column is null in the rows that are not its ``own``."""
 
 
 def _rows_where(condition: Column) -> Column:
@@ -128,8 +130,8 @@ class NotNull(Rule):
 
     check_name = "not_null"
 
-    def failures(self) -> Column:
-        return _rows_where(F.col("value").isNull())
+    def failures(self, own: Column) -> Column:
+        return _rows_where(own & F.col(self.column).isNull())
 
 
 @dataclass(frozen=True)
@@ -138,8 +140,8 @@ class Unique(Rule):
 
     check_name = "unique"
 
-    def failures(self) -> Column:
-        return F.count_if(F.col("value").isNotNull() & (F.col("n_rows") > 1))
+    def failures(self, own: Column) -> Column:
+        return F.count_if(F.col(self.column).isNotNull() & (F.col("n_rows") > 1))
 
 
 @dataclass(frozen=True)
@@ -149,8 +151,8 @@ class AcceptedValues(Rule):
     values: tuple
     check_name = "accepted_values"
 
-    def failures(self) -> Column:
-        return F.count_if(~F.col("value").isin(*self.values))
+    def failures(self, own: Column) -> Column:
+        return F.count_if(~F.col(self.column).isin(*self.values))
 
 
 @dataclass(frozen=True)
@@ -163,36 +165,45 @@ class Relationship(Rule):
 
     @property
     def _match(self) -> str:
-        return f"in_{self.parent}_{self.field}"
+        return f"{self.column}_in_{self.parent}_{self.field}"
 
-    def prepare(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def prepare(self, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         known = tables[self.parent].select(F.col(self.field).alias(self._match)).distinct()
-        return values.join(known, F.col("value") == F.col(self._match), "left")
+        return counts.join(known, F.col(self.column) == F.col(self._match), "left")
 
-    def failures(self) -> Column:
-        return _rows_where(F.col("value").isNotNull() & F.col(self._match).isNull())
+    def failures(self, own: Column) -> Column:
+        return _rows_where(F.col(self.column).isNotNull() & F.col(self._match).isNull())
 
 
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its ``failures`` and whether it ``passed``. Nulls fail only ``NotNull``.
 
-    All rules of a column share one scan of it and one count per value, so foreign keys are joined
-    to their parents once per value and not once per row.
+    The rules of a table share one scan, which counts the values of all their columns, so foreign keys
+    are joined to their parents once per value. Only a column that must be unique gets a scan of its
+    own, since it has as many values as rows.
     """
-    by_column = defaultdict(list)
+    scans = defaultdict(list)
     for rule in rules:
-        by_column[rule.table, rule.column].append(rule)
-    results = [_check_column(tables, table, column, group) for (table, column), group in by_column.items()]
+        scans[rule.table, rule.column if Unique(rule.table, rule.column) in rules else None].append(rule)
+    results = [_check_together(tables, table, group) for (table, _), group in scans.items()]
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
-def _check_column(tables: Mapping[str, DataFrame], table: str, column: str, rules: Sequence[Rule]) -> DataFrame:
-    values = tables[table].select(F.col(column).alias("value"), F.lit(1).alias("n_rows"))
-    if not all(isinstance(rule, NotNull) for rule in rules):
-        values = values.groupBy("value").agg(F.count("*").alias("n_rows"))
+def _check_together(tables: Mapping[str, DataFrame], table: str, rules: Sequence[Rule]) -> DataFrame:
+    columns = list(dict.fromkeys(rule.column for rule in rules))
+    by_value = {rule.column for rule in rules if not isinstance(rule, NotNull)}
+    values = [name if name in by_value else F.when(F.col(name).isNotNull(), True).alias(name) for name in columns]
+    counted = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns]).alias("counted_column")
+    grouped = tables[table].select(*values).groupingSets([[name] for name in columns], *columns)
+    counts = grouped.agg(counted, F.count("*").alias("n_rows"))
     for rule in rules:
-        values = rule.prepare(values, tables)
-    counts = [F.struct(F.lit(rule.check_name).alias("check_name"), rule.failures().alias("failures")) for rule in rules]
-    return values.agg(F.array(*counts).alias("counts")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.inline("counts")
-    )
+        counts = rule.prepare(counts, tables)
+    results = [
+        F.struct(
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.check_name).alias("check_name"),
+            rule.failures(F.col("counted_column") == rule.column).alias("failures"),
+        )
+        for rule in rules
+    ]
+    return counts.agg(F.array(*results).alias("results")).select(F.lit(table).alias("table_name"), F.inline("results"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import floor_at_zero, squared_deviations, stable_sum
+from tillhouse.operators.features import WEEK
 from tillhouse.operators.joins import join_groups
 
 BASELINE = "seasonal_naive"
@@ -21,14 +22,18 @@ def _residual() -> Column:
     return F.col("actual") - F.col("predicted").cast("double")
 
 
-def forecast_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and model: ``n_days``, the summed and the mean absolute error, and the residuals' deviation ``sigma``."""
-    total = stable_sum(F.abs(_residual()))
+def forecast_errors(predictions: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Per key and model: ``n_days``, the summed and the mean absolute error, and the residuals' deviation ``sigma``.
+
+    Only days with an actual count. ``more`` are further aggregates of the same rows.
+    """
+    total, days = stable_sum(F.abs(_residual())), F.count(_residual())
     return predictions.groupBy(*keys, "model").agg(
-        F.count("*").alias("n_days"),
+        days.alias("n_days"),
         total.alias("total_error"),
-        (total / F.count("*")).alias("mae"),
-        F.sqrt(squared_deviations(_residual()) / F.count("*")).alias("sigma"),
+        F.try_divide(total, days).alias("mae"),
+        F.sqrt(F.try_divide(squared_deviations(_residual()), days)).alias("sigma"),
+        *more,
     )
 
 
@@ -114,10 +119,15 @@ def forecast_table(backtest: DataFrame, future: DataFrame, chosen: DataFrame, ke
     else:
         paired = rows.withColumns({"chosen": chosen.select("model").scalar(), "sigma": chosen.select("sigma").scalar()})
     kept = paired.where(F.col("model").isNull() | (F.col("model") == F.col("chosen")))
-    return with_band(kept, F.col("is_future")).select(
+    return published_rows(kept.withColumn("model", F.col("chosen")), keys)
+
+
+def published_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Predictions with their ``sigma`` and ``is_future``, in the columns of the forecast table."""
+    return with_band(rows, F.col("is_future")).select(
         F.col("date").alias("forecast_date"),
         segment_name(keys).alias("segment"),
-        F.col("chosen").alias("model"),
+        "model",
         F.col("actual").alias("actual_sales"),
         F.col("predicted").alias("predicted_sales"),
         "yhat_lower",
@@ -130,3 +140,22 @@ def forecast_slice(forecast: DataFrame, future: bool) -> DataFrame:
     """The future rows of a forecast table with their bounds, or the past rows with their actuals."""
     values = ("predicted_sales", "yhat_lower", "yhat_upper") if future else ("actual_sales", "predicted_sales")
     return forecast.where(F.col("is_future") == future).select("segment", "forecast_date", "model", *values)
+
+
+def weekly_outturn(forecast: DataFrame, actuals: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and week ahead, how a banded forecast (``step``, ``date``, ``yhat``) fared against later actuals.
+
+    The baseline repeats the last week of the ``series`` that the forecast was made from.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("date", "sales")))
+    last_weeks = series.groupBy(*keys).agg(F.slice(in_order["sales"], -WEEK, WEEK).alias("last_week"))
+    actual, baseline = F.col("actual"), F.get("last_week", (F.col("step") - 1) % WEEK)
+    scored = forecast.join(actuals, [*keys, "date"]).join(last_weeks, list(keys))
+    return scored.groupBy(*keys, F.ceil(F.col("step") / WEEK).cast("int").alias("week")).agg(
+        F.count("*").alias("n_days"),
+        F.sum(actual).alias("actual_sales"),
+        F.sum("yhat").alias("predicted_sales"),
+        F.avg(F.abs(actual - F.col("yhat"))).alias("mae"),
+        F.avg(F.abs(actual - baseline)).alias("baseline_mae"),
+        F.count_if(actual.between(F.col("yhat_lower"), F.col("yhat_upper"))).alias("n_inside"),
+    )

@@ -43,12 +43,21 @@ def compare_with_baseline(forecasts: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def best_forecast_table(forecasts: DataFrame, series: DataFrame) -> DataFrame:
-    """Each store's best model on its scored days and on the days after the store's last sale."""
-    scored = scored_forecasts(forecasts, series)
-    last_days = _actuals(series, forecasts).groupBy(*STORE).agg(F.max("date").alias("last_date"))
-    future = forecasts.join(last_days, STORE).where(F.col("date") > F.col("last_date")).drop("last_date")
-    chosen = scoring.best_model(scoring.forecast_errors(scored, STORE), STORE)
-    return scoring.forecast_table(scored, future, chosen, STORE)
+    """Each store's best model on its scored days and on the days after the store's last sale.
+
+    One outer join reads both sides once. All later steps are per store, whose rows the calendar bounds.
+    """
+    last_sale = F.max(F.when(F.col("actual").isNotNull(), F.col("date"))).over(Window.partitionBy(*STORE))
+    rows = (
+        forecasts.join(_actuals(series, forecasts), STORE_DAY, "full")
+        .withColumn("is_future", F.col("date") > last_sale)
+        .where(F.col("model").isNotNull() & (F.col("actual").isNotNull() | F.col("is_future")))
+    )
+    days = F.collect_list(F.struct("date", "actual", "predicted", "is_future")).alias("days")
+    errors = scoring.forecast_errors(rows, STORE, days).where(F.col("n_days") > 0)
+    place = F.row_number().over(Window.partitionBy(*STORE).orderBy("mae", "model"))
+    best = errors.withColumn("place", place).where(F.col("place") == 1)
+    return scoring.published_rows(best.select(*STORE, "model", "sigma", F.inline("days")), STORE)
 
 
 def bottom_up_forecast(forecasts: DataFrame, series: DataFrame, stores: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.functions.dates import WEEKDAYS
 from tillhouse.operators import quality, star
 from tillhouse.operators.quality import FLAG_VALUES, AcceptedValues, NotNull, Relationship, Unique
 from tillhouse.plans.concurrency import run_together
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,7 +82,7 @@ def failed_checks(report: DataFrame) -> int:
 
 def quarantine_facts(target: Layer, facts: DataFrame, stores: DataFrame) -> None:
     """Replace ``fct_sales_clean`` by the facts that pass all checks, and ``fct_sales_quarantine`` by the rest."""
-    graded = quality.grade_facts(facts, stores)
+    graded = materialize(quality.grade_facts(facts, stores))
     clean = F.col("status") == "clean"
     tables = {"fct_sales_clean": graded.where(clean).drop("status"), "fct_sales_quarantine": graded.where(~clean)}
     run_together(target.spark, lambda name: target.replace_table(name, tables[name]), tables)
