@@ -75,7 +75,7 @@ def test_chain_lift_matches_dummy_regression(spark, request, tables):
     panel = inputs.panel(spark, data_dir).toPandas()
     expected, welch = dense_lift(panel), dense_welch(panel)
     expected["pct_lift"] = expected["coef"] / panel.sales[panel.promo == 0].mean()
-    assert_close(promotions.chain_promo_lift(spark, data_dir).first(), expected)
+    assert_close(promotions.chain_promo_lift(spark, data_dir).first(), expected | {"cohens_d": welch["cohens_d"]})
     assert_close(promotions.chain_welch_ttest(spark, data_dir).first(), welch)
     published = expected | {"welch_t": welch["tstat"], "cohens_d": welch["cohens_d"]}
     assert_close(jobs.promo_effect_job(spark, data_dir).first(), published)

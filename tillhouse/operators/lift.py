@@ -35,10 +35,11 @@ def fixed_effects_lift(panel: DataFrame, keys: Sequence[str] = (), stores: DataF
     """The promotion coefficient per key, with classical errors, a 95% interval and the full model's R².
 
     They are null if the effects determine promo or no degree of freedom remains. ``pct_lift`` is
-    the coefficient as a fraction of mean sales without promotion.
+    the coefficient as a fraction of mean sales without promotion, and ``cohens_d`` is not adjusted.
     """
     estimates = ("coef", "std_error", "tstat", "pvalue", "ci95_low", "ci95_high", "r_squared")
-    return _estimates(panel, keys, stores).select(*keys, "n_obs", *estimates, "baseline_mean", "pct_lift")
+    effect_size = cohort_statistics()["cohens_d"].alias("cohens_d")
+    return _estimates(panel, keys, stores).select(*keys, "n_obs", *estimates, "baseline_mean", "pct_lift", effect_size)
 
 
 def promo_effect(panel: DataFrame, keys: Sequence[str] = (), stores: DataFrame | None = None) -> DataFrame:

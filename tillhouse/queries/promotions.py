@@ -41,7 +41,7 @@ def chain_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's own lift, controlled for weekday, with a confidence interval."""
     lifts = lift.fixed_effects_lift(inputs.panel(spark, data_dir), ["store_key"])
-    return lifts.withColumnRenamed("store_key", "store_id")
+    return lifts.withColumnRenamed("store_key", "store_id").drop("cohens_d")
 
 
 def segment_promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
