@@ -4,12 +4,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.made_up import day
 from tests.support import assert_same_rows, rows, run_sql
 from tillhouse.models.boosting import Boosting, fit_prefixes
-from tillhouse.operators import features, forecasting, pooled
+from tillhouse.operators import features, forecasting, pooled, scoring
 from tillhouse.operators.features import MODEL_INPUTS
 from tillhouse.plans.forecast import train_pooled_model
 from tillhouse.queries import forecasts, inputs, jobs, streams
@@ -237,3 +238,44 @@ def test_holdout_rows_and_row_order_never_influence_the_pooled_model(spark, samp
     other_training, _ = pooled.split_holdout(features.supervised_features(tampered, STORE).repartition(5), facts)
     first, second = (pooled.fit_pooled(frame, Boosting(trees=4)) for frame in (training, other_training))
     assert_same_rows(pooled.predict_pooled(first, holdout), pooled.predict_pooled(second, holdout))
+
+
+def test_the_pooled_fit_receives_every_row_unrounded(spark, sample_dir, monkeypatch):
+    received, fit = [], pooled.GBTRegressor.fit
+    monkeypatch.setattr(pooled.GBTRegressor, "fit", lambda self, data: received.extend(data.collect()) or fit(self, data))
+    training = supervised_features(spark, sample_dir)
+    pooled.fit_pooled(training, Boosting(trees=1))
+    assert sorted(tuple(row.features) for row in received) == rows(training, *MODEL_INPUTS)
+
+
+def test_trees_work_on_a_series_of_only_dates_and_sales(spark, clean_dir):
+    plain, settings = inputs.store_series(spark, clean_dir).select("store_id", "date", "sales"), Boosting(trees=60)
+    backtest = forecasting.backtest_gbm(plain, STORE, 14, settings=settings)
+    assert backtest.count() == 6 * 14 and mae(backtest) < 0.3 * backtest.agg(F.avg("actual")).first()[0]
+    assert forecasting.forecast_gbm(plain, STORE, 5, settings).count() == 6 * 5
+    model = pooled.fit_pooled(features.supervised_features(plain, STORE), Boosting(trees=2))
+    assert pooled.feature_importance(spark, model).count() == len(MODEL_INPUTS) - 2
+
+
+def test_planned_demand_follows_the_plan_and_feeds_on_itself(spark, larger_dir, pooled_model):
+    demand = forecasts.planned_demand_job(spark, larger_dir, pooled_model).toPandas().sort_values("step")
+    means = demand.groupby(["open_flag", "promo"]).yhat.mean()
+    assert means[0].max() < 0.1 * means[1, 0] and means[1, 0] < means[1, 1]
+    store, series = next(item for item in long_series(spark, larger_dir).items() if item[0] in set(demand.store_id))
+    values = list(series)
+    for row in demand[demand.store_id == store].itertuples():
+        angle = 2 * np.pi * row.date.timetuple().tm_yday / 365.25
+        known = [row.date.weekday(), row.date.month, np.sin(angle), np.cos(angle), len(values), row.promo, row.open_flag]
+        score = pooled_model.stages[1].predict(Vectors.dense([np.mean(values[-7:]), np.mean(values[-28:]), *known]))
+        assert row.yhat == pytest.approx(max(np.expm1(score), 0))
+        values.append(row.yhat)
+    assert len(values) == len(series) + 42
+
+
+def test_outturn_of_a_forecast_by_week(spark):
+    steps = spark.range(1, 10).selectExpr("1 k", "int(id) step", "date_from_unix_date(9 + id) date")
+    forecast = steps.selectExpr("*", "10d yhat", "8d yhat_lower", "12d yhat_upper")
+    actuals = steps.where("step IN (1, 2, 8)").selectExpr("k", "date", "11 + step actual")
+    history = spark.range(10).selectExpr("1 k", "date_from_unix_date(id) date", "id sales")
+    outturn = scoring.weekly_outturn(forecast, actuals, history, ["k"])
+    assert rows(outturn) == [(1, 1, 2, 25, 20, 2.5, 9, 1), (1, 2, 1, 19, 10, 9, 16, 0)]

@@ -56,9 +56,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
 def test_a_long_file_is_restored_in_pieces_with_a_header_each(spark, tmp_path):
     lines = [made_up.STORE_HEADER] + [f"{store},a,a,1" for store in range(9)]
     archive = spark.createDataFrame([("big.csv", i, line) for i, line in enumerate(lines, 1)], FILE_LINES)
-    handover.write_files(archive, handover.STORE_LAYOUT, str(tmp_path / "out"), lines_per_file=4)
+    handover.RestoredFiles(archive, str(tmp_path / "out"), lines_per_piece=4).write()
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
-    assert pieces == [lines[:4], lines[:1] + lines[4:8], lines[:1] + lines[8:]]
+    assert pieces == [lines[:5], lines[:1] + lines[5:9], lines[:1] + lines[9:]]
 
 
 def test_seeding_replaces_rows_and_changes_nothing_if_files_are_missing(warehouse, tmp_path):

@@ -4,13 +4,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import forecasting, pooled, scoring
+from tillhouse.operators import feed, forecasting, pooled, scoring
 from tillhouse.operators.series import chain_series
 from tillhouse.plans.forecast import Backtest, chart_lines, run_backtest, train_pooled_model
 from tillhouse.queries import inputs
+from tillhouse.queries.calendars import planning_calendar
 from tillhouse.queries.features import segment_daily_series, supervised_features
 from tillhouse.queries.inputs import STORE
 from tillhouse.sources.folders import materialize, new_folder
+from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import Warehouse
 
 
 def backtest_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +27,14 @@ def backtest_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.backtest_gbm(inputs.store_series(spark, data_dir), STORE)
 
 
+def plain_series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``backtest_gbm`` for a chain that records only dates and sales, beside last week's value."""
+    series = materialize(inputs.store_sales(spark, data_dir))
+    baseline = forecasting.backtest_seasonal_naive(series, STORE).selectExpr(*STORE, "date", "predicted AS baseline")
+    backtest = forecasting.backtest_gbm(series, STORE).join(baseline, [*STORE, "date"])
+    return backtest.select(*STORE, "date", "fold", "actual", "baseline", "predicted")
+
+
 def backtest_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     """A walk-forward backtest of one seasonal ARIMA model per store, refitted every 14 days."""
     return forecasting.backtest_sarima(inputs.store_sales(spark, data_dir), STORE)
@@ -51,6 +62,15 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_outturn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each store's forecast from the snapshot, and score it per week ahead against the feed's latest figures."""
+    marts = Warehouse.scratch(spark).marts
+    marts.replace_table("store_forecast", forecast_future(spark, data_dir))
+    latest = feed.latest_messages(feed.stage_feed(read_table(spark, data_dir, "sales_feed")))
+    actuals = latest.selectExpr("store_key AS store_id", "sale_date AS date", "sales AS actual")
+    return scoring.weekly_outturn(marts.read("store_forecast"), actuals, inputs.store_sales(spark, data_dir), STORE)
+
+
 def recursive_weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's next 42 days from its four-week same-weekday mean, feeding forecasts back in."""
     forecast = forecasting.forecast_weekday_mean(inputs.store_sales(spark, data_dir), STORE)
@@ -98,3 +118,13 @@ def planned_promo_scenarios(spark: SparkSession, data_dir: str, model: PipelineM
 def gbm_feature_importance(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """The nine inputs of the pooled model, ranked by their share of its error reduction."""
     return pooled.feature_importance(spark, _pooled_model(spark, data_dir, model)[0])
+
+
+def planned_demand_job(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
+    """Publish each listed store's next 42 days under its planned promotions and closures, from one pooled model."""
+    warehouse = Warehouse.scratch(spark)
+    model = model or train_pooled_model(supervised_features(spark, data_dir), warehouse.artifacts)
+    plan = planning_calendar(spark, data_dir).selectExpr(*STORE, "date", "promo promo_rate", "open_flag open_stores")
+    demand = pooled.forecast_plan(model, inputs.store_sales(spark, data_dir), plan, "store_id")
+    warehouse.marts.replace_table("demand", demand.toDF("store_id", "step", "date", "promo", "open_flag", "yhat"))
+    return warehouse.marts.read("demand")

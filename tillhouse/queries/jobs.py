@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.star import sales_fact
 from tillhouse.operators.unions import labelled_union
-from tillhouse.plans import experiment, forecast, ingest, modelling, publishing
+from tillhouse.plans import experiment, forecast, incremental, ingest, modelling, publishing
 from tillhouse.plans.refresh import Refresh, TaskFailed
 from tillhouse.queries import inputs
 from tillhouse.sources.stored import read_ordered
-from tillhouse.sources.tables import small_frame
+from tillhouse.sources.tables import read_table, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 _FORECAST_COLUMNS = """
@@ -93,6 +93,27 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(spark, data_dir).marts.read("row_counts").select("object_name", "n_rows")
 
 
+def feed_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, quarantine bad facts, refresh the marts behind both gates, and total what was stored."""
+    warehouse, sources = Warehouse.scratch(spark), partial(ingest.parquet_sources, spark, data_dir)
+    incremental.load_clean_facts(warehouse, *sources().values(), read_table(spark, data_dir, "sales_feed"))
+    Refresh(warehouse, sources).run("model", "test", "forecast", "experiment", "publish")
+
+    def describe(name: str, sales: str | None) -> DataFrame:
+        if not warehouse.marts.has(name):
+            return small_frame(spark, [(None, None, None)], "n_rows bigint, total_sales bigint, coef double")
+        return warehouse.marts.read(name).agg(
+            F.count("*").alias("n_rows"),
+            (F.coalesce(F.sum(sales), F.lit(0)) if sales else F.lit(None).cast("long")).alias("total_sales"),
+            (F.max("coef") if name == "promo_effect" else F.lit(None).cast("double")).alias("coef"),
+        )
+
+    sales_columns = dict.fromkeys(("dim_store", "dim_date", "forecast_metrics", "promo_effect"))
+    sales_columns |= {"quarantine": "sales", "fct_sales": "sales", "forecast": "actual_sales"}
+    sales_columns |= {"daily_sales": "total_sales", "store_summary": "total_sales"}
+    return labelled_union("object_name", {name: describe(name, sales) for name, sales in sales_columns.items()})
+
+
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh with the quality and forecast gates enforced, and report how far it got."""
     refresh = Refresh(Warehouse.scratch(spark), partial(ingest.parquet_sources, spark, data_dir))
