@@ -74,9 +74,9 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_do_not():
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(2000, i) for i in range(1000, 1300)] + [(5000, 5000)]
-    found = connected_components(small_frame(spark, links, "left long, right long")).collect()
+    found = connected_components(small_frame(spark, links, "left long, right long").repartition(4), 40).collect()
     groups = {label: {row.node for row in found if row.component == label} for label in {row.component for row in found}}
-    assert sorted(groups.values(), key=min) == [set(range(61)), {2000, *range(1000, 1300)}]
+    assert sorted(groups.values(), key=min) == [set(range(61)), {2000, *range(1000, 1300)}, {5000}]
     assert all(label in group for label, group in groups.items())
 
 

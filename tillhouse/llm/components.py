@@ -1,35 +1,60 @@
-"""Connected components by repeated contraction (Łącki, Mirrokni and Włodarczyk 2018)."""
+"""Connected components by repeated contraction (after Kiveris et al. 2014)."""
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import mix
 from tillhouse.sources.folders import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node that ``links`` (``left``, ``right``) connects to another.
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """``node`` and ``component`` for each node of ``links`` (``left``, ``right``). One of its nodes names a component.
 
-    A component is named by one of its nodes. In each step every node takes the name of the first among itself and its
-    neighbours, in an order that is drawn anew, and nodes of one name merge. That takes a logarithmic number of steps
-    even on long chains, and no step gathers a node's neighbours in one task.
+    In each step every task contracts its own bounded portion of the links to roots, in an order that is drawn anew.
+    A node that got several roots links them for the next step. The links never become more, and a node has at most
+    one root per portion, however many neighbours it has.
     """
-    links = materialize(links.where(F.col("left") != F.col("right")))
-    labels = links.select(F.col("left").alias("node"), F.col("right").alias("component")).limit(0)
-    steps = []
-    while not links.isEmpty():
-        left, right = (F.xxhash64(F.lit(len(steps)), side) for side in ("left", "right"))
-        first = F.when(left <= right, F.col("left")).otherwise(F.col("right"))
-        ends = links.withColumn("node", F.explode(F.array("left", "right")))
-        steps.append(materialize(ends.groupBy("node").agg(F.min_by(first, F.least(left, right)).alias("component"))))
-        merged = relabel(relabel(links, "left", steps[-1]), "right", steps[-1]).where(F.col("left") != F.col("right"))
-        ordered = merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        links = materialize(ordered.distinct())
-    for step in reversed(steps):
-        labels = relabel(step, "component", labels)
-    return materialize(labels)
+    links, steps = materialize(links.select("left", "right")), []
+    while (remaining := links.count()) or not steps:
+        contract = partial(_contract, step=len(steps), limit=links_per_task)
+        found = links.coalesce(remaining // links_per_task + 1).mapInArrow(contract, "node long, root long")
+        roots = materialize(found.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
+        steps.append(roots.select("node", F.col("roots")[0].alias("component")))
+        links = roots.select(F.col("roots")[0].alias("left"), F.explode("roots").alias("right"))
+        links = links.where(F.col("left") != F.col("right"))
+    labels = reduce(lambda later, step: relabel(step, "component", later), reversed(steps))
+    return materialize(labels) if len(steps) > 1 else labels
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without a label is its own component."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("label", column)).drop("label")
+
+
+def _contract(batches: Iterator[pa.RecordBatch], step: int, limit: int) -> Iterator[pa.RecordBatch]:
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["left"].to_numpy(), batch["right"].to_numpy()]])
+        while held.shape[1] >= limit:
+            yield _roots(held[:, :limit], step)
+            held = held[:, limit:]
+    yield _roots(held, step)
+
+
+def _roots(ends: np.ndarray, step: int) -> pa.RecordBatch:
+    """For each node of these links, the first node in this step's order that they connect it to."""
+    nodes, index = np.unique_inverse(ends)
+    order = mix(mix(nodes.view(np.uint64)) + np.uint64(step)).argsort()
+    ends, root = order.argsort()[index], np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends[:, root[ends[0]] != root[ends[1]]]]
+    return pa.record_batch({"node": nodes[order], "root": nodes[order[root]]})

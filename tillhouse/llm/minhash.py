@@ -94,13 +94,22 @@ class MinHash:
         for batch, fewest in enumerate(self.fewest_matches):
             matches += (batches[left[alive], batch] == batches[right[alive], batch]).sum(axis=1)
             alive, matches = alive[matches >= fewest], matches[matches >= fewest]
+            if not len(alive):
+                break
         return alive
 
+    def first_shared_band(self, signatures: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        values = bytes_of(signatures)[0].view("<u2").reshape(-1, self.hashes)[:, : self.bands * self.band_size]
+        return (values[left] == values[right]).reshape(-1, self.bands, self.band_size).all(axis=2).argmax(axis=1)
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The shingle set itself, without hashing."""
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
+    def are_similar(self, first: set, second: set) -> bool:
+        return self.is_enough(len(first & second), len(first), len(second))
+
     def is_enough(self, common, first_size, second_size):
         """Whether sets of these sizes with ``common`` shared shingles are similar. Takes numbers, arrays or columns."""
         t = self.exact_threshold

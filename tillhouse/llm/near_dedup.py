@@ -5,11 +5,11 @@ Work on a bucket (the texts that agree on one band) must not grow with the squar
 1. Every member is tested against the bucket's most central member. That connects a group of copies in linear time.
 2. A bucket that still spans several components may hide more links. Members that share too few shingles with other
    components to have one are set aside, which is exact and clears buckets that formed around a common passage. The
-   rest are tested across components, in tiles of bounded size that emit only the pairs that survive pruning.
+   rest are tested across components, in tiles of bounded size that emit one link for each merger that they find.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from tillhouse.operators.partitioning import spread
 from tillhouse.sources.folders import materialize
 
 _CHUNK_BYTES = 1 << 20
+_SHINGLES_PER_ROW = 1000
 _PAIR = "left long, right long"
 
 
@@ -40,16 +41,16 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_ro
     sketches = materialize(_sketches(docs, minhash))
     sets = materialize(_distinct_sets(sketches))
     members = materialize(_bucket_members(sets, minhash))
-    candidates = sets.join(members.select("node").distinct(), "node").join(keyed(docs).dropDuplicates(KEY), KEY)
+    candidates = sets.join(members.select("node").distinct(), "node").join(keyed(docs), KEY)
+    candidates = candidates.withColumn("text", F.col("text").cast("binary")).dropDuplicates(KEY)
     candidates = materialize(candidates.select("node", "signature", "text"))
 
-    first = connected_components(_verify(_prune(_star_pairs(members), candidates, minhash), candidates, minhash))
-    hopeful = _hopeful_members(_open_buckets(members, first), candidates, minhash)
-    late = _verify(_tile_survivors(hopeful, candidates, minhash, tile_rows), candidates, minhash)
-    second = connected_components(relabel(relabel(late, "left", first), "right", first))
+    early = connected_components(_verify(_prune(_star_pairs(members), candidates, minhash), candidates, minhash))
+    hopeful = _hopeful_members(_open_buckets(members, early), candidates, minhash)
+    late = _tile_links(hopeful, candidates, minhash, tile_rows)
+    labels = connected_components(late.union(early.select("node", "component")))
 
-    labelled = sets.select("set_id", "rank", F.col("node").alias("component"))
-    labelled = materialize(relabel(relabel(labelled, "component", first), "component", second))
+    labelled = materialize(relabel(sets.select("set_id", "rank", F.col("node").alias("component")), "component", labels))
     lowest = materialize(labelled.groupBy("component").agg(F.min("rank").alias("lowest")))
     groups = labelled.join(lowest, "component").select("set_id", "lowest")
     component_id = F.nullif(F.coalesce("lowest", "rank"), F.lit(LAST_RANK))
@@ -74,9 +75,13 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes of buckets with company. A node's centrality is the summed size of its buckets."""
-    width = minhash.band_size * HASH_BYTES
-    bands = [F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(minhash.bands)]
+    """The nodes of buckets with company. A node's centrality is the summed size of its buckets.
+
+    A bucket's number is a hash of the band's values, and leaves the band as its remainder.
+    """
+    width, count = minhash.band_size * HASH_BYTES, minhash.bands
+    hashes = [f"shiftrightunsigned(xxhash64(substring(signature, {b * width + 1}, {width})), 2)" for b in range(count)]
+    bands = [F.expr(f"{value} DIV {count} * {count} + {band}") for band, value in enumerate(hashes)]
     members = sets.select("node", "size", F.explode(F.array(*bands)).alias("bucket"))
     crowds = materialize(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
     return members.join(crowds, "bucket").withColumn("centrality", F.sum("crowd").over(Window.partitionBy("node")))
@@ -109,9 +114,8 @@ def _verify(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFr
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=2)(minhash.shingles)
         for batch in chunks(batches, "left_text", _CHUNK_BYTES):
-            sides = (map(shingles, batch[side].cast(pa.binary()).to_pylist()) for side in ("left_text", "right_text"))
-            similar = [minhash.is_enough(len(left & right), len(left), len(right)) for left, right in zip(*sides)]
-            yield batch.select(["left", "right"]).filter(similar)
+            sides = (map(shingles, batch[side].to_pylist()) for side in ("left_text", "right_text"))
+            yield batch.select(["left", "right"]).filter(list(map(minhash.are_similar, *sides)))
 
     return _beside(pairs, candidates, "text").mapInArrow(verify, _PAIR)
 
@@ -124,11 +128,15 @@ def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """For buckets with several components: the rows, the smallest set, and the largest component with its rows."""
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("rows"), F.min("size").alias("size"))
-    largest = F.max(F.struct("rows", "component")).alias("largest")
-    buckets = parts.groupBy("bucket").agg(F.sum("rows").alias("rows"), F.min("size").alias("smallest"), largest)
-    return materialize(buckets.where(F.col("rows") > F.col("largest.rows")))
+    """For buckets with several components: the load, the smallest set, and the largest component with its load.
+
+    A member's load is 1, or more in proportion to its size if it is long.
+    """
+    load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_ROW)).alias("load")
+    parts = members.groupBy("bucket", "component").agg(load, F.min("size").alias("size"))
+    largest = F.max(F.struct("load", "component")).alias("largest")
+    buckets = parts.groupBy("bucket").agg(F.sum("load").alias("load"), F.min("size").alias("smallest"), largest)
+    return materialize(buckets.where(F.col("load") > F.col("largest.load")))
 
 
 def _hopeful_members(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -149,29 +157,44 @@ def _hopeful_members(members: DataFrame, candidates: DataFrame, minhash: MinHash
     return members.join(overlaps, "node").where(minhash.is_enough(F.col("overlap"), F.col("size"), best_partner))
 
 
-def _tile_survivors(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
+def _tile_links(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     """Test those outside a bucket's largest component (the probes) against all members of other components."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        names = ("node", "component", "size", "overlap", "outside", "probe")
-        node, component, size, overlap, outside, probe = (tile[name].to_numpy() for name in names)
-        left, right = np.flatnonzero(probe)[:, None], np.flatnonzero(~probe)[None, :]
-        possible = (component[left] != component[right]) & (~outside[right] | (node[left] < node[right]))
-        possible &= minhash.is_enough(np.minimum(overlap[left], overlap[right]), size[left], size[right])
-        left, right = (side.ravel()[index] for side, index in zip((left, right), possible.nonzero()))
-        alive = minhash.survivors(tile["signature"].combine_chunks(), left, right)
-        return pa.table({"left": node[left[alive]], "right": node[right[alive]]})
-
     def place(rows: DataFrame, own: Column, other: Column, probe: bool) -> DataFrame:
         own_block = F.pmod(F.xxhash64("node"), F.ceil(own / tile_rows))
         rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.ceil(other / tile_rows) - 1)))
         tile = F.array("bucket", own_block, "block") if probe else F.array("bucket", "block", own_block)
-        columns = ["node", "component", "size", "overlap", "outside", "signature"]
+        columns = ["node", "component", "size", "overlap", "outside"]
         return rows.select(tile.alias("tile"), F.lit(probe).alias("probe"), *columns)
 
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, minhash)
+
     members = materialize(members.drop("smallest"))
-    rows = members.join(_mixed_buckets(members), "bucket").join(candidates.select("node", "signature"), "node")
+    rows = members.join(_mixed_buckets(members), "bucket")
     rows = rows.withColumn("outside", F.col("component") != F.col("largest.component"))
-    everyone, outsiders = F.col("rows"), F.col("rows") - F.col("largest.rows")
+    everyone, outsiders = F.col("load"), F.col("load") - F.col("largest.load")
     tiles = place(rows.where("outside"), outsiders, everyone, True).union(place(rows, everyone, outsiders, False))
-    return spread(tiles, ["tile"]).groupBy("tile").applyInArrow(compare, _PAIR).distinct()
+    return spread(tiles.join(candidates, "node"), ["tile"]).groupBy("tile").applyInArrow(link, _PAIR)
+
+
+def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
+    """Verify the pairs that survive pruning, unless the tile has connected their components in the meantime."""
+    names = ("node", "component", "size", "overlap", "outside", "probe")
+    node, component, size, overlap, outside, probe = (tile[name].to_numpy().copy() for name in names)
+    left, right = np.flatnonzero(probe)[:, None], np.flatnonzero(~probe)[None, :]
+    possible = (component[left] != component[right]) & (~outside[right] | (node[left] < node[right]))
+    possible &= minhash.is_enough(np.minimum(overlap[left], overlap[right]), size[left], size[right])
+    left, right = (side.ravel()[index] for side, index in zip((left, right), possible.nonzero()))
+    signatures = tile["signature"].combine_chunks()
+    alive = minhash.survivors(signatures, left, right)
+    # A pair meets in every band that it agrees on, and is verified in the first.
+    band = tile["tile"][0].as_py()[0] % minhash.bands
+    alive = alive[minhash.first_shared_band(signatures, left[alive], right[alive]) == band]
+
+    shingles, links = cache(lambda row: minhash.shingles(tile["text"][row].as_py())), []
+    for first, second in zip(left[alive].tolist(), right[alive].tolist()):
+        if component[first] != component[second] and minhash.are_similar(shingles(first), shingles(second)):
+            component[component == component[first]] = component[second]
+            links.append((first, second))
+    return pa.table(list(node[np.array(links, int).reshape(-1, 2).T]), ["left", "right"])
