@@ -13,7 +13,7 @@ import numpy as np
 
 from tillhouse.llm.arrays import offsets_of, ranges, runs
 
-_LOOK_AHEAD = 16
+_LOOK_AHEAD = 32
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray, collections: np.ndarray) -> np.ndarray:

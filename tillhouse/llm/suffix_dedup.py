@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.documents import KEY, KEY_FIELDS, attach, keyed, merge_spans, or_empty, span_total, with_fields
+from tillhouse.llm.documents import KEY, KEY_FIELDS, attach, keyed, merge_spans, or_empty, span_total, spare_name
 from tillhouse.llm.suffix_array import suffix_arrays
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.partitioning import spread
@@ -31,11 +31,11 @@ from tillhouse.sources.folders import materialize
 _PIECE = [*KEY, "start"]
 _PIECE_FIELDS = f"{KEY_FIELDS}, start long"
 _PIECE_WINDOWS, _EXCERPT_WINDOWS, _PAGE_WINDOWS = 1 << 18, 4096, 2048
-_SCAN_BYTES, _SORT_BYTES = 1 << 17, 1 << 20
+_SCAN_BYTES, _SORT_BYTES = 1 << 17, 1 << 18
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, lane_bytes: int = 1 << 17) -> DataFrame:
-    """``docs`` with ``text`` cleaned, plus ``kept_bytes``, the input's ``n_bytes``, ``removed_spans`` and ``n_removed``.
+    """``docs`` with ``text`` cleaned, plus ``kept_bytes``, the old ``n_bytes``, ``removed_spans`` and ``n_removed``.
 
     A UTF-8 byte goes if it lies in ``min_bytes`` consecutive bytes that also start earlier: in a document with a
     smaller id, or earlier in the same one. Rows that share an id are ordered by a hash of their texts. Matches never
@@ -43,22 +43,28 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, lane_bytes: int
     cuts through. A text without removals, null included, is returned as it is.
     """
 
-    @F.arrow_udf("text string, kept_bytes binary")
+    @F.arrow_udf("text string, bytes binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = texts.cast(pa.binary()).to_pylist()
-        readable = kept.copy()
+        kept, readable = texts.cast(pa.binary()).to_pylist(), [None] * len(texts)
         for row, removed in enumerate(spans.to_pylist()):
             if removed:
                 edges = [0, *(span[end] for span in removed for end in ("start", "stop")), None]
                 parts = [kept[row][start:stop] for start, stop in zip(edges[::2], edges[1::2])]
                 kept[row], readable[row] = b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
-        fields = [pa.array(readable, pa.binary()).view(pa.string()), pa.array(kept, pa.binary()).fill_null(b"")]
-        return pa.StructArray.from_arrays(fields, ["text", "kept_bytes"])
+        fields = [pa.array(readable, pa.string()), pa.array(kept, pa.binary())]
+        return pa.StructArray.from_arrays(fields, ["text", "bytes"])
 
     spans = materialize(merge_spans(repeated_spans(docs, min_bytes, lane_bytes), "removed_spans"))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    marked = attach(docs, spans).withColumns({"n_bytes": size, "removed_spans": or_empty("removed_spans")})
-    return with_fields(marked, cut("text", "removed_spans")).withColumn("n_removed", span_total("removed_spans"))
+    # Only the texts that lose something go through Python.
+    affected, rest = F.when(F.col("removed_spans").isNotNull(), F.col("text")), spare_name("rest")
+    results = {
+        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
+        "kept_bytes": F.coalesce(F.col(rest)["bytes"], F.col("text").cast("binary"), F.lit(b"")),
+        "text": F.coalesce(F.col(rest)["text"], "text"),
+        "removed_spans": or_empty("removed_spans"),
+    }
+    cleaned = attach(docs, spans).withColumn(rest, cut(affected, "removed_spans")).withColumns(results).drop(rest)
+    return cleaned.withColumn("n_removed", span_total("removed_spans"))
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 100, lane_bytes: int = 1 << 17) -> DataFrame:
@@ -146,7 +152,7 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
 
 
 def _judge(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The repeated stretches without their bytes, and with their bytes those that came first in a split owner's lane."""
+    """The repeated stretches without their bytes, and with their bytes those that came first in a split lane."""
     for batch in _whole_lanes(batches):
         data, offsets = arrays.bytes_of(batch["data"])
         lanes = arrays.offsets_of(arrays.runs(batch["lane"].to_numpy())[1])
