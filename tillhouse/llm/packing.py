@@ -23,7 +23,7 @@ from tillhouse.sources.folders import materialize
 from tillhouse.sources.tables import small_frame
 
 ID_BYTES = 4
-_CHUNK_BYTES = 24 << 20
+_CHUNK_BYTES = 8 << 20
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -74,8 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     numbered = numbered.withColumn(number, F.col(before) + within)
 
     schema = ", ".join(f"{field} long" for field in Placement._fields)
-    plan = small_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema).select(F.struct("*").alias(place))
-    at = F.col(place)
+    plan = small_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema)
+    plan, at = plan.select(F.struct("*").alias(place)), F.col(place)
     nth = F.col(number) - at["first"]
     placed = numbered.join(F.broadcast(plan), (F.col("length") == at["length"]) & (nth >= 0) & (nth < at["pieces"]))
     return placed.withColumns({

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import bytes_of, lists_of, offsets_of
@@ -11,13 +12,14 @@ from tillhouse.llm.arrays import bytes_of, lists_of, offsets_of
 # First UTF-8 bytes of all Unicode white space and ASCII control characters.
 _MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 48 << 20
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level BPE never joins bytes across the start of a word, so each distinct word of a batch is encoded only
-    once. Other kinds of tokenizer get the whole texts.
+    A byte-level BPE never joins bytes across the start of a word, so a word is encoded once and then remembered,
+    up to a fixed amount of memory. Other kinds of tokenizer get the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -33,6 +35,7 @@ class Encoder:
         sizes |= {number: len(content) for number, content in added.items()}
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
         self._token_bytes[list(sizes)] = list(sizes.values())
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts."""
@@ -41,19 +44,37 @@ class Encoder:
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        is_cut[:-2] = self._may_cut(data[:-1], data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _may_cut(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether a token surely starts at a byte, given that byte and the next."""
+        return ((first == ord(" ")) | (first == ord("\n"))) & self._starts_word[second]
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), self._encode_each([])
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        return self._ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words that begin at a safe cut are encoded many to a string, and told apart again by their tokens' bytes."""
         data, offsets = bytes_of(words)
         second = data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
-        joins_previous = (data[offsets[:-1]] == ord(" ")) & self._starts_word[second]
+        joins_previous = self._may_cut(data[offsets[:-1]], second)
         joins_previous[::_WORDS_PER_CALL] = False
         cuts = [*offsets[:-1][~joins_previous], len(data)]
         ids = self._encode_each([data[start:stop].tobytes().decode() for start, stop in zip(cuts, cuts[1:])]).flatten()
