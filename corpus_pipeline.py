@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
-from tillhouse.llm.near_dedup import group_near_duplicates
+from tillhouse.llm.near_dedup import keep_first_of_groups
 from tillhouse.llm.packing import pack_pieces
 from tillhouse.llm.queries import checked_pieces, flag_toxic, read_corpus_table
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
@@ -25,8 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and that once if its row repeats."""
-    kept = group_near_duplicates(_wrapped(docs)).where("kept")
-    return kept.select("row.*").dropDuplicates(["doc_id", "text"])
+    return keep_first_of_groups(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def attach(docs: DataFrame, results: DataFrame, on: Mapping[str, Column] | None
     return rows.join(results.withColumnsRenamed(spare), list(spare.values()), "left").drop(*spare.values())
 
 
+def restrict(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each document in ``keys``. Repeats are dropped within the join's own shuffle."""
+    spare = {name: spare_name(name) for name in KEY}
+    rows, on = docs.withColumns({spare[name]: column for name, column in key_columns().items()}), list(spare.values())
+    return rows.join(keys.withColumnsRenamed(spare), on, "left_semi").dropDuplicates(on).drop(*on)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """``rows`` with each field of ``struct`` as a column."""
     name = spare_name("fields")

@@ -35,6 +35,19 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_ro
     Similar texts are linked, and ``component_id`` is the smallest id that a document reaches over links, its own
     included. ``kept`` marks the rows with that id, so repeats of a kept row are all kept. A text without words is
     linked to nothing. A row without an id is kept only if no row of its group has one.
+    """
+    component_id = F.nullif("lowest", F.lit(LAST_RANK)).alias("component_id")
+    results = _groups(docs, minhash, tile_rows).select(*KEY, F.col("size").alias("n_shingles"), component_id)
+    return attach(docs, results).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_first_of_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 256) -> DataFrame:
+    """The rows that ``group_near_duplicates`` marks as kept, with their own columns only and without repeats."""
+    return restrict(docs, _groups(docs, minhash, tile_rows).where(F.col("rank") == F.col("lowest")))
+
+
+def _groups(docs: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
+    """Each document's key, the ``size`` of its set and the ``lowest`` rank in its group.
 
     Aggregates are stored before they are joined back, which lets adaptive execution split the joins' hot keys.
     """
@@ -50,13 +63,12 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_ro
     late = _tile_links(hopeful, candidates, minhash, tile_rows)
     labels = connected_components(late.union(early.select("node", "component")))
 
-    labelled = materialize(relabel(sets.select("set_id", "rank", F.col("node").alias("component")), "component", labels))
+    labelled = sets.select("set_id", "rank", F.col("node").alias("component"))
+    labelled = materialize(relabel(labelled, "component", labels))
     lowest = materialize(labelled.groupBy("component").agg(F.min("rank").alias("lowest")))
     groups = labelled.join(lowest, "component").select("set_id", "lowest")
-    component_id = F.nullif(F.coalesce("lowest", "rank"), F.lit(LAST_RANK))
     results = sketches.drop("signature").distinct().join(groups, "set_id", "left")
-    results = results.select(*KEY, F.col("size").alias("n_shingles"), component_id.alias("component_id"))
-    return attach(docs, results).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return results.select(*KEY, "size", F.coalesce("lowest", "rank").alias("lowest"))
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
