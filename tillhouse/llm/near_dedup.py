@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import chunks
 from tillhouse.llm.components import connected_components, relabel
-from tillhouse.llm.documents import KEY, KEY_FIELDS, LAST_RANK, attach, keyed
+from tillhouse.llm.documents import KEY, KEY_FIELDS, LAST_RANK, attach, keyed, restrict
 from tillhouse.llm.minhash import HASH_BYTES, MinHash
 from tillhouse.operators.partitioning import spread
 from tillhouse.sources.folders import materialize
