@@ -45,7 +45,8 @@ def results(frame: DataFrame) -> list[dict]:
 
 
 def spans_of(places: set[int]) -> list[dict[str, int]]:
-    starts, stops = sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places)
+    starts = sorted(p for p in places if p - 1 not in places)
+    stops = sorted(p + 1 for p in places if p + 1 not in places)
     return [{"start": start, "stop": stop} for start, stop in zip(starts, stops)]
 
 

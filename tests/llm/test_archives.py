@@ -62,7 +62,8 @@ def test_both_versions_become_equivalent_warc_records(spark, tmp_path):
 
     captures = list_captures(warc, server=http_header("server")).collect()
     assert {row.server for row in captures} == {"café"}
-    assert sorted((row.url, row.record_type, row.payload_bytes, row.original and row.original.url) for row in captures) == [
+    listed = [(row.url, row.record_type, row.payload_bytes, row.original and row.original.url) for row in captures]
+    assert sorted(listed) == [
         ("http://a.test/edge", "response", 100, None),
         ("http://a.test/edge", "revisit", 100, "http://a.test/edge"),
         ("http://a.test/empty", "response", 0, None),

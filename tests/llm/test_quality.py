@@ -58,14 +58,16 @@ def test_statistics_and_verdicts_depend_on_the_source(spark):
     for row in found:
         assert {name: row[name] for name in STATISTICS} == plain_statistics(row["text"] or "")
         assert row["base_failed"] == (row["n_words"] < 50 or 2 * row["n_repeat_words"] > row["n_words"])
-        assert row["kept"] == planted.get((row["doc_id"], row["text"], row["lang"], row["source"]), not row["base_failed"])
+        given = row["doc_id"], row["text"], row["lang"], row["source"]
+        assert row["kept"] == planted.get(given, not row["base_failed"])
 
 
 def test_estimate_ignores_a_fifth_of_outliers(spark):
     chance, covariance = np.random.default_rng(0), np.array([[400.0, 300, 0], [300, 400, 50], [0, 50, 100]])
     clean, far = chance.multivariate_normal([10, 20, 30], covariance, 4000), chance.normal([70, -40, 30], 5, (1000, 3))
     points = [("mixed", list(x)) for x in [*clean, *far]] + [("constant", [1.0, 2.0, 3.0])] * 5
-    fitted = {row.cohort: row for row in fit_mcd(small_frame(spark, points, "cohort string, x array<double>"), 3).collect()}
+    models = fit_mcd(small_frame(spark, points, "cohort string, x array<double>"), 3)
+    fitted = {row.cohort: row for row in models.collect()}
     np.testing.assert_allclose(fitted["mixed"].mean, clean.mean(axis=0), atol=0.5)
     np.testing.assert_allclose(np.linalg.inv(np.reshape(fitted["mixed"].precision, (3, 3))), np.cov(clean.T), atol=35)
     np.testing.assert_allclose(fitted["constant"].precision, np.eye(3).ravel(), atol=1e-9)

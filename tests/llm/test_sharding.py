@@ -24,7 +24,8 @@ def assert_cut_at_equal_targets(placed, shards):
 def test_odd_rows_and_one_that_repeats_across_shards(spark):
     texts = [*ODD_TEXTS, *(text(seed, seed % 50) for seed in range(300))]
     given = [*enumerate(texts), *[(150, text(1, 30))] * 200, (150, "tie"), (None, "no id"), (None, None)]
-    placed = results(assign_shards(documents(spark, given).withColumn("slot", F.lit("old")), 7, ["doc_id"], stored_size()))
+    docs = documents(spark, given).withColumn("slot", F.lit("old"))
+    placed = results(assign_shards(docs, 7, ["doc_id"], stored_size()))
     assert sorted(repr((row["doc_id"], row["text"])) for row in placed) == sorted(map(repr, given))
     assert_cut_at_equal_targets([row | {"size": len((row["text"] or "").encode()) + 8} for row in placed], 7)
 

@@ -4,6 +4,7 @@ Operators on documents read the columns ``doc_id`` and ``text`` and follow the s
 
 * A null text is an empty text, and an empty table gives an empty result.
 * Other columns pass through. One that has the name of a result column is replaced by it.
-* Repeated rows are one document: each gets the same result, and none counts as a copy of the others.
+* In filtering and de-duplication, repeated rows are one document:
+  each gets the same result, and none counts as a copy of the others.
 * Rows that share an id but differ in text are judged separately. A null id ranks after all other ids.
 """

@@ -81,7 +81,8 @@ def _describe(arc: DataFrame, min_revisit_bytes: int, order: Column | None) -> D
         .otherwise("resource")
     )
     iso = F.regexp_replace(F.rpad("date", 14, "0"), r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")
-    date = _unless_damaged(F.when(iso.try_cast("timestamp").isNotNull(), iso).otherwise(_fail(F.lit("impossible date"))))
+    is_real = iso.try_cast("timestamp").isNotNull()
+    date = _unless_damaged(F.when(is_real, iso).otherwise(_fail(F.lit("impossible date"))))
     records = arc.select(
         *("file", "offset", "ip", "content_type", "status", "checksum", "location", "http_head", "payload"),
         F.replace("url", F.lit(" "), F.lit("%20")).alias("url"),
@@ -99,7 +100,8 @@ def _serialize(records: DataFrame) -> DataFrame:
     revisits = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
     is_capture = F.col("kind") != "warcinfo"
     block = F.when(revisits, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
-    media_type = F.when(F.col("content_type").contains("/"), F.col("content_type")).otherwise("application/octet-stream")
+    declared = F.col("content_type")
+    media_type = F.when(declared.contains("/"), declared).otherwise("application/octet-stream")
     headers = {
         "WARC-Type": F.when(revisits, "revisit").otherwise(F.col("kind")),
         "WARC-Record-ID": F.col("record_id"),

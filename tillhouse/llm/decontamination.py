@@ -128,7 +128,8 @@ def _extend(seeds: DataFrame, items: DataFrame) -> DataFrame:
     to_right = _agreeing(_words("after"), _words("item_after"))
     return (
         seeds.join(contexts.distinct(), on)
-        .withColumns({"start": F.col("position") - to_left, "stop": F.col("position") + F.size(_words("gram")) + to_right})
+        .withColumn("start", F.col("position") - to_left)
+        .withColumn("stop", F.col("position") + F.size(_words("gram")) + to_right)
         .where(F.col("stop") - F.col("start") >= F.col("window"))
         .select(*KEY, "item_id", "start", "stop")
     )

@@ -31,7 +31,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def extract(markup: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "") for page in markup], pa.string())
 
-    return pages.withColumn("text", extract(F.make_valid_utf8(html))).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = pages.withColumn("text", extract(F.make_valid_utf8(html)))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str) -> str:

@@ -1,4 +1,4 @@
-"""Rejecting documents whose text statistics are far from those of their language and source. No Python runs in tasks."""
+"""Rejecting documents whose text statistics are far from those of their language and source, without Python tasks."""
 
 import re
 import string
@@ -73,6 +73,7 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     split = texts.withColumns({"words": F.regexp_extract_all("text", F.lit(r"\S+"), 0), "lines": lines})
+    covered = F.flatten(F.transform("repeats", lambda at: F.sequence(at, at + 2)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -81,7 +82,7 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         "n_other": F.regexp_count("text", F.lit(f"[{re.escape(string.digits + string.punctuation)}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.size(F.array_distinct(F.flatten(F.transform("repeats", lambda at: F.sequence(at, at + 2))))),
+        "n_repeat_words": F.size(F.array_distinct(covered)),
     }
     others = [name for name in texts.columns if name != "text"]
     return _find_repeats(split).select(*others, *(counts[name].cast("long").alias(name) for name in STATISTICS))

@@ -8,8 +8,8 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
@@ -21,7 +21,9 @@ links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 75 * (x.size + y.size - common)
 ),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, b FROM reached JOIN links ON other = a),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+),
 components AS (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
 SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM texts JOIN components USING (doc_id) LEFT JOIN sizes USING (doc_id)
@@ -33,7 +35,8 @@ WITH split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
 items AS (SELECT id, words, least(len(words), 13) AS size FROM split WHERE is_item AND len(words) > 0),
 item_windows AS (

@@ -140,7 +140,8 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], fol
     """The sampled documents' ``text``, their labels as ``truth``, and a ``fold`` that equal texts share."""
     truth = F.array(*(F.max(F.col(name).cast("boolean")) for name in categories)).alias("truth")
     known = labels.groupBy("doc_id").agg(truth).where(F.forall("truth", F.isnotnull))
-    sample = materialize(known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(most))
+    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    sample = materialize(known.orderBy(F.xxhash64("doc_id")).limit(most))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "truth").agg(F.make_valid_utf8(F.max("text")).alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -171,7 +172,7 @@ def _telling_terms(examples: DataFrame, categories: int, folds: int, most: int)
         return F.expr(f"struct({number} AS category, {held_out} AS held_out, {strength} AS evidence)")
 
     counted = {"all": "true"} | {f"yes{number}": f"truth[{number}]" for number in range(categories)}
-    cells = {f"{kind}_{fold}": f"double({flag} AND fold = {fold})" for kind, flag in counted.items() for fold in range(folds)}
+    cells = {f"{kind}_{k}": f"double({flag} AND fold = {k})" for kind, flag in counted.items() for k in range(folds)}
     marked = examples.selectExpr("text", *(f"{cell} AS {name}" for name, cell in cells.items()))
     summed = [F.sum(name).alias(name) for name in cells]
     totals = marked.agg(*summed).first()
