@@ -106,7 +106,8 @@ def parse_lines(lines: DataFrame, layout: Layout, column: str = "line_text") ->
 
 def fields_of(text: Column, layout: Layout) -> Column:
     """A line's fields as they are written, quotes included, or null unless it has the layout's shape."""
-    return F.when(_is_well_formed(text, layout), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")))
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(_is_well_formed(text, layout), fields)
 
 
 def _is_well_formed(text: Column, layout: Layout) -> Column:
@@ -220,7 +221,8 @@ class RestoredFiles:
             names = [field.header for field in headerless]
             is_header = F.arrays_overlap(_names_in(first), F.lit(names))
             first = F.when(is_header, first).otherwise(",".join(names))
-        lines = self.archive.withColumn("piece", F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / self.lines_per_piece))
+        piece = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / self.lines_per_piece)
+        lines = self.archive.withColumn("piece", piece)
         files = lines.groupBy("file_name").agg(first.alias("line_text"), F.collect_set("piece").alias("pieces"))
         headers = files.select("file_name", F.explode("pieces").alias("piece"), F.lit(1).alias("line_no"), "line_text")
         (
