@@ -87,3 +87,5 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         if batch.num_rows:
             for first, count in zip(*runs(bytes_of(batch[column])[1][:-1] // size)):
                 yield batch.slice(first, count)
+            # Python workers outlive their tasks, and Arrow would keep the peak memory of each for good.
+            pa.default_memory_pool().release_unused()

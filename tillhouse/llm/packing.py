@@ -23,7 +23,7 @@ from tillhouse.sources.folders import materialize
 from tillhouse.sources.tables import small_frame
 
 ID_BYTES = 4
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -47,6 +47,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
             data = byte_strings(ids.view(np.uint8), (offsets[row] + row + start) * ID_BYTES, (stop - start) * ID_BYTES)
             columns = {"piece": piece.astype(np.int32), "start": start, "length": stop - start, "ids": data}
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row)} | columns)
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -70,8 +72,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     # Numbering within input partitions spreads the most frequent length, that of full pieces, over all tasks.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(block)) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", block).orderBy(arrival)) - 1
-    numbered = stored.join(counts.select("length", block, earlier.alias(before)), ["length", block])
-    numbered = numbered.withColumn(number, F.col(before) + within)
+    # Hashing the counts spares the pieces, which carry their tokens, a second sort.
+    firsts = counts.select("length", block, earlier.alias(before)).hint("shuffle_hash")
+    numbered = stored.join(firsts, ["length", block]).withColumn(number, F.col(before) + within)
 
     schema = ", ".join(f"{field} long" for field in Placement._fields)
     plan = small_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema)

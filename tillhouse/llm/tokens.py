@@ -12,7 +12,7 @@ from tillhouse.llm.arrays import bytes_of, lists_of, offsets_of
 # First UTF-8 bytes of all Unicode white space and ASCII control characters.
 _MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 256
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 
 class Encoder:
