@@ -3,8 +3,12 @@
 Categories are predicted in order, and each model sees the probabilities of the earlier ones beside the text. During
 training these come from models that did not see the document, since in-sample probabilities are better than any that
 scoring will get, and later models would learn to trust them too much.
+
+A model reads how often each term is used in a passage of the text. Rounding that up keeps a single abusive word
+visible in the longest text, while a term that a long text has only by chance still weighs less than a frequent one.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +25,10 @@ from tillhouse.llm.words import BETWEEN_SPACES, LOWER_WITHOUT_PUNCTUATION, Words
 from tillhouse.sources.folders import materialize
 
 _CHUNK_BYTES = 1 << 20
-_STEM_BYTES, _ENDING_BYTES = 4, 2
+_STEM_BYTES, _ENDING_BYTES = (4, 6, 8), 2
+_PASSAGE_WORDS, _MOST_USES = 200, 4
+# A model's input by a term's uses per passage: each further use adds less.
+_INPUT_BY_USES = np.sqrt(np.linspace(0, 1, _MOST_USES + 1, dtype="f4"))
 # The likelihood-ratio statistic that one in a thousand unrelated terms reaches by chance.
 _MIN_EVIDENCE = 10.8
 _NO_FOLD = -1
@@ -36,12 +43,14 @@ class Link:
     intercept: float
 
     @classmethod
-    def fit(cls, columns: np.ndarray, present: np.ndarray, earlier: np.ndarray, labels: np.ndarray, penalty: float):
-        return cls(columns, *fit_logistic(np.hstack([present[:, columns], earlier], dtype="f4"), labels, penalty))
+    def fit(cls, columns: np.ndarray, uses: np.ndarray, earlier: np.ndarray, labels: np.ndarray, penalty: float):
+        inputs = np.hstack([_INPUT_BY_USES[uses[:, columns]], earlier], dtype="f4")
+        return cls(columns, *fit_logistic(inputs, labels, penalty))
 
-    def predict(self, present: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    def predict(self, uses: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         own, chained = np.split(self.weights, [len(self.columns)])
-        return sigmoid(np.einsum("ij,j->i", present[:, self.columns], own) + earlier @ chained + self.intercept)
+        from_text = np.einsum("ij,j->i", _INPUT_BY_USES[uses[:, self.columns]], own)
+        return sigmoid(from_text + earlier @ chained + self.intercept)
 
 
 @dataclass(frozen=True)
@@ -60,10 +69,10 @@ class ClassifierChain:
         @F.arrow_udf("array<double>")
         def probabilities(texts: pa.Array) -> pa.Array:
             rows = []
-            for present in _presence(texts, self.vocabulary):
-                found = np.empty((len(present), 0))
+            for uses in _uses(texts, self.vocabulary):
+                found = np.empty((len(uses), 0))
                 for link in self.links.values():
-                    found = np.column_stack([found, link.predict(present, found)])
+                    found = np.column_stack([found, link.predict(uses, found)])
                 rows.extend(found)
             return pa.array(rows, pa.list_(pa.float64()))
 
@@ -86,7 +95,7 @@ def fit_chain(
 
     It learns from at most ``max_labelled`` documents, chosen by a hash of their ids among those with all categories
     labelled. Where label rows disagree, 1 wins. Spark finds for each model the ``max_terms`` terms that its own
-    training rows tie most strongly to its category. One bit per such term and sampled document is then collected for
+    training rows tie most strongly to its category. One byte per such term and sampled document is then collected for
     the regressions, whose ridge is ``penalty``. A category whose labels are all alike is predicted as that value, and
     without labels every probability is 0.
     """
@@ -95,7 +104,7 @@ def fit_chain(
     examples = materialize(_examples(docs, labels, categories, folds, max_labelled))
     terms = _telling_terms(examples, len(categories), folds, max_terms)
     vocabulary = np.unique(np.array([term for chosen in terms.values() for term in chosen], np.int64))
-    fold, truth, present = _design(examples, vocabulary, len(categories))
+    fold, truth, uses = _design(examples, vocabulary, len(categories))
 
     links, earlier = {}, np.empty((len(fold), 0))
     for number, category in enumerate(categories):
@@ -103,37 +112,47 @@ def fit_chain(
         # Nothing reads the last category's probabilities during training.
         for held_out in [*range(folds if category != categories[-1] else 0), _NO_FOLD]:
             columns, seen = np.searchsorted(vocabulary, terms.get((number, held_out), [])), fold != held_out
-            links[category] = Link.fit(columns, present[seen], earlier[seen], truth[seen, number], penalty)
-            out_of_fold[~seen] = links[category].predict(present[~seen], earlier[~seen])
+            links[category] = Link.fit(columns, uses[seen], earlier[seen], truth[seen, number], penalty)
+            out_of_fold[~seen] = links[category].predict(uses[~seen], earlier[~seen])
         earlier = np.column_stack([earlier, out_of_fold])
     return ClassifierChain(vocabulary, links)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every term's text and hash. Terms are lower-case words, their beginnings, and word endings as they are written.
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every term's text and hash, and each text's number of words.
 
-    Beginnings let a model recognise forms of a word that it has not seen, and endings show shouting and symbols.
+    Terms are lower-case words, their beginnings, and word endings as they are written. Beginnings let a model
+    recognise forms of a word that it has not seen, and endings show shouting and symbols.
     """
     plain, written = Words.split(pc.utf8_lower(texts), LOWER_WITHOUT_PUNCTUATION), Words.split(texts, BETWEEN_SPACES)
-    stems = _leading_bytes(plain, plain.starts[:-1], _STEM_BYTES)
-    endings = _leading_bytes(written, np.maximum(written.starts[1:] - 1 - _ENDING_BYTES, written.starts[:-1]), 8)
-    rows = [np.arange(len(texts)).repeat(words.counts) for words in (plain, plain, written)]
-    return np.concatenate(rows), np.concatenate([plain.hashes, mix(stems), mix(~endings)]).view(np.int64)
-
-
-def _leading_bytes(words: Words, starts: np.ndarray, most: int) -> np.ndarray:
-    """For each word, up to ``most`` of its bytes from ``starts`` on, as one number."""
-    sizes = np.minimum(words.starts[1:] - 1 - starts, most).astype(np.uint64)
+    endings = _leading_bytes(written, np.maximum(written.starts[1:] - 1 - _ENDING_BYTES, written.starts[:-1]))
+    rows = [np.arange(len(texts)).repeat(words.counts) for words in (plain, written)]
+    terms, beginnings = [plain.hashes, mix(~endings)], eight_bytes(plain.data)[plain.starts[:-1]]
+    for size in _STEM_BYTES:
+        long_enough = np.diff(plain.starts) > size
+        rows.append(rows[0][long_enough])
+        terms.append(mix(beginnings[long_enough] << (64 - 8 * size)))
+    return np.concatenate(rows), np.concatenate(terms).view(np.int64), plain.counts
+
+
+def _leading_bytes(words: Words, starts: np.ndarray) -> np.ndarray:
+    """For each word, up to eight of its bytes from ``starts`` on, as one number."""
+    sizes = np.minimum(words.starts[1:] - 1 - starts, 8).astype(np.uint64)
     return eight_bytes(words.data)[starts] << (64 - 8 * sizes)
 
 
-def _presence(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
-    """For successive portions of the texts, which terms of the vocabulary each has."""
+def _uses(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
+    """For successive portions of the texts, the uses per passage of each term of the vocabulary, rounded up."""
     for batch in chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES):
-        rows, terms = _terms(batch["text"])
-        present = np.zeros((len(batch), len(vocabulary) + 1), bool)
-        present[rows, pc.index_in(terms, pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()] = True
-        yield present[:, :-1]
+        rows, terms, words = _terms(batch["text"])
+        columns = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        known = columns >= 0
+        cells, counts = np.unique_counts(rows[known] * len(vocabulary) + columns[known])
+        row, column = np.divmod(cells, len(vocabulary))
+        per_passage = -(-counts * _PASSAGE_WORDS // np.maximum(words[row], _PASSAGE_WORDS))
+        uses = np.zeros((len(batch), len(vocabulary)), np.uint8)
+        uses[row, column] = np.minimum(per_passage, _MOST_USES)
+        yield uses
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, most: int) -> DataFrame:
@@ -153,7 +172,7 @@ def _telling_terms(examples: DataFrame, categories: int, folds: int, most: int)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", _CHUNK_BYTES):
-            rows, terms = _terms(batch["text"])
+            rows, terms, _ = _terms(batch["text"])
             coded = pa.array(terms).dictionary_encode()
             pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows)
             term, row = np.divmod(pairs[runs(pairs)[0]], len(batch))
@@ -193,14 +212,14 @@ def _telling_terms(examples: DataFrame, categories: int, folds: int, most: int)
 
 
 def _design(examples: DataFrame, vocabulary: np.ndarray, categories: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The examples' folds, labels and present terms, in the order of their ids."""
+    """The examples' folds, labels and uses of terms, in the order of their ids."""
 
     @F.arrow_udf("binary")
-    def as_bits(texts: pa.Array) -> pa.Array:
-        rows = (row for present in _presence(texts, vocabulary) for row in np.packbits(present, axis=1))
-        return pa.array([row.tobytes() for row in rows], pa.binary())
+    def packed(texts: pa.Array) -> pa.Array:
+        rows = (row.tobytes() for uses in _uses(texts, vocabulary) for row in uses)
+        return pa.array([zlib.compress(row, 1) for row in rows], pa.binary())
 
-    table = examples.select("doc_id", "fold", "truth", as_bits("text").alias("bits")).toArrow().sort_by("doc_id")
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(vocabulary) // 8))
+    table = examples.select("doc_id", "fold", "truth", packed("text").alias("uses")).toArrow().sort_by("doc_id")
+    uses = np.frombuffer(b"".join(map(zlib.decompress, table["uses"].to_pylist())), np.uint8)
     truth = np.array(table["truth"].to_pylist(), float).reshape(len(table), categories)
-    return table["fold"].to_numpy(), truth, np.unpackbits(bits, axis=1, count=len(vocabulary)).view(bool)
+    return table["fold"].to_numpy(), truth, uses.reshape(len(table), len(vocabulary))
