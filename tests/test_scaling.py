@@ -98,6 +98,10 @@ def test_facts_are_scanned_once_and_shuffled_no_more_than_needed(spark, sample_d
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_recent_days_finds_the_latest_date_without_a_second_scan(spark, sample_dir):
+    assert plan_of(reports.recent_days(spark, sample_dir)).count("FileScan") == 1
+
+
 @pytest.fixture
 def written_plans(monkeypatch, configure):
     """The plan behind each table that the test writes."""

@@ -83,8 +83,8 @@ def monthly_sales(daily: DataFrame) -> DataFrame:
 
 def recent_days(daily: DataFrame, days: int = 120) -> DataFrame:
     """Daily sales from ``days`` before the latest date up to it, both ends included."""
-    first = daily.agg(F.date_sub(F.max("date_day"), days)).scalar()
-    return daily.where(F.col("date_day") >= first).select("date_day", "total_sales")
+    age = F.datediff(F.max("date_day").over(Window.partitionBy()), "date_day")
+    return daily.select("date_day", "total_sales", age.alias("age")).where(F.col("age") <= days).drop("age")
 
 
 def top_stores(summary: DataFrame, n: int = 20) -> DataFrame:
