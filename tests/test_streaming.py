@@ -15,7 +15,7 @@ from tillhouse.plans.incremental import DailyReport, FactTable
 from tillhouse.queries import inputs, modelling_sql, reports_sql, streams, streams_sql
 from tillhouse.sources.tables import FEED, SALES, read_table
 from tillhouse.sources.versions import VersionedTable
-from tillhouse.streaming import forecasts, reports
+from tillhouse.streaming import feed, forecasts, reports
 from tillhouse.streaming.runner import replay
 
 STREAMS = {
@@ -50,6 +50,25 @@ def test_applying_every_batch_twice_changes_nothing(spark, awkward_dir, monkeypa
     assert seen == [0, 1, 2, 3]
 
 
+def test_the_message_log_is_compacted_and_survives_a_stop_half_way(spark, sample_dir, tmp_path, monkeypatch):
+    first = spark.createDataFrame(read_table(spark, sample_dir, "sales_feed").limit(1).toArrow(), FEED)
+    batches = [stage_feed(first.withColumn("feed_id", F.lit(number).cast("long"))) for number in range(3)]
+    job = feed.ingest_feed(first, str(tmp_path), compact_every=2)
+    job.apply_batch(batches[0], 0)
+    job.apply_batch(batches[1], 1)
+
+    def lose_the_week(staged):
+        staged.limit(0).write.parquet(str(next(tmp_path.glob("messages/rows/part=*"))), mode="overwrite")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(job.table, "replace_partitions", lose_the_week)
+        job.apply_batch(batches[2], 2)
+    job.apply_batch(batches[2], 2)
+    assert rows(job.table.read().select("feed_id")) == [(0,), (1,), (2,)]
+    assert len(list(tmp_path.glob("messages/rows/*/*.parquet"))) == 1
+
+
 def test_a_batch_writes_only_its_own_stores(spark, tmp_path):
     everyone, few = (spark.createDataFrame([sale(store, 0, 10) for store in range(n)], SALES) for n in (500, 30))
     job = forecasts.maintain_next_day_features(everyone, str(tmp_path))

@@ -1,5 +1,6 @@
 """Parquet tables that jobs keep up to date, and extracts that keep their row order."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -11,6 +12,8 @@ from tillhouse.sources.tables import small_frame
 
 _PART = "part"
 _STATE, _READY = "_STATE", "ready"
+# Spark names all files of one write after the same UUID.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 class StoredTable:
@@ -79,8 +82,7 @@ class PartitionedTable(StoredTable):
         Spark's partition overwrite is not atomic, so the merged rows are staged first. If the job
         stops while publishing them, the next merge finishes that work and no stored row is lost.
         """
-        for interrupted in self._unpublished_stages():
-            self._publish(interrupted)
+        self.recover()
         changes.persist()
         try:
             touched = self.partitions_of(changes)
@@ -90,6 +92,21 @@ class PartitionedTable(StoredTable):
             changes.unpersist()
         return touched
 
+    def compact(self, partitions: Sequence[str], max_writes: int) -> None:
+        """Rewrite into few files those of ``partitions`` that have files from more than ``max_writes`` writes.
+
+        The rows are staged as in ``merge``, so a job that compacts must ``recover`` before it reads or appends.
+        """
+        for partition in partitions:
+            files = StoragePath(self.spark, f"{self.path}/{_PART}={partition}").names()
+            if len({found[1] for name in files if (found := _WRITE_ID.match(name))}) > max_writes:
+                self._stage_and_publish(self.read_partitions([partition]).hint("rebalance"))
+
+    def recover(self) -> None:
+        """Finish publishing the rows that a stopped job had staged."""
+        for interrupted in self._unpublished_stages():
+            self._publish(interrupted)
+
     def _stage_and_publish(self, rows: DataFrame) -> None:
         stage = OwnFolder(self.spark, str(self._staging))
         rows.write.parquet(str(stage))

@@ -18,17 +18,21 @@ from tillhouse.operators.star import MEASURES
 from tillhouse.sources.stored import PartitionedTable
 from tillhouse.streaming.runner import StreamJob
 
+_COMPACT_EVERY = 32
 _HOURLY_FAULTS = """
     hour_start timestamp, n_messages bigint, n_unknown_store bigint, n_null_sales bigint,
     n_bad_flag bigint, n_late bigint
 """
 
 
-def ingest_feed(stream: DataFrame, folder: str) -> StreamJob:
-    """Append each staged message exactly once, however often or late it is delivered."""
+def ingest_feed(stream: DataFrame, folder: str, compact_every: int = _COMPACT_EVERY) -> StreamJob:
+    """Append each staged message exactly once, however often or late it is delivered.
+
+    A week's small files are merged once more than ``compact_every`` batches have added to them.
+    """
     staged = stage_feed(stream)
     log = _message_log(staged, folder)
-    return StreamJob(staged, lambda batch, _: _append_unseen(log, batch), log, folder)
+    return StreamJob(staged, lambda batch, _: _append_unseen(log, batch, compact_every), log, folder)
 
 
 def upsert_facts(stream: DataFrame, folder: str) -> StreamJob:
@@ -96,10 +100,12 @@ def _message_log(messages: DataFrame, folder: str) -> PartitionedTable:
     return PartitionedTable(messages.sparkSession, f"{folder}/messages", messages.schema, week)
 
 
-def _append_unseen(log: PartitionedTable, batch: DataFrame) -> list[str]:
+def _append_unseen(log: PartitionedTable, batch: DataFrame, compact_every: int = _COMPACT_EVERY) -> list[str]:
     """Append the new messages and return the batch's weeks. Copies share their time of receipt, hence their week."""
+    log.recover()
     weeks = log.partitions_of(batch)
     log.append(batch.distinct().join(log.read_partitions(weeks), "feed_id", "left_anti"))
+    log.compact(weeks, compact_every)
     return weeks
 
 
