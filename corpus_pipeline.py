@@ -3,6 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``, ``labels``
 and ``benchmark``. All stages but the last return the columns that they were given. Null texts count as empty, an
 empty table stays empty, and columns beyond ``doc_id`` and ``text`` pass through whatever their names are.
+A stage can run alone, so each gives the session small Arrow batches unless it has chosen a size.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.memory import limit_batches
 from tillhouse.llm.near_dedup import keep_first_of_groups
 from tillhouse.llm.packing import pack_pieces
 from tillhouse.llm.queries import checked_pieces, flag_toxic, read_corpus_table
@@ -20,16 +22,19 @@ from tillhouse.sources.folders import OwnFolder, shared_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, fitted on the labelled documents, finds toxic. Without labels all stay."""
+    limit_batches(spark)
     return flag_toxic(_wrapped(docs), read_corpus_table(spark, sf_dir, "labels")).where(~F.col("toxic")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and that once if its row repeats."""
+    limit_batches(spark)
     return keep_first_of_groups(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes that occurred before, update ``n_chars``, and drop what the cuts leave blank."""
+    limit_batches(spark)
     cleaned = remove_repeated_bytes(_wrapped(docs, with_text=False))
     rows = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
@@ -41,12 +46,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which benchmark passages make up a twentieth of the words or more."""
+    limit_batches(spark)
     found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    limit_batches(spark)
     packed = pack_pieces(checked_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

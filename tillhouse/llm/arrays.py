@@ -4,6 +4,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillhouse.llm.memory import release_memory
 
 # Odd 64-bit constants: the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -85,7 +88,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
     """The same rows in batches with at most ``size`` bytes of ``column`` plus one row, which bounds task memory."""
     for batch in batches:
         if batch.num_rows:
-            for first, count in zip(*runs(bytes_of(batch[column])[1][:-1] // size)):
+            starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+            for first, count in zip(*runs(starts // size)):
                 yield batch.slice(first, count)
-            # Python workers outlive their tasks, and Arrow would keep the peak memory of each for good.
-            pa.default_memory_pool().release_unused()
+    release_memory()

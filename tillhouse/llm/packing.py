@@ -8,6 +8,7 @@ global packing, however the data is partitioned.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from copy import copy
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import byte_strings, chunks, ranges
 from tillhouse.llm.documents import spare_name
+from tillhouse.llm.memory import release_memory
 from tillhouse.llm.tokens import Encoder
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.tables import small_frame
@@ -33,10 +35,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     after a first piece with the remainder. A null or empty text is one piece with the end id alone. Every row is
     packed, so a repeated row appears as often as it does in ``docs``. Other columns are left out.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    unused = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        # A copy, so that the worker holds the tokenizer and the remembered words only during the task.
+        encoder = copy(unused.value)
         for batch in chunks(batches, "text", _CHUNK_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
@@ -48,7 +51,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
             columns = {"piece": piece.astype(np.int32), "start": start, "length": stop - start, "ids": data}
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row)} | columns)
         del encoder
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

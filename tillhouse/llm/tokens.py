@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary."""
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import bytes_of, lists_of, offsets_of
+from tillhouse.llm.memory import release_memory
 
 # First UTF-8 bytes of all Unicode white space and ASCII control characters.
 _MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
@@ -23,19 +25,26 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         spec = json.loads(definition)
-        self._by_word = _splits_before_words(spec)
-        added = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_MAY_START_SPACE, *(content[0] for content in added.values())]] = False
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(content) for number, content in added.items()}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
-        self._forget()
+        self._definition, self._by_word = definition.encode(), _splits_before_words(spec)
+        if self._by_word:
+            added = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+            self._starts_word = np.ones(256, bool)
+            self._starts_word[[*_MAY_START_SPACE, *(content[0] for content in added.values())]] = False
+            sizes = {number: len(token) for token, number in spec["model"]["vocab"].items()}
+            sizes |= {number: len(content) for number, content in added.items()}
+            self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
+            self._token_bytes[list(sizes)] = list(sizes.values())
+            self._forget()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Loaded on first use, so that an unused encoder is small enough to send to tasks."""
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        release_memory()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts."""
@@ -57,7 +66,7 @@ class Encoder:
         return ((first == ord(" ")) | (first == ord("\n"))) & self._starts_word[second]
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), self._encode_each([])
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
