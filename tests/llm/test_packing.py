@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,7 @@ def load(name):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
+@example(texts=["", "a\n\n", "a", "\n", "a"])
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=5))
 def test_ids_equal_those_of_whole_texts(name, texts):
     encoder, tokenizer = load(name)

@@ -54,6 +54,8 @@ class Encoder:
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = self._may_cut(data[:-1], data[1:])
+        # What follows a text's last byte belongs to another text.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
