@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 
@@ -88,6 +89,29 @@ def test_damage_is_reported_and_stops_a_conversion(spark, tmp_path):
     assert not (tmp_path / "warc").exists()
 
 
+def test_gzip_members_may_be_long_empty_padded_or_cut_across_records(spark, tmp_path):
+    payloads = [random.Random(0).randbytes(100_000), b"x" * (20 << 20), b"", TRICKY]
+    records = [version_block(1), *(record(b"http://a.test/", HEAD + payload) for payload in payloads)]
+    whole = b"".join(records)
+    files = {
+        "single": gzip.compress(whole, 1),
+        "padded": b"".join(gzip.compress(part, 1) + bytes(9) + gzip.compress(b"") + bytes(3) for part in records),
+        "across": b"".join(gzip.compress(whole[at : at + 70_001], 1) for at in range(0, len(whole), 70_001)),
+    }
+    arc = read_arc(spark, store(tmp_path / "arc", **files)).where("offset > 0 OR problem IS NOT NULL")
+    found = arc.selectExpr("offset", "sha2(payload, 256)", "problem").collect()
+    offsets = [sum(map(len, records[:count])) for count in range(1, len(records))]
+    expected = [(at, hashlib.sha256(payload).hexdigest(), None) for at, payload in zip(offsets, payloads)]
+    assert sorted(map(tuple, found)) == sorted(expected * len(files))
+
+
+def test_a_wrong_checksum_or_junk_after_a_gzip_member_is_reported(spark, tmp_path):
+    first, second = gzip.compress(version_block(1)), gzip.compress(record(b"http://a.test/", HEAD + b"fine"))
+    files = {"checksum": first + second[:-8] + bytes(4) + second[-4:], "junk": first + b"junk"}
+    problems = read_arc(spark, store(tmp_path / "arc", **files)).where("problem IS NOT NULL").collect()
+    assert [row.problem.startswith("damaged compression") for row in problems] == [True] * len(files)
+
+
 def test_each_record_is_a_gzip_member_whatever_its_size(spark, tmp_path):
     records = [b"", TRICKY, b"x" * (1 << 24)]
     write_records(documents(spark, [(r,) for r in records], "record binary").coalesce(1), str(tmp_path / "out"), "warc")

@@ -4,7 +4,6 @@ Files go through Spark's own readers and writers, so they can lie in any store t
 leaves nothing half written. One task reads a file, plain or gzipped and of at most 2 GB, and unpacks it as a stream.
 """
 
-import gzip
 import io
 import re
 import zlib
@@ -19,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import StoragePath
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 1 << 20
+# Deflate expands about a thousandfold at most, so one step never unpacks to much more than 8 MB.
+_PACKED_STEP_BYTES = 8 << 10
 _COMMON_FIELDS = "file string, offset long, http_head binary, payload binary, problem string"
 
 # The header line of an ARC record by file version. Old crawlers left spaces in URLs and content types.
@@ -31,6 +32,7 @@ _ARC_HEADERS = {
 _ARC_FIELDS = ("url", "ip", "date", "content_type", "status", "checksum", "location")
 _LONGEST_LINE = 1 << 16
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
+_NOT_PADDING = re.compile(rb"[^\x00]")
 
 Record = dict[str, object]
 
@@ -82,7 +84,7 @@ def _read(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[R
         rows, size = [], 0
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in _records(content.as_py(), parse):
+                for record in _records(memoryview(content.as_buffer()).cast("B"), parse):
                     rows.append(record | {"file": file})
                     size += len(record.get("payload", b"")) + len(record.get("http_head", b"")) + 1024
                     if size > _BATCH_BYTES:
@@ -93,9 +95,39 @@ def _read(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[R
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(unpack, schema)
 
 
-def _records(content: bytes, parse: Callable[[BinaryIO], Iterator[Record]]) -> Iterator[Record]:
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+class _GzipMembers(io.RawIOBase):
+    """The unpacked bytes of consecutive gzip members, between which there may be zeros.
+
+    An archive has a member per record, and ``gzip.GzipFile`` takes as long to start a small member as to unpack it.
+    """
+
+    def __init__(self, packed: memoryview):
+        self._parts, self._held = self._unpack(packed), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        held = self._held or memoryview(next(self._parts, b""))
+        size = min(len(held), len(target))
+        target[:size], self._held = held[:size], held[size:]
+        return size
+
+    @staticmethod
+    def _unpack(packed: memoryview) -> Iterator[bytes]:
+        position = 0
+        while start := _NOT_PADDING.search(packed, position):
+            member, position = zlib.decompressobj(wbits=31), start.start()
+            while not member.eof:
+                if not (step := packed[position : position + _PACKED_STEP_BYTES]):
+                    raise EOFError("the file ends inside a gzip member")
+                if part := member.decompress(step):
+                    yield part
+                position += len(step) - len(member.unused_data)
+
+
+def _records(content: memoryview, parse: Callable[[BinaryIO], Iterator[Record]]) -> Iterator[Record]:
+    stream = io.BufferedReader(_GzipMembers(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
     offset, damaged = 0, False
     try:
         for record in parse(stream):
@@ -103,7 +135,7 @@ def _records(content: bytes, parse: Callable[[BinaryIO], Iterator[Record]]) -> I
             if not (damaged and "problem" in record):
                 yield record
             offset, damaged = record["offset"], "problem" in record
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except (EOFError, zlib.error) as error:
         yield {"offset": offset, "problem": f"damaged compression after this offset: {error}"}
 
 
