@@ -102,6 +102,11 @@ def test_recent_days_finds_the_latest_date_without_a_second_scan(spark, sample_d
     assert plan_of(reports.recent_days(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_headline_figures_count_stores_without_a_second_scan(spark, sample_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    assert len(re.findall(r"FileScan parquet .*store_days", plan_of(reports.headline_kpis(spark, sample_dir)))) == 1
+
+
 @pytest.fixture
 def written_plans(monkeypatch, configure):
     """The plan behind each table that the test writes."""

@@ -59,21 +59,24 @@ def store_summary(facts: DataFrame, stores: DataFrame) -> DataFrame:
     return describe_stores(store_totals(facts), stores)
 
 
-def store_count(summary: DataFrame) -> DataFrame:
-    """The number of stores in the store report."""
-    return summary.agg(F.count("*").alias("n_stores"))
-
-
-def headline_kpis(daily: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row of totals, mean daily sales, date range and store count from the two reports."""
-    totals = daily.agg(
-        F.sum("total_sales").alias("total_sales"),
-        F.try_divide(F.sum("total_sales"), F.count("*")).alias("avg_daily_sales"),
-        F.sum("total_customers").alias("total_customers"),
-        F.min("date_day").alias("first_day"),
-        F.max("date_day").alias("last_day"),
+def headline_kpis(facts: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row of totals, mean daily sales, date range and the number of listed stores that have facts.
+
+    One pass reduces the facts to a row per date and a row per store.
+    """
+    date, store, is_day = F.col("sale_date"), F.col("store_key"), F.col("is_day")
+    reduced = facts.groupingSets([[date], [store]], date, store).agg(
+        (F.grouping(date) == 0).alias("is_day"), *_sums("sales", "customers")
+    )
+    sales, customers = (F.sum(F.when(is_day, F.col(name))) for name in ("sales", "customers"))
+    return reduced.join(stores.select("store_key", F.lit(True).alias("listed")), "store_key", "left").agg(
+        sales.alias("total_sales"),
+        F.try_divide(sales, F.count_if(is_day)).alias("avg_daily_sales"),
+        customers.alias("total_customers"),
+        F.min(date).alias("first_day"),
+        F.max(date).alias("last_day"),
+        F.count("listed").alias("n_stores"),
     )
-    return totals.withColumn("n_stores", store_count(summary).scalar())
 
 
 def monthly_sales(daily: DataFrame) -> DataFrame:

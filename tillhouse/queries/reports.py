@@ -21,7 +21,7 @@ def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, mean daily sales, date range and number of stores."""
-    return reports.headline_kpis(daily_sales(spark, data_dir), store_summary(spark, data_dir))
+    return reports.headline_kpis(inputs.staged_sales(spark, data_dir), inputs.stores(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
