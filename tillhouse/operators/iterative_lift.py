@@ -17,10 +17,13 @@ from tillhouse.functions.numeric import weighted_comoment
 from tillhouse.operators.cohorts import promo_cells
 from tillhouse.operators.lift import COLLINEAR
 from tillhouse.sources.folders import materialize
+from tillhouse.sources.sizing import setting
 from tillhouse.sources.tables import small_frame
 
 _CONVERGED = 1e-16
 _NEWTON_STEPS = 100
+# A row may hold a store's whole calendar, so Spark's usual 10,000 rows would be millions of days.
+_STORES_PER_BATCH = 256
 
 
 def store_date_effects_lift(panel: DataFrame) -> DataFrame:
@@ -180,10 +183,12 @@ def _sum_over_batches(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.nd
     """The flattened sum of a fixed-size array that the executors compute from each batch of rows."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"values": [partial(batch).ravel()]})
+        parts = (partial(batch).ravel() for batch in batches)
+        if (first := next(parts, None)) is not None:
+            yield pa.record_batch({"values": [sum(parts, first)]})
 
-    return _sum_arrays(rows.mapInArrow(per_task, "values array<double>"))
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", _STORES_PER_BATCH):
+        return _sum_arrays(rows.mapInArrow(per_task, "values array<double>"))
 
 
 def _sum_arrays(arrays: DataFrame) -> np.ndarray:
