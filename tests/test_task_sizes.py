@@ -21,7 +21,7 @@ from tillhouse.queries import (
     streams,
     streams_sql,
 )
-from tillhouse.sources.sizing import setting
+from tillhouse.sources.sizing import TASK_BYTES_SETTING, setting
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,6 +29,51 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
+@pytest.fixture(scope="module")
+def splittable_dir(tmp_path_factory):
+    """Tables whose sales file has twelve row groups."""
+    folder = made_up.write_tables(tmp_path_factory.mktemp("splittable"), **made_up.awkward_tables())
+    sales = pq.read_table(table_path(folder, "store_days"))
+    pq.write_table(sales, table_path(folder, "store_days"), row_group_size=len(sales) // 12 + 1)
+    return folder
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session with Spark's usual sizes, for which a few thousand rows count as a large table."""
+    with (
+        setting(spark, TASK_BYTES_SETTING, "12k"),
+        setting(spark, SCAN_BYTES, "128m"),
+        setting(spark, SHUFFLE_BYTES, "64m"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 2),
+    ):
+        yield
+
+
+def largest_share(frame) -> float:
+    loads = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(loads) / sum(loads)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (calendars.closure_lost_sales, calendars_sql.CLOSURE_LOST_SALES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_large_table_gets_more_tasks_and_the_same_rows(spark, splittable_dir, small_tasks, query, sql):
+    assert_same_rows(query(spark, splittable_dir), run_sql(sql, splittable_dir))
+    assert largest_share(spark.read.parquet(table_path(splittable_dir, "store_days"))) < 0.5
+    assert shuffle_width(spark) > 2
+
+
+def test_a_session_keeps_its_own_smaller_sizes(spark, splittable_dir, small_tasks):
+    spark.conf.set(SCAN_BYTES, "4k")
+    read_table(spark, splittable_dir, "store_days")
+    assert (spark.conf.get(SCAN_BYTES), spark.conf.get(SHUFFLE_BYTES)) == ("4k", "12288")
+
+
 def test_python_gets_few_stores_at_a_time(spark):
     totals = iterative_lift._sum_over_batches(spark.range(0, 1024, 1, 1), lambda batch: np.array([len(batch), 1.0]))
     assert list(totals) == [1024, 4]
