@@ -78,3 +78,14 @@ def test_python_gets_few_stores_at_a_time(spark):
     totals = iterative_lift._sum_over_batches(spark.range(0, 1024, 1, 1), lambda batch: np.array([len(batch), 1.0]))
     assert list(totals) == [1024, 4]
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_cleaning_the_facts_checkpoints_only_keys(spark, splittable_dir, warehouse, monkeypatch):
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
+    tables = [read_table(spark, splittable_dir, name) for name in ("store_days", "stores", "sales_feed")]
+    incremental.load_clean_facts(warehouse, *tables)
+    kept = warehouse.raw.read("sales").count() + warehouse.marts.read("quarantine").count()
+    assert kept == len(run_sql(modelling_sql.MERGED_FACTS, splittable_dir))
+    assert "sales" not in stored

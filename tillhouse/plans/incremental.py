@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import feed, quality, reports, star
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import stored_meanwhile
 from tillhouse.sources.stored import PartitionedTable
 from tillhouse.sources.tables import SALES
 from tillhouse.sources.warehouse import Warehouse
@@ -68,10 +68,11 @@ class DailyReport(PartitionedTable):
 def load_clean_facts(warehouse: Warehouse, sales: DataFrame, stores: DataFrame, messages: DataFrame) -> None:
     """Fill the raw layer with the snapshot as the feed has revised it. Bad facts go to the mart ``quarantine``."""
     merged = feed.apply_messages(feed.as_unrevised(star.stage_sales(sales)), feed.stage_feed(messages))
-    graded = materialize(quality.grade_facts(materialize(merged), star.stage_stores(stores)))
-    clean = graded.where(F.col("status") == "clean").withColumnRenamed("store_key", "store_id")
-    warehouse.marts.replace_table("quarantine", graded.where(F.col("status") != "clean"))
-    warehouse.raw.refresh_table("sales", clean.to(SALES))
+    with stored_meanwhile(merged) as facts:
+        with stored_meanwhile(quality.grade_facts(facts, star.stage_stores(stores))) as graded:
+            clean = graded.where(F.col("status") == "clean").withColumnRenamed("store_key", "store_id")
+            warehouse.marts.replace_table("quarantine", graded.where(F.col("status") != "clean"))
+            warehouse.raw.refresh_table("sales", clean.to(SALES))
     warehouse.raw.refresh_table("store", stores)
 
 
