@@ -90,3 +90,21 @@ def test_cleaning_the_facts_checkpoints_only_keys(spark, splittable_dir, warehou
     kept = warehouse.raw.read("sales").count() + warehouse.marts.read("quarantine").count()
     assert kept == len(run_sql(modelling_sql.MERGED_FACTS, splittable_dir))
     assert "sales" not in stored
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_daily_sales,
+    ],
+)
+def test_a_replay_keeps_a_file_open_per_delivery_instead_of_sorting(spark, splittable_dir, monkeypatch, query):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def stop_at_first_write(*_):
+        raise InterruptedError(spark.conf.get(open_files))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_first_write)
+    with pytest.raises(InterruptedError, match="^4$"):
+        query(spark, splittable_dir)
+    assert spark.conf.get(open_files) == "0"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.folders import OwnFolder, new_folder, shared_folder
+from tillhouse.sources.sizing import setting
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.versions import VersionedTable
 
@@ -49,7 +50,9 @@ def replay(
     folder, copy = new_folder(spark, "stream"), OwnFolder(spark, shared_folder(spark))
     waiting, inbox = copy / "waiting", copy / "inbox"
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(sum(batches_per_run)))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+    # With fewer open files than this, Spark would sort each task's rows by delivery.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", sum(batches_per_run) + 1):
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
     inbox.make_folder()
 
     deliveries = enumerate(name for name in waiting.names() if name.startswith("delivery="))
