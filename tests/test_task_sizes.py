@@ -60,6 +60,7 @@ def largest_share(frame) -> float:
     [
         (calendars.closure_lost_sales, calendars_sql.CLOSURE_LOST_SALES),
         (modelling.merge_feed_into_facts, modelling_sql.MERGED_FACTS),
+        (streams.stream_next_day_features, streams_sql.NEXT_DAY_FEATURES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
