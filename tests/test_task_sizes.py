@@ -97,6 +97,7 @@ def test_cleaning_the_facts_checkpoints_only_keys(spark, splittable_dir, warehou
     "query",
     [
         streams.stream_daily_sales,
+        streams.stream_promo_ttest,
     ],
 )
 def test_a_replay_keeps_a_file_open_per_delivery_instead_of_sorting(spark, splittable_dir, monkeypatch, query):
