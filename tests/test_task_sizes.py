@@ -98,6 +98,7 @@ def test_cleaning_the_facts_checkpoints_only_keys(spark, splittable_dir, warehou
     [
         streams.stream_daily_sales,
         streams.stream_promo_ttest,
+        streams.stream_store_summary,
     ],
 )
 def test_a_replay_keeps_a_file_open_per_delivery_instead_of_sorting(spark, splittable_dir, monkeypatch, query):
