@@ -111,3 +111,10 @@ def test_a_replay_keeps_a_file_open_per_delivery_instead_of_sorting(spark, split
     with pytest.raises(InterruptedError, match="^4$"):
         query(spark, splittable_dir)
     assert spark.conf.get(open_files) == "0"
+
+
+def test_stored_tables_are_read_in_small_tasks_whatever_their_source(spark, warehouse, small_tasks):
+    warehouse.raw.replace_table("sales", spark.range(0, 20_000, 1, 4))
+    with setting(spark, "spark.sql.files.minPartitionNum", 1):
+        assert largest_share(warehouse.raw.read("sales")) == 0.25
+    assert shuffle_width(spark) > 2
