@@ -118,3 +118,12 @@ def test_stored_tables_are_read_in_small_tasks_whatever_their_source(spark, ware
     with setting(spark, "spark.sql.files.minPartitionNum", 1):
         assert largest_share(warehouse.raw.read("sales")) == 0.25
     assert shuffle_width(spark) > 2
+
+
+def test_attached_tables_are_read_in_small_tasks(spark, warehouse, request):
+    warehouse.raw.replace_table("sales", spark.range(0, 20_000, 1, 4))
+    request.getfixturevalue("small_tasks")
+    later = Warehouse(spark, warehouse.root, f"later_{warehouse.raw.name}_").attach()
+    with setting(spark, "spark.sql.files.minPartitionNum", 1):
+        assert largest_share(later.raw.read("sales")) == 0.25
+    assert shuffle_width(spark) > 2
