@@ -62,6 +62,7 @@ def largest_share(frame) -> float:
         (modelling.merge_feed_into_facts, modelling_sql.MERGED_FACTS),
         (streams.stream_next_day_features, streams_sql.NEXT_DAY_FEATURES),
         (modelling.quarantine_bad_facts, modelling_sql.GRADED_FACTS),
+        (features.calendar_trend_features, features_sql.CALENDAR_TREND_FEATURES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
