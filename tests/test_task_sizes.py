@@ -63,6 +63,7 @@ def largest_share(frame) -> float:
         (streams.stream_next_day_features, streams_sql.NEXT_DAY_FEATURES),
         (modelling.quarantine_bad_facts, modelling_sql.GRADED_FACTS),
         (features.calendar_trend_features, features_sql.CALENDAR_TREND_FEATURES),
+        (modelling.missing_day_gaps, modelling_sql.MISSING_DAY_GAPS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
