@@ -1,6 +1,7 @@
 """What one task holds does not grow with the tables. All rows are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -31,10 +32,10 @@ SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 @pytest.fixture(scope="module")
 def splittable_dir(tmp_path_factory):
-    """Tables whose sales file has twelve row groups."""
+    """Tables whose sales file holds each row three times, in many row groups."""
     folder = made_up.write_tables(tmp_path_factory.mktemp("splittable"), **made_up.awkward_tables())
-    sales = pq.read_table(table_path(folder, "store_days"))
-    pq.write_table(sales, table_path(folder, "store_days"), row_group_size=len(sales) // 12 + 1)
+    sales = pa.concat_tables([pq.read_table(table_path(folder, "store_days"))] * 3)
+    pq.write_table(sales, table_path(folder, "store_days"), row_group_size=len(sales) // 36 + 1)
     return folder
 
 
