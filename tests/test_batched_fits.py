@@ -28,3 +28,15 @@ def test_only_a_wanted_nodes_rows_go_through_the_pending_trees(monkeypatch):
     expected = [np.bincount(own, current, 10) + 1j * np.bincount(own, minlength=10) for own in bins[:, inside]]
     np.testing.assert_array_equal(found, expected)
     assert sizes == [inside.sum()]
+
+
+def test_a_training_task_leaves_its_worker_little_to_collect(spark):
+    add_up, block = histogram_trees._histograms, (0, np.zeros((1, 5), np.uint8), np.ones(5, np.int32))
+
+    def objects_left(blocks):
+        gc.unfreeze()
+        (totals,) = add_up([1], [], (0, 0), 1.0, [], [0], blocks)
+        yield totals.item(), len(gc.get_objects())
+
+    ((total, left),) = spark.sparkContext.parallelize([block], 1).mapPartitions(objects_left).collect()
+    assert total == 5 + 5j and left < 20_000
