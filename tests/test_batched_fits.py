@@ -18,6 +18,15 @@ def unlike_series(width):
     return [(draw.integers(0, top, (n, width)) * 1.0, draw.uniform(-9, 900, n), sizes) for n, top, sizes in shapes]
 
 
+@pytest.mark.parametrize("bins", [32, None])
+@pytest.mark.parametrize("width", [1, 7, 9])
+def test_series_fitted_together_get_the_trees_they_get_alone(width, bins):
+    series, settings = unlike_series(width), Boosting(trees=20, bins=bins)
+    for (x, y, sizes), fits in zip(series, boosting.fit_together(series, settings), strict=True):
+        for together, alone in zip(fits, boosting.fit_prefixes(x, y, sizes, settings), strict=True):
+            np.testing.assert_array_equal(together.predict(x), alone.predict(x))
+
+
 def test_only_a_wanted_nodes_rows_go_through_the_pending_trees(monkeypatch):
     draw, sizes, subtract = np.random.default_rng(0), [], histogram_trees._subtract
     bins, residuals = draw.integers(0, 10, (2, 1000), np.uint8), draw.integers(-99, 99, 1000, np.int32)
