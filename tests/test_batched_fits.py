@@ -27,6 +27,15 @@ def test_series_fitted_together_get_the_trees_they_get_alone(width, bins):
             np.testing.assert_array_equal(together.predict(x), alone.predict(x))
 
 
+@pytest.mark.parametrize("model", [sarima.Sarima(), sarima.Sarima((2, 0, 2), (2, 1, 1, 7))], ids=str)
+def test_the_error_recursion_carries_over_between_stretches(model, monkeypatch):
+    series = [np.random.default_rng(n).uniform(0, 100, n) for n in (130, 200)]
+    monkeypatch.setattr(sarima, "_VALUES_PER_STRETCH", 10**9)
+    whole = sarima.backtest(series, model, 28, 14)
+    monkeypatch.setattr(sarima, "_VALUES_PER_STRETCH", 1)
+    np.testing.assert_array_equal(sarima.backtest(series, model, 28, 14), whole)
+
+
 def test_only_a_wanted_nodes_rows_go_through_the_pending_trees(monkeypatch):
     draw, sizes, subtract = np.random.default_rng(0), [], histogram_trees._subtract
     bins, residuals = draw.integers(0, 10, (2, 1000), np.uint8), draw.integers(-99, 99, 1000, np.int32)
