@@ -27,6 +27,14 @@ def test_series_fitted_together_get_the_trees_they_get_alone(width, bins):
             np.testing.assert_array_equal(together.predict(x), alone.predict(x))
 
 
+@pytest.mark.parametrize("log_target", [True, False])
+def test_each_row_is_predicted_by_its_own_series_trees(log_target):
+    fits = [own[-1] for own in boosting.fit_together(unlike_series(3), Boosting(trees=20, log_target=log_target))]
+    x = np.random.default_rng(1).uniform(0, 60, (len(fits), 3))
+    expected = [trees.predict(row[None])[0] for trees, row in zip(fits, x)]
+    np.testing.assert_array_equal(boosting.row_by_row(fits)(x), expected)
+
+
 @pytest.mark.parametrize("model", [sarima.Sarima(), sarima.Sarima((2, 0, 2), (2, 1, 1, 7))], ids=str)
 def test_the_error_recursion_carries_over_between_stretches(model, monkeypatch):
     series = [np.random.default_rng(n).uniform(0, 100, n) for n in (130, 200)]
