@@ -66,3 +66,12 @@ def test_a_training_task_leaves_its_worker_little_to_collect(spark):
 
     ((total, left),) = spark.sparkContext.parallelize([block], 1).mapPartitions(objects_left).collect()
     assert total == 5 + 5j and left < 20_000
+
+
+def test_the_outturn_shuffles_only_the_last_week_of_history(spark):
+    series = spark.range(0, 100, 1, 4).selectExpr("id DIV 100 key", "date_from_unix_date(id) date", "id sales")
+    ahead = spark.range(1, 9).selectExpr("id DIV 100 key", "int(id) step", "date_from_unix_date(99 + id) date")
+    forecast = ahead.selectExpr("*", "100d yhat", "90d yhat_lower", "110d yhat_upper")
+    outturn = scoring.weekly_outturn(forecast, ahead.selectExpr("key", "date", "100 actual"), series, ["key"])
+    assert "row_number(), 7, Partial" in plan_of(outturn)
+    assert rows(outturn, "week", "baseline_mae") == [(1, 4.0), (2, 7.0)]
