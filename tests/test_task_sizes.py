@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import assert_same_rows, run_sql
-from tillhouse.operators import iterative_lift
+from tillhouse.operators import feed, iterative_lift
 from tillhouse.operators.partitioning import shuffle_width
 from tillhouse.plans import incremental
 from tillhouse.queries import (
@@ -131,3 +131,13 @@ def test_attached_tables_are_read_in_small_tasks(spark, warehouse, request):
     with setting(spark, "spark.sql.files.minPartitionNum", 1):
         assert largest_share(later.raw.read("sales")) == 0.25
     assert shuffle_width(spark) > 2
+
+
+def test_a_merge_sizes_its_tasks_by_the_stored_facts(spark, splittable_dir, tmp_path, request):
+    facts = incremental.FactTable(spark, str(tmp_path))
+    facts.load_snapshot(modelling.stg_sales(spark, splittable_dir))
+    messages = feed.stage_feed(read_table(spark, splittable_dir, "sales_feed"))
+    request.getfixturevalue("small_tasks")
+    facts.apply_feed(messages)
+    assert spark.conf.get(SCAN_BYTES) == "12288" and shuffle_width(spark) > 2
+    assert_same_rows(facts.read().drop("received_at"), run_sql(modelling_sql.MERGED_FACTS, splittable_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.sources.folders import OwnFolder, StoragePath
+from tillhouse.sources.sizing import size_tasks_for
 from tillhouse.sources.tables import small_frame
 
 _PART = "part"
@@ -82,6 +83,7 @@ class PartitionedTable(StoredTable):
         Spark's partition overwrite is not atomic, so the merged rows are staged first. If the job
         stops while publishing them, the next merge finishes that work and no stored row is lost.
         """
+        size_tasks_for(self.spark, self.path)
         self.recover()
         changes.persist()
         try:
