@@ -11,7 +11,7 @@ from tillhouse.queries import inputs
 from tillhouse.queries.calendars import planning_calendar
 from tillhouse.queries.features import segment_daily_series, supervised_features
 from tillhouse.queries.inputs import STORE
-from tillhouse.sources.folders import materialize, new_folder
+from tillhouse.sources.folders import materialize, new_folder, stored_as_columns
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def backtest_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plain_series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """``backtest_gbm`` for a chain that records only dates and sales, beside last week's value."""
-    series = materialize(inputs.store_sales(spark, data_dir))
+    series = stored_as_columns(inputs.store_sales(spark, data_dir))
     baseline = forecasting.backtest_seasonal_naive(series, STORE).selectExpr(*STORE, "date", "predicted AS baseline")
     backtest = forecasting.backtest_gbm(series, STORE).join(baseline, [*STORE, "date"])
     return backtest.select(*STORE, "date", "fold", "actual", "baseline", "predicted")
