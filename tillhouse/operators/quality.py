@@ -11,10 +11,13 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, mark_possible_matches
+from tillhouse.operators.partitioning import shuffle_width
 from tillhouse.sources.folders import materialize
+from tillhouse.sources.sizing import setting
 
 FLAG_VALUES = (0, 1)
+_KEYS_PER_PARTITION = 500_000
 
 
 def null_cells(table: DataFrame, identifiers: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -78,17 +81,27 @@ def has_bad_flag() -> Column:
 
 
 def grade_facts(facts: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the first ``status`` that applies: 'unknown_store', 'bad_flag', 'repeated_key' or 'clean'."""
-    grain = ["store_key", "sale_date"]
+    """Add the first ``status`` that applies: 'unknown_store', 'bad_flag', 'repeated_key' or 'clean'.
+
+    Only the facts that may have an unknown store or a repeated key are joined to those, so no other is ever sorted.
+    """
+    spark, grain = facts.sparkSession, ["store_key", "sale_date"]
     unknown = materialize(orphan_keys(facts, "store_key", stores, "store_key").withColumn("unknown", F.lit(True)))
-    repeats = materialize(repeated_keys(facts, grain))
+    partitions = max(shuffle_width(spark), facts.count() // _KEYS_PER_PARTITION)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions):
+        repeats = materialize(repeated_keys(facts, grain))
     status = (
         F.when(F.col("unknown"), "unknown_store")
         .when(has_bad_flag(), "bad_flag")
         .when(F.col("n_rows").isNotNull(), "repeated_key")
         .otherwise("clean")
     )
-    marked = join_lookup(join_lookup(facts, unknown, ["store_key"], "left"), repeats, grain, "left")
+    probed = mark_possible_matches(facts, unknown, ["store_key"], "_maybe_unknown")
+    probed = mark_possible_matches(probed, repeats, grain, "_maybe_repeated")
+    suspect = F.col("_maybe_unknown") | F.col("_maybe_repeated")
+    suspects, others = (probed.where(side).select(*facts.columns) for side in (suspect, ~suspect))
+    joined = join_lookup(join_lookup(suspects, unknown, ["store_key"], "left"), repeats, grain, "left")
+    marked = joined.unionByName(others, allowMissingColumns=True)
     return marked.select(*facts.columns, status.alias("status"))
 
 
