@@ -22,6 +22,7 @@ from tillhouse.functions.moments import mean, pooled
 from tillhouse.functions.numeric import weighted_comoment
 from tillhouse.functions.student_t import critical_value_95, two_sided_pvalue
 from tillhouse.operators.cohorts import cohort_moments, cohort_statistics, promo_cells, store_grain
+from tillhouse.operators.joins import gather
 from tillhouse.sources.folders import materialize
 
 # Variation below these shares of the variation within stores is rounding error.
@@ -134,9 +135,14 @@ def _interval(dof: Column) -> dict[str, Column]:
 
 
 def _store_products(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and store, the cross-products of promo, sales and the weekday dummies about the store's means."""
+    """Per key and store, the cross-products of promo, sales and the weekday dummies about the store's means.
+
+    A task that reads a large chain by date sees few days of each store, so its partial moments would outweigh its
+    rows. The rows are therefore gathered by store before they are added up.
+    """
     store = store_grain(panel, keys)
-    cells = promo_cells(panel.dropna(subset=["store_key", "day_of_week"]), [*store, "day_of_week"])
+    rows = gather(panel.select(*dict.fromkeys([*store, "day_of_week", "promo", "sales"])), ["store_key"])
+    cells = promo_cells(rows.dropna(subset=["store_key", "day_of_week"]), [*store, "_salt", "day_of_week"])
     n, promo = F.col("moments.n"), F.col("promo").cast("double")
 
     def on_day(amount: str, day: int) -> str:
